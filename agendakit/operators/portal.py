@@ -39,8 +39,8 @@ def _parse_list_date(text: F.Column) -> F.Column:
     return F.coalesce(F.try_to_date(s, "MMM d, yyyy"), F.try_to_date(s, "MMMM d, yyyy"))
 
 
-def portal_meeting_list(pages: DataFrame) -> DataFrame:
-    """Meetings listed on portal meeting-list pages, first listing of each id wins.
+def portal_listings(pages: DataFrame) -> DataFrame:
+    """Every listing on portal meeting-list pages, with the page and position it came from.
 
     Each ``a`` element with class token ``meeting`` is a listing: its id, the text of
     its last ``div`` (raw title) and the first text node matching a date.
@@ -66,8 +66,17 @@ def portal_meeting_list(pages: DataFrame) -> DataFrame:
                 F.when(F.col("last_div").isNotNull(), F.coalesce("inner_text", F.lit(""))).alias("meeting_title_raw"),
                 _parse_list_date(F.col("date_node.n_text")).alias("meeting_date"))
     )
+    return listed
+
+
+LISTING_ORDER = ["fetched_at", "fetch_id", "o_no"]
+
+
+def first_listings(listed: DataFrame) -> DataFrame:
+    """One row per (agency, boarddocs_id): the earliest-fetched listing, then smallest
+    fetch_id, then first on the page."""
     first = listed.groupBy("agency", "boarddocs_id").agg(
-        F.min(F.struct("fetched_at", "fetch_id", "o_no", "meeting_date", "meeting_title_raw")).alias("f"))
+        F.min(F.struct(*LISTING_ORDER, "meeting_date", "meeting_title_raw")).alias("f"))
     return first.select(
         "agency", "boarddocs_id", F.col("f.meeting_date").alias("meeting_date"),
         F.col("f.meeting_title_raw").alias("meeting_title_raw"),
@@ -75,6 +84,11 @@ def portal_meeting_list(pages: DataFrame) -> DataFrame:
         F.col("f.fetched_at").alias("first_seen"))
 
 
+def portal_meeting_list(pages: DataFrame) -> DataFrame:
+    """Meetings listed on portal meeting-list pages, first listing of each id wins."""
+    return first_listings(portal_listings(pages))
+
+
 def table_meeting_list(pages: DataFrame) -> DataFrame:
     """PDF agenda links and dates from the first table inside the ``#agenda`` element.
 

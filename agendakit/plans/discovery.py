@@ -13,8 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agendakit import sinks
 from agendakit.operators import discovery as di
+from agendakit.operators import labels as lb
 from agendakit.operators import portal as po
+from agendakit.session import new_run_dir
 from agendakit.sources.tables import Tables, scan_agencies as _scan_agencies, scan_manifest as _scan_manifest
 
 AS_OF = dt.date(2017, 12, 31)
@@ -51,18 +54,33 @@ def resolve_candidate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return di.resolve_candidate_urls(candidates_of(t), t.responses)
 
 
-def attach_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attach_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetched files of undownloaded PDF entries, written with their bytes for parsing,
+    and a new manifest snapshot with those entries downloaded."""
     t = Tables(spark, tables_dir)
-    return di.attach_downloads(_scan_manifest(t.manifest), t.responses)
+    out = out_dir or new_run_dir(spark, "downloads")
+    manifest = _scan_manifest(t.manifest)
+    fetched = sinks.write_parquet(di.attach_downloads(manifest, t.responses, with_content=True), f"{out}/files")
+    done = fetched.select("manifest_no", F.lit(True).alias("_dl"))
+    updated = manifest.join(done, "manifest_no", "left").withColumn(
+        "downloaded", F.col("downloaded") | F.coalesce("_dl", F.lit(False))).select(*di.MANIFEST_COLUMNS)
+    sinks.write_snapshot(updated, f"{out}/manifest")
+    return fetched.drop("content")
 
 
 def pending_agendas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return di.pending_agendas(_scan_manifest(Tables(spark, tables_dir).manifest))
 
 
-def validate_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Manifest rows the flows cannot process, one per failed rule, written apart;
+    the clean rows are written on as the manifest the flows read."""
     t = Tables(spark, tables_dir)
-    return di.validate_manifest(t.manifest, t.agencies)
+    out = out_dir or new_run_dir(spark, "validate_manifest")
+    failed = sinks.write_rejects(di.validate_manifest(t.manifest, t.agencies), f"{out}/quarantine")
+    clean = t.manifest.join(failed.select("manifest_no").distinct(), "manifest_no", "left_anti")
+    sinks.write_snapshot(clean, f"{out}/clean")
+    return failed
 
 
 def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +103,10 @@ def merged_manifest(t: Tables) -> DataFrame:
     return di.merge_discoveries(_scan_manifest(t.manifest), portal_list, table_list, probed)
 
 
-def manifest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merged_manifest(Tables(spark, tables_dir))
+def manifest_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saved state plus newly discovered meetings, written as a new snapshot and read back."""
+    merged = merged_manifest(Tables(spark, tables_dir))
+    return sinks.write_snapshot(merged, f"{out_dir or new_run_dir(spark, 'manifest_merge')}/manifest")
 
 
 def meetings_per_agency_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +123,9 @@ def meeting_file_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = di.slug(F.col("meeting_title"))
     name = F.concat(F.col("agency"), F.lit("_"), F.date_format("meeting_date", "MM-dd-yyyy"), F.lit("_"), s)
     return merged.select("agency", "agenda_id", s.alias("slug"), name.alias("name"))
+
+
+def pick_training_agendas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, middle and last eligible agendas to label, for PDF agencies short of labels."""
+    t = Tables(spark, tables_dir)
+    return lb.pick_training_agendas(di.route_agencies(t.agencies), _scan_manifest(t.manifest), t.label_events)

@@ -16,7 +16,8 @@ from agendakit.operators import features as fe
 from agendakit.operators import labels as lb
 from agendakit.operators import layout as lo
 from agendakit.operators import structure as st
-from agendakit.session import cut_lineage
+from agendakit import sinks
+from agendakit.session import cut_lineage, new_run_dir
 from agendakit.sources.tables import Tables
 
 DOC = ["agency", "agenda_id"]
@@ -84,9 +85,11 @@ def page_line_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lo.line_anchors(lo.page_anchors(cropped))
 
 
-def layout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines_of(Tables(spark, tables_dir)).select(
+def layout_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Text lines of every agenda, written partitioned by agency and read back."""
+    lines = lines_of(Tables(spark, tables_dir)).select(
         *DOC, "page_no", "line_no", "line_id", "text", "first_char", "font_name", "font_size", "left_inset")
+    return sinks.write_lines(lines, f"{out_dir or new_run_dir(spark, 'layout_lines')}/lines")
 
 
 def line_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +101,27 @@ def indent_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.indent_buckets(lines_of(Tables(spark, tables_dir))).select(*LINE, "left_inset", "bucket")
 
 
-def layout_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layout_integrity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Glyph and shape rows no page can hold, written to a quarantine table and read back."""
     t = Tables(spark, tables_dir)
-    return lo.layout_integrity(t.page_sizes, t.shapes, t.glyphs)
+    bad = lo.layout_integrity(t.page_sizes, t.shapes, t.glyphs)
+    return sinks.write_rejects(bad, f"{out_dir or new_run_dir(spark, 'layout_integrity')}/quarantine")
+
+
+def approx_page_density_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency: pages, and approximate median, 90th and 99th percentile of glyphs per page.
+
+    Glyph counts per page are a map-side combined count; the percentiles use
+    Spark's mergeable quantile sketch (relative rank error 1/10000), so no
+    agency's page counts are gathered in one place.
+    """
+    t = Tables(spark, tables_dir)
+    page = ["agency", "agenda_id", "page_no"]
+    per_page = t.glyphs.groupBy(*page).agg(F.count(F.lit(1)).alias("g"))
+    pages = t.page_sizes.select(*page).join(per_page, page, "left").withColumn("g", F.coalesce("g", F.lit(0)))
+    q = F.percentile_approx("g", [0.5, 0.9, 0.99], 10000)
+    return pages.groupBy("agency").agg(F.count(F.lit(1)).alias("pages"), q.alias("q")).select(
+        "agency", "pages", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
 def pages_per_agenda(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,15 +157,22 @@ def agenda_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.agenda_items(_placed(spark, tables_dir))
 
 
-def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.orphan_lines(_placed(spark, tables_dir))
+def orphan_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classed lines structuring drops, written to a reject table and read back."""
+    orphans = st.orphan_lines(_placed(spark, tables_dir))
+    return sinks.write_rejects(orphans, f"{out_dir or new_run_dir(spark, 'orphan_lines')}/rejects")
 
 
-def nest_agendas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def nested_agendas(t: Tables) -> DataFrame:
     return st.nest_agendas(labelled_docs(t), st.place_lines(classed_lines(t)))
 
 
+def nest_agendas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One nested agenda per labelled meeting, written as one JSON record each by agency."""
+    agendas = nested_agendas(Tables(spark, tables_dir))
+    return sinks.write_agendas(agendas, f"{out_dir or new_run_dir(spark, 'nest_agendas')}/agendas")
+
+
 def section_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.section_numbers(classed_lines(Tables(spark, tables_dir)))
 

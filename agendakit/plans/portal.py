@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from agendakit import sinks
+from agendakit.operators import discovery as di
 from agendakit.operators import portal as po
+from agendakit.session import new_run_dir
+from agendakit.sources.tables import scan_manifest
 from agendakit.sources.html import html_nodes as _html_nodes
 from agendakit.sources.tables import Tables
 
@@ -34,8 +40,17 @@ def flat_portal_agendas(t: Tables) -> DataFrame:
     return po.portal_agenda_items(po.portal_outline(pages), po.portal_item_details(pages))
 
 
-def portal_agenda_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flat_portal_agendas(Tables(spark, tables_dir))
+def portal_agenda_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flat portal agendas of every stored outline, written with one nested JSON agenda
+    per meeting and a new manifest snapshot marking those meetings parsed."""
+    t = Tables(spark, tables_dir)
+    out = out_dir or new_run_dir(spark, "portal_agenda_items")
+    flat = sinks.write_parquet(flat_portal_agendas(t), f"{out}/items")
+    nested = sinks.write_agendas(po.nest_portal_agendas(flat), f"{out}/agendas")
+    manifest = scan_manifest(t.manifest)
+    finished = nested.select("agency", F.col("boarddocs_id").alias("agenda_id"))
+    sinks.write_snapshot(di.mark_parsed(manifest, finished).select(*di.MANIFEST_COLUMNS), f"{out}/manifest")
+    return flat
 
 
 def item_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agendakit import sinks
 from agendakit.operators import reports as rp
 from agendakit.session import new_run_dir
 from agendakit.sources import reports as src
@@ -19,16 +20,28 @@ def _typed(t: Tables) -> DataFrame:
     return rp.type_paragraphs(src.report_paragraphs(src.scan_report_docs(t.report_docs)))
 
 
-def report_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.report_paragraphs(src.scan_report_docs(Tables(spark, tables_dir).report_docs))
+def report_paragraphs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ordered paragraphs of every report; unreadable files go to a quarantine table."""
+    out = out_dir or new_run_dir(spark, "report_paragraphs")
+    scanned = sinks.write_parquet(src.scan_report_docs(Tables(spark, tables_dir).report_docs), f"{out}/scan")
+    sinks.write_rejects(src.report_rejects(scanned), f"{out}/quarantine")
+    return src.report_paragraphs(scanned)
 
 
 def type_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(Tables(spark, tables_dir)).select("report_file", "para_no", "line_type")
 
 
-def report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.report_records(_typed(Tables(spark, tables_dir)))
+def report_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report records written as JSON under their report key; fields before any heading
+    are written to a reject table."""
+    out = out_dir or new_run_dir(spark, "report_records")
+    typed = _typed(Tables(spark, tables_dir))
+    records = rp.report_records(typed)
+    keyed = records.withColumn("report_key", rp.report_key(F.col("report_file")))
+    written = sinks.write_json_records(keyed, f"{out}/records", ["report_key"])
+    sinks.write_rejects(rp.field_rejects(typed), f"{out}/rejects")
+    return written.select(*records.columns)
 
 
 def report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def landed_files(tables_dir: str, name: str) -> str:
+    """Path pattern of a table's landed Parquet files, for a file stream to watch.
+
+    It matches the table's file and any further files landed beside it under the
+    same name prefix (``name-0001.parquet`` ...).
+    """
+    return os.path.join(tables_dir, f"{name}*.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
