@@ -154,9 +154,12 @@ def line_terms(text: Column, stop_words: list[str] | None = None, max_n: int = 4
     tokens = F.regexp_extract_all(fold_ascii(text), F.lit(r"\b\w\w+\b"), 0)
     kept = F.filter(tokens, lambda t: ~F.array_contains(stops, t))
     n_tok = F.size(kept)
+    def gram_at(n: int):
+        # A one-argument lambda: Spark passes (element, index) to two-argument ones.
+        return lambda i: F.array_join(F.slice(kept, i, n), " ")
+
     grams = [
-        F.when(n_tok >= n, F.transform(F.sequence(F.lit(1), n_tok - (n - 1)),
-                                       lambda i, n=n: F.array_join(F.slice(kept, i, n), " ")))
+        F.when(n_tok >= n, F.transform(F.sequence(F.lit(1), n_tok - (n - 1)), gram_at(n)))
         .otherwise(F.array().cast("array<string>"))
         for n in range(1, max_n + 1)
     ]
