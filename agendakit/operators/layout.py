@@ -155,12 +155,21 @@ def assemble_lines(cropped: DataFrame, anchors: DataFrame) -> DataFrame:
     that started the line; the inset is its x0 rounded half up, or that of the first
     non-space member when the first member is a space.
     """
-    indexed = anchors.select(*PAGE, F.transform("anchors", lambda a, i: a.withField("n", i)).alias("anchors"))
+    # Band join: glyph g belongs to anchor a when |g.top - a.top| <= 2.  Anchors are
+    # copied to the (at most two) 4-point buckets their band touches, so the join is
+    # an equi-join on (page, bucket) with the band as a residual condition.
+    width = 2 * LINE_BAND
+    flat = anchors.select(*PAGE, F.posexplode("anchors").alias("n", "a")).select(
+        *PAGE, F.struct(F.col("a.top").alias("top"), F.col("a.glyph_no").alias("glyph_no"),
+                        F.col("n").alias("n")).alias("a"))
+    a_top = F.col("a.top")
+    flat = flat.withColumn("bucket", F.explode(F.array_distinct(F.array(
+        F.floor((a_top - LINE_BAND) / width), F.floor((a_top + LINE_BAND) / width)))))
+    glyph_side = cropped.select(*PAGE, "glyph_no", "text", "fontname", "size", "x0", "top",
+                                F.floor(F.col("top") / width).alias("bucket"))
     members = (
-        cropped.join(indexed, PAGE)
-        .select(*PAGE, "glyph_no", "text", "fontname", "size", "x0", "top",
-                F.explode(F.filter("anchors", lambda a: (F.col("top") >= a["top"] - LINE_BAND)
-                                   & (F.col("top") <= a["top"] + LINE_BAND))).alias("a"))
+        glyph_side.join(flat, PAGE + ["bucket"])
+        .filter((F.col("top") >= a_top - LINE_BAND) & (F.col("top") <= a_top + LINE_BAND))
     )
     is_start = F.col("glyph_no") == F.col("a.glyph_no")
     lines = members.groupBy(*PAGE, F.col("a.n").alias("anchor_no")).agg(
