@@ -101,9 +101,10 @@ def section_number(text: Column, strict: bool = False) -> Column:
 
 
 def section_name(text: Column, number: Column) -> Column:
-    """Heading text less its number (once), one leading dot, and ASCII white space."""
-    rest = remove_first(text, number)
-    return strip_ascii(F.regexp_replace(rest, r"^\.", ""))
+    """Heading text less its number (once) and then one leading dot, stripped of ASCII
+    white space; without a number the text is only stripped."""
+    rest = F.regexp_replace(remove_first(text, number), r"^\.", "")
+    return strip_ascii(F.when(number != "", rest).otherwise(text))
 
 
 def item_number(text: Column) -> Column:
@@ -118,10 +119,11 @@ def item_number(text: Column) -> Column:
 
 
 def item_text(text: Column, number: Column) -> Column:
-    """Item heading text less stars, its number (once), leading dots and parentheses."""
+    """Item heading text less leading stars, then (when numbered) its number once and
+    the dots and parentheses left at the start; stripped of ASCII white space."""
     once = strip_ascii(F.regexp_replace(text, r"^\*+", ""))
-    rest = remove_first(once, number)
-    return strip_ascii(F.regexp_replace(rest, r"^[.()]+", ""))
+    rest = F.regexp_replace(remove_first(once, number), r"^[.()]+", "")
+    return strip_ascii(F.when(number != "", rest).otherwise(once))
 
 
 def portal_split(raw: Column, is_section: bool, strict: bool = False) -> tuple[Column, Column]:

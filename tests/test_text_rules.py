@@ -11,19 +11,21 @@ def one_col(spark, values, name="text"):
 
 
 def test_section_numbers_follow_the_documented_examples(spark):
-    df = one_col(spark, ["1.    OPENING", "IV. Reports", "4.DISCUSSION", "INFORMATION"])
+    df = one_col(spark, ["1.    OPENING", "IV. Reports", "4.DISCUSSION", "INFORMATION", ".5 PUBLIC"])
     number = tx.section_number(F.col("text"))
     got = df.select(number.alias("n"), tx.section_name(F.col("text"), number).alias("s")).collect()
     assert [tuple(r) for r in got] == [("1.", "OPENING"), ("IV", "Reports"), ("", "4.DISCUSSION"),
-                                       ("I", "NFORMATION")]
+                                       ("I", "NFORMATION"), ("", ".5 PUBLIC")]
 
 
 def test_item_numbers_follow_the_documented_examples(spark):
-    df = one_col(spark, ["**4.1 Budget", "(a) Roads", "4.a Parks", "2014 Calendar", "Untitled"])
+    df = one_col(spark, ["**4.1 Budget", "(a) Roads", "4.a Parks", "2014 Calendar", "Untitled",
+                         "(Continued) Discussion"])
     number = tx.item_number(F.col("text"))
     got = df.select(number.alias("n"), tx.item_text(F.col("text"), number).alias("t")).collect()
     assert [tuple(r) for r in got] == [("4.1", "Budget"), ("(a)", "Roads"), ("4.a", "Parks"),
-                                       ("2014", "Calendar"), ("", "Untitled")]
+                                       ("2014", "Calendar"), ("", "Untitled"),
+                                       ("", "(Continued) Discussion")]
 
 
 def test_portal_split_removes_every_copy_of_the_number(spark):
