@@ -61,7 +61,7 @@ def test_outline_and_item_details(spark):
     assert outline == [(0, "A. FINANCE", 0, "I1"), (0, "A. FINANCE", 1, "I2"), (1, "B. EMPTY", None, None)]
     d = po.portal_item_details(df).collect()[0]
     assert d.item_id == "I1" and d.item_text_raw == " 2. Adopt the budget"
-    assert d.item_details == "Costs & income.\n "
+    assert d.item_details == "Costs & income.\n\u00a0"
     assert d.item_type == "Action" and d.item_recommendation is None
     flat = {r.item_pos: r for r in po.portal_agenda_items(po.portal_outline(df), po.portal_item_details(df)).collect()
             if r.item_pos is not None}
