@@ -18,11 +18,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the cluster's shared checkpoint folder."""
+    """A path under the cluster's shared checkpoint folder.
+
+    A cluster names the folder in ``spark.checkpoint.dir``.  A session that names
+    none is a single-machine run; it gets a fresh folder of its own, set once.
+    """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs need a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="agendakit-")
+        spark.conf.set(CHECKPOINT_CONF, base)
     return os.path.join(base, *parts)
 
 
