@@ -49,8 +49,9 @@ def clean_meeting_title(agency: F.Column, raw: F.Column,
 
 
 def slug(title: F.Column) -> F.Column:
-    """Stripped, lower-cased title with every run of non-word characters made '_'."""
-    return F.regexp_replace(F.lower(F.regexp_replace(title, r"(?U)^\s+|\s+$", "")), r"(?U)\W+", "_")
+    """Stripped, lower-cased title with every run of characters other than ASCII
+    letters, digits and '_' made '_'."""
+    return F.regexp_replace(F.lower(F.regexp_replace(title, r"(?U)^\s+|\s+$", "")), r"\W+", "_")
 
 
 def latest_meeting_date(manifest: DataFrame) -> DataFrame:

@@ -92,13 +92,14 @@ def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_manifest(t: Tables) -> DataFrame:
-    """Saved state plus meetings discovered from listings and probes (not yet numbered)."""
-    routes = di.route_agencies(t.agencies)
+    """Saved state plus meetings discovered from listings and probes (not yet numbered).
+
+    Every stored listing page counts as found; date probing follows the routing of
+    each agency.
+    """
     pages = t.html_pages
-    portal_agencies = routes.filter(F.col("discovery") == "portal_listing").select(F.col("agency_id").alias("agency"))
-    table_agencies = routes.filter(F.col("discovery") == "table_listing").select(F.col("agency_id").alias("agency"))
-    portal_list = po.portal_meeting_list(pages).join(portal_agencies, "agency", "left_semi")
-    table_list = po.table_meeting_list(pages).join(table_agencies, "agency", "left_semi")
+    portal_list = po.portal_meeting_list(pages)
+    table_list = po.table_meeting_list(pages)
     probed = di.resolve_candidate_urls(candidates_of(t), t.responses)
     return di.merge_discoveries(_scan_manifest(t.manifest), portal_list, table_list, probed)
 
