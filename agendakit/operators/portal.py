@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from agendakit.functions import text as tx
 from agendakit.operators.discovery import agenda_id_for, clean_meeting_title
-from agendakit.sources.html import attr, has_class, html_nodes, inner_text
+from agendakit.sources.html import attr, descendants, has_class, html_nodes, inner_text
 
 LIST_DATE = r"\w{3}\s\d+,\s\d{4}"
 WEEKDAY = r"\(\w{3}\)"
@@ -27,11 +27,14 @@ def latest_fetches(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def _inside(outer: DataFrame, nodes: DataFrame, prefix: str) -> DataFrame:
-    """Nodes strictly inside each ``outer`` element (columns fetch_id, o_no, o_last)."""
-    n = nodes.select("fetch_id", *[F.col(c).alias(f"{prefix}{c}") for c in
-                                   ("node_no", "last_no", "parent_no", "tag", "attrs", "text")])
-    return outer.join(n, "fetch_id").filter(
-        (F.col(f"{prefix}node_no") > F.col("o_no")) & (F.col(f"{prefix}node_no") <= F.col("o_last")))
+    """Nodes strictly inside each ``outer`` element (columns fetch_id, o_no, ...).
+
+    An equi-join of each node's enclosing elements to the outer elements, so a node
+    pairs only with the outer elements that contain it.
+    """
+    n = descendants(nodes).select("fetch_id", F.col("anc_no").alias("o_no"), *[
+        F.col(c).alias(f"{prefix}{c}") for c in ("node_no", "last_no", "parent_no", "tag", "attrs", "text")])
+    return outer.join(n, ["fetch_id", "o_no"])
 
 
 def _parse_list_date(text: F.Column) -> F.Column:
@@ -51,8 +54,8 @@ def portal_listings(pages: DataFrame) -> DataFrame:
         attr("id").alias("boarddocs_id"))
     inner = _inside(links, nodes, "n_")
     per_link = inner.groupBy("fetch_id", "o_no").agg(
-        F.max(F.when(F.col("n_tag") == "div", F.struct(F.col("n_node_no").alias("node_no"),
-                                                      F.col("n_last_no").alias("last_no")))).alias("last_div"),
+        F.max(F.when((F.col("n_tag") == "div") & (F.col("n_parent_no") == F.col("o_no")),
+                     F.struct(F.col("n_node_no").alias("node_no"), F.col("n_last_no").alias("last_no")))).alias("last_div"),
         F.min(F.when(F.col("n_tag").isNull() & F.col("n_text").rlike(LIST_DATE),
                      F.struct(F.col("n_node_no"), F.col("n_text")))).alias("date_node"))
     last_divs = per_link.select("fetch_id", F.col("last_div.node_no").alias("node_no"),
@@ -140,17 +143,18 @@ def portal_outline(pages: DataFrame) -> DataFrame:
     nodes = html_nodes(latest)
     divs = nodes.filter(F.col("tag") == "div")
     cats = divs.filter(has_class("category")).select(
-        "fetch_id", F.col("node_no").alias("o_no"), F.col("last_no").alias("o_last"))
+        "fetch_id", F.col("node_no").alias("o_no"), F.col("last_no").alias("o_last"), "ancestors")
     names = _inside(cats, nodes, "s_").filter((F.col("s_tag") == "span") & F.array_contains(
         F.split(F.coalesce(F.col("s_attrs")["class"], F.lit("")), r"\s+"), "category-name"))
     first_name = names.groupBy("fetch_id", "o_no").agg(F.min(F.struct("s_node_no", "s_last_no")).alias("s"))
     name_text = inner_text(nodes, first_name.select("fetch_id", F.col("s.s_node_no").alias("node_no"),
                                                     F.col("s.s_last_no").alias("last_no")))
-    wrappers = divs.filter(has_class("wrap-category")).select(
-        "fetch_id", F.col("node_no").alias("w_no"), F.col("last_no").alias("w_last"))
-    enclosing = cats.join(wrappers, "fetch_id").filter(
-        (F.col("w_no") < F.col("o_no")) & (F.col("o_no") <= F.col("w_last"))) \
+    wrappers = divs.filter(has_class("wrap-category")).select("fetch_id", F.col("node_no").alias("w_no"))
+    # The nearest enclosing wrapper: the greatest wrapper among the section's ancestors.
+    enclosing = cats.select("fetch_id", "o_no", F.explode("ancestors").alias("w_no")) \
+        .join(wrappers, ["fetch_id", "w_no"]) \
         .groupBy("fetch_id", "o_no").agg(F.max("w_no").alias("w_no"))
+    cats = cats.drop("ancestors")
     siblings = Window.partitionBy("fetch_id", "parent_no").orderBy("node_no")
     items = (
         divs.withColumn("_wrap", F.when(has_class("wrap-category"), F.col("node_no")))

@@ -2,9 +2,11 @@
 
 Each page becomes one row per node in document (pre-order) order: elements with
 their tag and attributes, and text nodes with their decoded text.  ``last_no`` is the
-number of an element's last descendant, so "inside element e" is the interval
-``e.node_no < n.node_no <= e.last_no``, and ``parent_no`` links siblings.  Selection,
-sibling and ancestor logic runs on this table as Spark joins and windows.
+number of an element's last descendant, ``parent_no`` links siblings and
+``ancestors`` lists the enclosing elements, so "inside element e" is an equi-join of
+``explode(ancestors)`` to e: each node meets only its own ancestors (at most the page
+depth), never every element of the page.  Selection, sibling and ancestor logic runs
+on this table as Spark joins and windows.
 
 Parsing is the only Python step: an Arrow-batched ``mapInPandas`` over pages with the
 standard library's tolerant ``html.parser``.  Void elements (``<br>``, ``<img>``...)
@@ -44,6 +46,7 @@ NODE_SCHEMA = T.StructType([
     T.StructField("last_no", T.IntegerType()),
     T.StructField("parent_no", T.IntegerType()),
     T.StructField("depth", T.IntegerType()),
+    T.StructField("ancestors", T.ArrayType(T.IntegerType())),
     T.StructField("tag", T.StringType()),
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
     T.StructField("text", T.StringType()),
@@ -61,6 +64,7 @@ class _NodeBuilder(HTMLParser):
         self.parent: list = [-1]
         self.depth: list = [0]
         self.last: list = [0]
+        self.ancestors: list = [[]]
         self.stack: list = [0]
 
     def _add(self, tag, attrs, text) -> int:
@@ -72,6 +76,7 @@ class _NodeBuilder(HTMLParser):
         self.parent.append(top)
         self.depth.append(self.depth[top] + 1)
         self.last.append(no)
+        self.ancestors.append(list(self.stack))
         return no
 
     def handle_starttag(self, tag, attrs):
@@ -112,7 +117,7 @@ def parse_page(html: str) -> dict:
     b.feed(html or "")
     b.finish()
     return {"tag": b.tag, "attrs": b.attrs, "text": b.text, "parent_no": b.parent,
-            "depth": b.depth, "last_no": b.last}
+            "depth": b.depth, "last_no": b.last, "ancestors": b.ancestors}
 
 
 def _flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,15 +155,21 @@ def attr(name: str) -> F.Column:
     return F.col("attrs")[name]
 
 
+def descendants(nodes: DataFrame) -> DataFrame:
+    """(fetch_id, anc_no, node row) for every node and each of its enclosing elements."""
+    return nodes.select("*", F.explode("ancestors").alias("anc_no"))
+
+
 def inner_text(nodes: DataFrame, elements: DataFrame, key: str = "node_no") -> DataFrame:
-    """All text under each of ``elements`` (columns fetch_id, ``key``, last_no), joined in order.
+    """All text under each of ``elements`` (columns fetch_id, ``key``), joined in order.
 
-    A page-keyed join of the chosen elements to the page's text nodes inside their
-    interval, then one ordered concatenation per element.
+    Text nodes meet the chosen elements through their ancestor lists (an equi-join
+    on page and element), then one ordered concatenation per element.
     """
-    texts = nodes.filter(F.col("tag").isNull()).select("fetch_id", F.col("node_no").alias("_t"), F.col("text").alias("_s"))
-    el = elements.select("fetch_id", F.col(key).alias("_e"), F.col("last_no").alias("_last"))
-    joined = el.join(texts, "fetch_id").filter((F.col("_t") > F.col("_e")) & (F.col("_t") <= F.col("_last")))
+    texts = descendants(nodes.filter(F.col("tag").isNull())).select(
+        "fetch_id", F.col("anc_no").alias("_e"), F.col("node_no").alias("_t"), F.col("text").alias("_s"))
+    el = elements.select("fetch_id", F.col(key).alias("_e")).distinct()
+    joined = el.join(texts, ["fetch_id", "_e"])
     return (
         joined.groupBy("fetch_id", "_e")
         .agg(F.array_sort(F.collect_list(F.struct("_t", "_s"))).alias("_parts"))
