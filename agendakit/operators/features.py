@@ -24,19 +24,13 @@ def clean_font(font: F.Column) -> F.Column:
 def indent_buckets(lines: DataFrame) -> DataFrame:
     """Rank each agenda's distinct insets (dense, from 0) and bucket lines by rank.
 
-    Only the distinct (agenda, inset) pairs, at most one per point of page width, are
-    ranked; the ranks are joined back to the lines, so lines are never gathered by
-    agenda.  The join is broadcast at run time only when AQE measures the rank table
-    under its threshold.
+    One window per agenda over its lines (an agenda is bounded by its document), so
+    the lines are read once; a self-join to the distinct insets would make Spark
+    build the lines twice.
     """
-    distinct = lines.select(*DOC, "left_inset").distinct()
-    ranks = distinct.withColumn(
-        "rank", (F.dense_rank().over(Window.partitionBy(*DOC).orderBy("left_inset")) - 1).cast("int"))
-    return (
-        lines.join(ranks, DOC + ["left_inset"], "left")
-        .withColumn("bucket", F.least(F.col("rank"), F.lit(N_BUCKETS - 1)).cast("int"))
-        .drop("rank")
-    )
+    w = Window.partitionBy(*DOC).orderBy("left_inset")
+    return lines.withColumn(
+        "bucket", F.least(F.dense_rank().over(w) - 1, F.lit(N_BUCKETS - 1)).cast("int"))
 
 
 def line_features(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -240,11 +240,17 @@ def layout_integrity(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame
     return check(glyphs, "glyphs", "glyph_no", True).unionByName(check(shapes, "shapes", "shape_no", False))
 
 
-def pages_per_agenda(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame, lines: DataFrame) -> DataFrame:
+def line_counts(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame) -> DataFrame:
+    """Layout lines per agenda without assembling them: one line per anchor."""
+    anchors = page_anchors(crop_glyphs(glyphs, page_bands(page_sizes, shapes)))
+    return anchors.groupBy(*DOC).agg(F.sum(F.size("anchors")).alias("lines"))
+
+
+def pages_per_agenda(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame) -> DataFrame:
     """Per agenda with page sizes: pages, glyph rows, layout lines and rule shapes."""
     pages = page_sizes.groupBy(*DOC).agg(F.count(F.lit(1)).alias("pages"))
     g = glyphs.groupBy(*DOC).agg(F.count(F.lit(1)).alias("glyphs"))
-    n = lines.groupBy(*DOC).agg(F.count(F.lit(1)).alias("lines"))
+    n = line_counts(page_sizes, shapes, glyphs)
     r = shapes.filter(F.col("kind") == "line").groupBy(*DOC).agg(F.count(F.lit(1)).alias("rules"))
     out = pages.join(g, DOC, "left").join(n, DOC, "left").join(r, DOC, "left")
     return out.select(*DOC, "pages", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("glyphs", "lines", "rules")])

@@ -126,7 +126,7 @@ def approx_page_density_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def pages_per_agenda(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return lo.pages_per_agenda(t.page_sizes, t.shapes, t.glyphs, lines_of(t))
+    return lo.pages_per_agenda(t.page_sizes, t.shapes, t.glyphs)
 
 
 # -- labels ----------------------------------------------------------------------
