@@ -243,18 +243,20 @@ def number_new_rows(merged: DataFrame) -> DataFrame:
     """Give new rows manifest numbers after the current greatest, in (agency, agenda_id) order.
 
     New rows are ranked inside their agency; each agency's offset is a running sum
-    over the small per-agency count table, so no single task ranks every new row.
+    over the per-agency count table (one row per registry agency, broadcast), so no
+    single task ranks every new row.  The current greatest number is one scalar.
     """
-    top = merged.agg(F.coalesce(F.max("manifest_no"), F.lit(-1)).alias("top"))
+    top = merged.agg(F.max("manifest_no")).first()[0]
+    top = -1 if top is None else top
     new = merged.filter(F.col("manifest_no").isNull())
     counts = new.groupBy("agency").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("agency").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("agency", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     ranked = new.withColumn("_r", F.row_number().over(Window.partitionBy("agency").orderBy("agenda_id")))
     numbered = (
-        ranked.join(offsets, "agency").join(F.broadcast(top))
-        .withColumn("manifest_no", (F.col("top") + F.col("_off") + F.col("_r")).cast("bigint"))
-        .drop("_r", "_off", "top")
+        ranked.join(F.broadcast(offsets), "agency")
+        .withColumn("manifest_no", (F.lit(top) + F.col("_off") + F.col("_r")).cast("bigint"))
+        .drop("_r", "_off")
     )
     return merged.filter(F.col("manifest_no").isNotNull()).unionByName(numbered.select(*merged.columns))
 

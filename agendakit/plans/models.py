@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agendakit import sinks
 from agendakit.functions.text import line_terms
 from agendakit.operators import features as fe
 from agendakit.operators import labels as lb
@@ -31,8 +32,12 @@ MIN_CLASSES = 2
 
 
 def training_lines(t: Tables) -> DataFrame:
-    """Featured labelled lines, materialised for repeated reads."""
-    return cut_lineage(featured_labelled_lines(t))
+    """Featured labelled lines, written partitioned by agency for repeated reads.
+
+    Every agency's fit filters on its agency, which prunes to that agency's files
+    instead of rescanning all labelled lines.
+    """
+    return sinks.write_lines(featured_labelled_lines(t), f"{new_run_dir(t.spark, 'training_lines')}/lines")
 
 
 def model_agencies(featured: DataFrame) -> list[str]:
@@ -150,7 +155,7 @@ def line_classifier_forest(spark: SparkSession, tables_dir: str, out_dir: str |
     # Agendas of modelled agencies that have no labelled line.
     docs = t.page_sizes.select(*DOC).distinct().join(F.broadcast(agencies), "agency", "left_semi") \
         .join(labelled_docs(t), DOC, "left_anti")
-    lines = cut_lineage(fe.line_features(lines_of(t, docs)))
+    lines = sinks.write_lines(fe.line_features(lines_of(t, docs)), f"{out_dir}/lines")
     parts = []
     for agency, data, model in fitted:
         rows = tr.categorical_text(tr.with_terms(lines.filter(F.col("agency") == agency)))
