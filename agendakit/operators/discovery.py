@@ -167,9 +167,12 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     """One row per url: fetches, distinct fetches, latest status, any success, last fetch time.
 
     Exact repeats are first folded by grouping on the whole row (map-side), so the
-    distinct count needs no second pass over the raw log.
+    distinct count needs no second pass over the raw log.  Bodies are compared by
+    length and SHA-256, so file bytes are never shuffled.
     """
-    per_version = responses.groupBy("url", "fetched_at", "status", "content").agg(F.count(F.lit(1)).alias("n"))
+    per_version = responses.groupBy(
+        "url", "fetched_at", "status", F.octet_length("content").alias("_len"), F.sha2("content", 256).alias("_sha")
+    ).agg(F.count(F.lit(1)).alias("n"))
     return per_version.groupBy("url").agg(
         F.sum("n").cast("bigint").alias("fetches"),
         F.count(F.lit(1)).alias("distinct_fetches"),
@@ -180,8 +183,13 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 
 def page_refetch_changes(pages: DataFrame) -> DataFrame:
-    """Stored pages fetched at least twice and whether their content changed."""
-    per_version = pages.groupBy("agency", "page_key", "html").agg(
+    """Stored pages fetched at least twice and whether their content changed.
+
+    Versions are told apart by length and SHA-256 of the page, so page bodies are
+    never shuffled.
+    """
+    body = F.struct(F.length("html").alias("len"), F.sha2(F.encode("html", "UTF-8"), 256).alias("sha"))
+    per_version = pages.groupBy("agency", "page_key", body.alias("_body")).agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"),
         F.min("kind").alias("kind"))
     return (
