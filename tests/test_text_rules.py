@@ -69,3 +69,23 @@ def test_line_terms_fold_accents_and_drop_stop_words(spark):
     assert set(got[0].t) == {"cafe", "budget", "naive", "cafe budget", "budget naive", "naive cafe",
                              "cafe budget naive", "budget naive cafe", "naive cafe budget",
                              "cafe budget naive cafe", "budget naive cafe budget"}
+
+
+def test_strict_rules_reject_loose_matches(spark):
+    df = one_col(spark, [". Welcome", "A New Program", "Program name", "7 p.m. start", "IV. Reports"])
+    s = F.col("text")
+    loose = [tuple(r) for r in df.select(tx.flag(s, tx.ROMAN), tx.flag(s, tx.LETTER), tx.flag(s, tx.TIME)).collect()]
+    strict = [tuple(r) for r in df.select(tx.flag(s, tx.STRICT_ROMAN), tx.flag(s, tx.STRICT_LETTER),
+                                          tx.flag(s, tx.STRICT_TIME)).collect()]
+    assert loose == [(1, 0, 0), (0, 1, 1), (0, 0, 1), (0, 0, 1), (1, 0, 0)]
+    assert strict == [(0, 0, 0), (0, 0, 0), (0, 0, 0), (0, 0, 1), (1, 0, 0)]
+    num, text = tx.portal_split(F.lit("1. Adopt policy 4001."), is_section=False, strict=True)
+    assert tuple(spark.range(1).select(num, text).first()) == ("1.", "Adopt policy 4001.")
+    assert spark.range(1).select(tx.section_number(F.lit("INFORMATION"), strict=True)).first()[0] == ""
+
+
+def test_label_indicators_collapse_to_the_last_class_set(spark):
+    from agendakit.operators import labels as lb
+    rows = [(1, 0, 0, 0, 0), (0, 1, 0, 1, 0), (0, 0, 0, 0, 0)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in lb.CLASSES))
+    assert [r[0] for r in df.select(lb.collapse_labels(df)).collect()] == ["meeting_heading", "item_text", None]
