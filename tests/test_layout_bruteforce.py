@@ -5,7 +5,6 @@ import re
 import unicodedata
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from agendakit.plans import layout
 
