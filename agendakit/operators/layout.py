@@ -1,13 +1,14 @@
 """Page layout: from positioned glyphs and ruled shapes to numbered text lines.
 
 Plan shape.  Glyphs are by far the largest table, so every glyph-level step is keyed
-by the page ``(agency, agenda_id, page_no)``: the crop join shuffles glyphs by page
-once, and the later aggregations (distinct tops, line membership, line assembly)
-group by the page key plus a finer column, which the existing hash partitioning on
-the page key already satisfies.  Per-page state that must be carried across glyphs
-(the header and footer band, large boxes, line anchors) is a small array on one row
-per page and is joined back on the page key.  A page is bounded by its physical
-size, so no step collects more than one page (or one line) into a row.
+by the page ``(agency, agenda_id, page_no)`` or by the page plus a finer key.  The crop
+joins glyphs to a one-row-per-page band table (broadcast by AQE only when its
+measured size is small, otherwise a shuffle join by page).  Line starts are one
+short array per page, found from the page's distinct tops; glyphs meet them through
+an equi-join on (page, 4-point bucket) with the 2-point band as a residual, and each
+line is assembled by grouping on (page, anchor).  A page is bounded by its physical
+size, so no step collects more than one page (or one line) into a row, and an agency
+holding a large share of the pages spreads over many page keys.
 
 Coordinates are ``decimal(9,3)`` points: ``top``/``bottom`` run down from the page
 top, ``y0``/``y1`` up from the page foot.
