@@ -1,9 +1,10 @@
 """Portal and listing pages: meeting lists, agenda tables, outlines and item details.
 
 Everything here reads the node table of :mod:`agendakit.sources.html`.  "Inside an
-element" is a page-keyed join with an interval condition on the node numbers;
-"following siblings" is a window over the children of one parent.  Pages are
-bounded, so every join and window stays within one page.
+element" is an equi-join of each node's ancestor list to the element, so a node only
+meets the elements that contain it; "following siblings" is a window over the
+children of one parent.  Pages are bounded, so every join and window stays within
+one page.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Line-classifier queries: vocabularies, levels, per-agency models and their evaluation.
 
 Labelled lines are the layout lines of annotated agendas joined to their final
-label.  They are materialised once per query (a reliable checkpoint in the shared
-folder), because every agency's fit reads them several times.
+label.  They are written once per query to the shared folder, partitioned by agency,
+because every agency's fit reads its own lines several times.
 """
 
 from __future__ import annotations
