@@ -181,20 +181,23 @@ def portal_outline(pages: DataFrame) -> DataFrame:
 
 
 def _single_string(nodes: DataFrame, elements: DataFrame) -> DataFrame:
-    """The lone string of each element (fetch_id, node_no): its only child's text,
-    looking through one element that itself has a single text child; else null."""
-    kids = nodes.filter(F.col("parent_no") >= 0).groupBy("fetch_id", "parent_no").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("node_no", "tag", "text")).alias("only"))
-    one = kids.filter(F.col("n") == 1).select(
-        "fetch_id", F.col("parent_no").alias("node_no"), F.col("only.node_no").alias("child"),
-        F.col("only.tag").alias("child_tag"), F.col("only.text").alias("child_text"))
-    inner = one.select("fetch_id", F.col("node_no").alias("child"), F.col("child_tag").alias("gc_tag"),
-                       F.col("child_text").alias("gc_text"))
-    resolved = one.join(inner, ["fetch_id", "child"], "left").select(
-        "fetch_id", "node_no",
-        F.when(F.col("child_tag").isNull(), F.col("child_text"))
-        .when(F.col("gc_tag").isNull(), F.col("gc_text")).alias("string"))
-    return elements.join(resolved, ["fetch_id", "node_no"], "left")
+    """The lone string of each element (fetch_id, node_no), else null.
+
+    An element has one when its descendants form a chain of only children ending in
+    a text node.  In pre-order numbering that means every descendant's parent is the
+    node just before it, so a running count of "breaks" (nodes whose parent is not
+    their predecessor) per page tells, for every element at once, whether its node
+    interval is a chain: the count at its last descendant equals the count at itself.
+    """
+    upto = Window.partitionBy("fetch_id").orderBy("node_no").rowsBetween(Window.unboundedPreceding, 0)
+    counted = nodes.select("fetch_id", "node_no", "last_no", "tag", "text", F.sum(
+        (F.col("parent_no") != F.col("node_no") - 1).cast("int")).over(upto).alias("breaks"))
+    ends = counted.select("fetch_id", F.col("node_no").alias("last_no"), F.col("breaks").alias("end_breaks"),
+                          F.col("tag").alias("end_tag"), F.col("text").alias("end_text"))
+    chained = counted.select("fetch_id", "node_no", "last_no", "breaks").join(ends, ["fetch_id", "last_no"])
+    string = F.when((F.col("last_no") > F.col("node_no")) & (F.col("end_breaks") == F.col("breaks"))
+                    & F.col("end_tag").isNull(), F.col("end_text"))
+    return elements.join(chained.select("fetch_id", "node_no", string.alias("string")), ["fetch_id", "node_no"], "left")
 
 
 def _labelled_value(nodes: DataFrame, label: str) -> DataFrame:

@@ -23,9 +23,11 @@ OUTLINE = ('<div class="wrap-category"><div class="category agendaorder" id="C1"
            '<div class="wrap-category"><div class="category" id="C2"><span class="category-name">B. EMPTY</span>'
            '</div></div>')
 ITEM = ('<div class="rightcol" id="ai-name"><span> </span>2. Adopt the budget</div>'
-        '<div class="leftcol">Type</div><div class="rightcol">Action</div>'
+        '<div class="leftcol">Type</div><div class="rightcol"><span><b>Action</b></span></div>'
         '<div class="leftcol">Recommended Action</div><div class="rightcol"></div>'
         '<div key="publicbody"><p>Costs &amp; income.<br></p>\n\n<p>&nbsp;</p></div>')
+ITEM2 = ('<div id="ai-name">3. Hear reports</div>'
+         '<div><div>Recommended Action</div><div class="rightcol"><p>Approve</p><p>now</p></div></div>')
 
 
 def pages(spark, rows):
@@ -63,6 +65,8 @@ def test_outline_and_item_details(spark):
     assert d.item_id == "I1" and d.item_text_raw == " 2. Adopt the budget"
     assert d.item_details == "Costs & income.\n\u00a0"
     assert d.item_type == "Action" and d.item_recommendation is None
+    other = po.portal_item_details(pages(spark, [("oak/P1/I2", "item", ITEM2)])).collect()[0]
+    assert other.item_type == "" and other.item_recommendation is None and other.item_details is None
     flat = {r.item_pos: r for r in po.portal_agenda_items(po.portal_outline(df), po.portal_item_details(df)).collect()
             if r.item_pos is not None}
     assert (flat[0].section_number, flat[0].section_name) == ("A.", "FINANCE")
