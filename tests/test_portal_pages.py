@@ -72,3 +72,18 @@ def test_outline_and_item_details(spark):
     assert (flat[0].section_number, flat[0].section_name) == ("A.", "FINANCE")
     assert (flat[0].item_number, flat[0].item_text) == ("2.", "Adopt the budget")
     assert flat[1].item_text is None
+
+
+def test_node_table_tolerates_broken_markup(spark):
+    html = "<div><p>a<br>b</div>c</p><script>x = '</p>';</script><span>d"
+    nodes = html_nodes(pages(spark, [("oak/y", "item", html)])).orderBy("node_no").collect()
+    by_no = {n.node_no: n for n in nodes}
+    div = next(n for n in nodes if n.tag == "div")
+    p = next(n for n in nodes if n.tag == "p")
+    assert p.parent_no == div.node_no and p.last_no <= div.last_no
+    c = next(n for n in nodes if n.text == "c")
+    assert by_no[c.parent_no].tag == "#document"
+    script_text = next(n for n in nodes if n.tag is None and "x =" in n.text)
+    assert by_no[script_text.parent_no].tag == "script" and "</p>" in script_text.text
+    d = next(n for n in nodes if n.text == "d")
+    assert by_no[d.parent_no].tag == "span" and list(d.ancestors) == [0, d.parent_no]
