@@ -118,17 +118,14 @@ def page_anchors(cropped: DataFrame) -> DataFrame:
     becomes the new ``prev``.  Only the first unboxed glyph at each distinct top can
     start a line, so the fold runs over the page's distinct tops, a short array.
     """
-    # The starting glyph's font, size and character ride along with the anchor; it
-    # also keeps this path reading the same glyph columns as line assembly, so both
-    # share one shuffle of the glyphs.
-    first = F.min(F.struct("x0", "glyph_no", "text", "fontname", "size")).alias("first")
-    tops = cropped.filter(~F.col("in_box")).groupBy(*PAGE, "top").agg(first)
-    anchor = F.struct("top", F.col("first.glyph_no").alias("glyph_no"), F.col("first.x0").alias("x0"),
-                      F.col("first.text").alias("text"), F.col("first.fontname").alias("fontname"),
-                      F.col("first.size").alias("size"))
+    # The first glyph at a top in (x0, glyph_no) order, packed into one long so the
+    # grouping runs as a hash aggregate: x0 in thousandths of a point (|x0| < 10^6 for
+    # decimal(9,3)) times 2^31, plus glyph_no (0 <= glyph_no < 2^31).
+    packed = (F.col("x0") * 1000).cast("long") * F.lit(1 << 31) + F.col("glyph_no").cast("long")
+    tops = cropped.filter(~F.col("in_box")).groupBy(*PAGE, "top").agg(F.min(packed).alias("first"))
+    anchor = F.struct("top", F.pmod(F.col("first"), F.lit(1 << 31)).cast("int").alias("glyph_no"))
     per_page = tops.groupBy(*PAGE).agg(F.array_sort(F.collect_list(anchor)).alias("tops"))
-    empty = F.array().cast("array<struct<top:decimal(9,3),glyph_no:int,x0:decimal(9,3),text:string,"
-                           "fontname:string,size:double>>")
+    empty = F.array().cast("array<struct<top:decimal(9,3),glyph_no:int>>")
     start = F.struct(F.lit(0).cast("decimal(9,3)").alias("prev"), empty.alias("anchors"))
     folded = F.aggregate(
         "tops", start,
