@@ -99,3 +99,19 @@ def test_flags_rule_and_items_match_python(spark, data_dir):
     got = {(r.agency, r.agenda_id, r.section_pos, r.section_number, r.section_name, r.item_pos, r.item_number,
             r.item_text) for r in layout.agenda_items(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_section_and_item_numbers_match_python(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.01")
+    lines = {(r.agency, r.agenda_id, r.line_no): r.text for r in layout.layout_lines(spark, tables_dir).collect()}
+    labels = {(r.agency, r.agenda_id, r.line_no): r.label_class for r in layout.line_labels(spark, tables_dir).collect()}
+    docs = {k[:2] for k in labels}
+    classed = {k: labels.get(k) or "other_text" for k in lines if k[:2] in docs}
+    want_sections = {k + section_split(lines[k]) for k, c in classed.items() if c == "section_heading"}
+    want_items = {k + item_split(lines[k]) for k, c in classed.items() if c == "item_heading"}
+    got_sections = {(r.agency, r.agenda_id, r.line_no, r.section_number, r.section_name)
+                    for r in layout.section_numbers(spark, tables_dir).collect()}
+    got_items = {(r.agency, r.agenda_id, r.line_no, r.item_number, r.item_text)
+                 for r in layout.item_numbers(spark, tables_dir).collect()}
+    assert got_sections == want_sections
+    assert got_items == want_items
