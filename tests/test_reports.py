@@ -78,3 +78,20 @@ def test_report_keys(spark):
                                 ("AgendaReport_misc.docx",)], "report_file string")
     got = [r.report_key for r in rp.report_keys(df).collect()]
     assert got == ["2013Dec13", "2014Dec3", "misc"]
+
+
+def test_client_priority_summary_counts_records(spark, data_dir):
+    import os
+    from collections import Counter
+
+    from agendakit.plans import reports
+
+    tables_dir = os.path.join(data_dir, "sf0.1")
+    records = {(r.report_file, r.record_no): r.agency for r in reports.report_records(spark, tables_dir).collect()}
+    want = Counter()
+    for r in reports.report_priorities(spark, tables_dir).collect():
+        for client in ("wpusa", "sblc", "ibew", "unite"):
+            want[(records[(r.report_file, r.record_no)], client, r[f"priority_{client}"] or "none")] += 1
+    got = {(r.agency, r.client, r.priority): r.records
+           for r in reports.client_priority_summary(spark, tables_dir).collect()}
+    assert got == dict(want)
