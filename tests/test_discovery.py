@@ -24,3 +24,32 @@ def test_second_merge_adds_nothing(spark, data_dir):
     probed = di.resolve_candidate_urls(discovery.candidates_of(t), t.responses)
     again = di.merge_discoveries(again_input, portal_list, table_list, probed)
     assert again.filter(F.col("is_new")).count() == 0 and again.count() == merged.count()
+
+
+def test_year_counts_and_slugs_follow_the_merged_manifest(spark, data_dir):
+    import re
+    from collections import defaultdict
+
+    tables_dir = os.path.join(data_dir, "sf0.1")
+    merged = discovery.merged_manifest(Tables(spark, tables_dir)).collect()
+    groups = defaultdict(lambda: [set(), set(), set()])
+    for r in merged:
+        if r.meeting_date is None:
+            continue
+        g = groups[(r.agency, "portal" if r.boarddocs_id is not None else "layout", r.meeting_date.year)]
+        g[0].add(r.agenda_id)
+        if r.is_new:
+            g[1].add(r.agenda_id)
+        if r.parsed:
+            g[2].add(r.agenda_id)
+    want = {k: tuple(len(s) for s in v) for k, v in groups.items()}
+    got = {(r.agency, r.flow, r.year): (r.meetings, r.new_meetings, r.parsed)
+           for r in discovery.meetings_per_agency_year(spark, tables_dir).collect()}
+    assert got == want
+
+    def slug(title):
+        return None if title is None else re.sub(r"\W+", "_", title.strip().lower(), flags=re.ASCII)
+
+    want_slugs = {(r.agency, r.agenda_id, slug(r.meeting_title)) for r in merged if r.boarddocs_id is not None}
+    got_slugs = {(r.agency, r.agenda_id, r.slug) for r in discovery.meeting_file_slugs(spark, tables_dir).collect()}
+    assert got_slugs == want_slugs
