@@ -53,3 +53,20 @@ def test_year_counts_and_slugs_follow_the_merged_manifest(spark, data_dir):
     want_slugs = {(r.agency, r.agenda_id, slug(r.meeting_title)) for r in merged if r.boarddocs_id is not None}
     got_slugs = {(r.agency, r.agenda_id, r.slug) for r in discovery.meeting_file_slugs(spark, tables_dir).collect()}
     assert got_slugs == want_slugs
+
+
+def test_validate_manifest_rules_on_invented_rows(spark):
+    agencies = spark.createDataFrame([("oak",)], "agency_id string")
+    rows = [
+        (0, "oak", "oak_01-02-2016", "01-02-2016", "u", None),      # clean
+        (1, "oak", "oak_02-30-2016", "02-30-2016", "u", None),      # impossible date
+        (2, "elm", "P1", "2016-01-02", None, "P1"),                 # unknown agency, wrong date format
+        (3, "oak", "oak_x", "03-01-2016", None, None),              # layout row without url
+        (4, "oak", "oak_dup", "03-02-2016", "u", None),
+        (5, "oak", "oak_dup", None, "u", None),                     # duplicate id and missing date
+    ]
+    manifest = spark.createDataFrame(
+        rows, "manifest_no long, agency string, agenda_id string, meeting_date string, url string, boarddocs_id string")
+    got = sorted((r.manifest_no, r.rule) for r in di.validate_manifest(manifest, agencies).collect())
+    assert got == [(1, "bad_date"), (2, "bad_date"), (2, "unknown_agency"), (3, "no_url"),
+                   (4, "duplicate_id"), (5, "bad_date"), (5, "duplicate_id")]
