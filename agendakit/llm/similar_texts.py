@@ -47,7 +47,7 @@ def shingle_profiles(docs: DataFrame, key: str, text: str, words: int = WORDS, p
     """Each text's set: key, n_shingles, digest (equal for equal sets), rare and shingles.
 
     ``rare`` holds the rarest shingles that matter and that other texts hold too; it is null if
-    there are none, and so is ``shingles``.  Of equal sets in one chunk, only the first has them.
+    there are none, and so is ``shingles``; ``places`` says how many rarer ones each has before it.  Of equal sets in one chunk, only the first has them.
     """
     chunks = gather_chunks(docs, key, text)
 
@@ -60,22 +60,23 @@ def shingle_profiles(docs: DataFrame, key: str, text: str, words: int = WORDS, p
         found = np.unique(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
         out, met = [], set()
         for key_value, own in zip(row["keys"], sets):
-            digest = rare = None
+            digest = rare = places = None
             if len(own) and key_value is not None and key_value == key_value:
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 held = counts[0][np.searchsorted(found, own)]
                 most = len(own) - (percent * len(own) + 99) // 100 + 1
                 if digest not in met and (held == 1).sum() < most:
                     first = np.lexsort((own, held))[:most]
-                    rare = own[first[held[first] > 1]].view(np.int64)
+                    places = np.flatnonzero(held[first] > 1)
+                    rare = own[first[places]].view(np.int64)
                     met.add(digest)
-            out.append((key_value, len(own), digest, rare, None if rare is None else own.tobytes()))
-        frame = pd.DataFrame(out, columns=["key", "n_shingles", "digest", "rare", "shingles"])
+            out.append((key_value, len(own), digest, rare, places, None if rare is None else own.tobytes()))
+        frame = pd.DataFrame(out, columns=["key", "n_shingles", "digest", "rare", "places", "shingles"])
         return frame.astype({"key": "Int64"})
 
     answers = exchange_counts(chunks, items, [6])
     return saved(with_counts(chunks, answers, profile, 1, "key long, n_shingles long, digest binary, "
-                             "rare array<long>, shingles binary"), "shingle-profiles")
+                             "rare array<long>, places array<long>, shingles binary"), "shingle-profiles")
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -131,9 +132,10 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     profiles = shingle_profiles(docs, key, text, words, percent)
     classes = saved(profiles.where("digest IS NOT NULL").groupBy("digest").agg(F.min("key").alias("node")), "classes")
     sets = saved(profiles.where("rare IS NOT NULL").dropDuplicates(["digest"]).join(classes, "digest")
-                 .select("node", "n_shingles", "rare", "shingles"), "shingle-sets")
+                 .select("node", "n_shingles", "rare", "places", "shingles"), "shingle-sets")
     slim = sets.select("node", "shingles")
-    rare = sets.select("node", "n_shingles", F.explode("rare").alias("shingle"))
+    rare = sets.select("node", "n_shingles", F.explode(F.arrays_zip("rare", "places")).alias("r")).select(
+        "node", "n_shingles", F.col("r.rare").alias("shingle"), F.col("r.places").alias("place"))
 
     leader = rare.groupBy("shingle").agg(F.min("node").alias("group"))
     shared = rare.join(leader, "shingle").where("group <> node").groupBy("node", "group").count()
@@ -151,9 +153,13 @@ def link_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "low < high").select("shingle")
     held = saved(held.join(mixed, "shingle"), "matrix")
     matrix = held.groupBy("shingle", F.col("component").alias("other"), F.col("part").alias("other_part")).agg(
-        F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most"))
+        F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most"),
+        F.max(F.col("n_shingles") - F.col("place")).alias("ahead"))
     near = (F.col("component") > F.col("other")) & (percent * F.col("n_shingles") <= 100 * F.col("most")) & (
         percent * F.col("fewest") <= 100 * F.col("n_shingles"))
+    # Two linked sets hold at least this many shingles in common, all from their first common one on.
+    least = percent * (F.col("n_shingles") + F.col("fewest"))
+    near &= ((100 + percent) * (F.col("n_shingles") - F.col("place")) >= least) & ((100 + percent) * F.col("ahead") >= least)
     group = F.struct(F.col("other").alias("component"), F.col("other_part").alias("part"))
     queries = saved(held.join(matrix, "shingle").where(near).select(group.alias("group"), "node").distinct(), "queries")
     members = grouped.select(F.struct("component", "part").alias("group"), "node")
