@@ -7,6 +7,8 @@ inside the JVM and whole-stage code generation.  Patterns use Java regex syntax;
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,9 +64,10 @@ ENGLISH_STOP_WORDS = (
     "why will with within without would yet you your yours yourself yourselves"
 ).split()
 
-# Accented Latin letters and the ASCII letters they fold to, pairwise in order.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
-FOLDED = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
+# Every letter that Unicode writes as an ASCII letter with accents, and that letter, pairwise in order.
+_PLAIN = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])}
+ACCENTED = "".join(c for c, plain in _PLAIN.items() if plain.isascii())
+FOLDED = "".join(plain for plain in _PLAIN.values() if plain.isascii())
 
 
 def strip_ascii(col: Column) -> Column:

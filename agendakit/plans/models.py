@@ -20,7 +20,7 @@ from agendakit.operators import features as fe
 from agendakit.operators import labels as lb
 from agendakit.operators import training as tr
 from agendakit.plans.layout import featured_labelled_lines, labelled_docs, lines_of
-from agendakit.session import cut_lineage, new_run_dir
+from agendakit.session import new_run_dir
 from agendakit.sources.tables import Tables
 from agendakit.operators.structure import meeting_date_of
 
@@ -86,39 +86,32 @@ def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.ngram_vocabulary(lines_of(t, labelled_docs(t)))
 
 
-def approx_distinct_terms(spark: SparkSession, tables_dir: str, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct 1- to 4-word terms per agency over all its layout lines.
 
-    A HyperLogLog++ sketch per agency (2% standard error) is merged map-side, so no
-    term set is ever gathered.  Agencies whose estimate is under ``exact_below`` are
-    small by definition and are counted exactly instead.
+    A theta sketch per agency is merged map-side, so no term set is ever gathered.  It is
+    exact up to 16,384 terms and within about 1 % beyond.
     """
-    lines = cut_lineage(lines_of(Tables(spark, tables_dir)).select("agency", line_terms(F.col("text")).alias("terms")))
-    est = (lines.select("agency", F.explode("terms").alias("term")).groupBy("agency")
-           .agg(F.approx_count_distinct("term", 0.02).alias("approx")))
-    counts = lines.groupBy("agency").agg(F.count(F.lit(1)).alias("lines"))
-    small = est.filter(F.col("approx") < exact_below).select("agency")
-    exact = (lines.join(F.broadcast(small), "agency", "left_semi")
-             .select("agency", F.explode("terms").alias("term")).distinct()
-             .groupBy("agency").agg(F.count(F.lit(1)).alias("exact")))
-    return (counts.join(est, "agency", "left").join(exact, "agency", "left")
-            .select("agency", "lines",
-                    F.coalesce("exact", "approx", F.lit(0)).cast("bigint").alias("distinct_terms")))
+    lines = lines_of(Tables(spark, tables_dir))
+    terms = lines.select("agency", F.posexplode_outer(line_terms(F.col("text"))).alias("place", "term"))
+    return terms.groupBy("agency").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("term", F.lit(14))), F.lit(0)).alias("distinct_terms"))
 
 
 # -- models ----------------------------------------------------------------------
 
 def _forests(t: Tables, model_dir: str | None = None, only: list[str] | None = None):
-    """Fit, save and reload one forest per agency (of ``only``, when given).
+    """Fit, save and reload one forest per agency (of ``only``, when given) on all its labelled lines.
 
     Returns (agency, data, model) triples; with ``model_dir`` each model is saved
     there and the reloaded copy is returned.
     """
     featured = training_lines(t)
-    split = _split(t)
 
     def fit_one(agency: str):
-        data = tr.agency_data(featured, split, agency)
+        rows = featured.filter(F.col("agency") == agency)
+        data = tr.prepare(rows, rows, agency)
         model = tr.fit_forest(data)
         if model_dir:
             path = f"{model_dir}/{agency}"
@@ -133,8 +126,9 @@ def _forests(t: Tables, model_dir: str | None = None, only: list[str] | None = N
 def line_classifier_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class every line of each modelled agency's unlabelled agendas with that agency's forest.
 
-    Models are saved under ``out_dir/models`` and reloaded before use; the hold-out
-    accuracy of each agency (against its majority-class rate) is written to
+    Models learn from all labelled lines, are saved under ``out_dir/models`` and reloaded
+    before use.  A second forest per agency, fitted on the training side of the split, only
+    measures hold-out accuracy (against the majority-class rate), which is written to
     ``out_dir/holdout`` and logged.
     """
     t = Tables(spark, tables_dir)
@@ -143,11 +137,7 @@ def line_classifier_forest(spark: SparkSession, tables_dir: str, out_dir: str |
     if not fitted:
         return spark.createDataFrame([], "agency string, agenda_id string, line_no int, line_class string")
     agencies = spark.createDataFrame([(a,) for a, _, _ in fitted], "agency string")
-    holdout = []
-    for agency, data, model in fitted:
-        scored = tr.predict(model, data.test)
-        holdout.append(scored.select("agency", "label_class", "predicted_class"))
-    report = _holdout_report(_union(holdout[1:], holdout[0]))
+    report = _holdout_report(_holdout_predictions(t, tr.fit_forest))
     report.write.mode("overwrite").parquet(f"{out_dir}/holdout")
     for r in spark.read.parquet(f"{out_dir}/holdout").collect():
         log.info("forest hold-out %s: accuracy %.3f, majority %.3f, lines %d",

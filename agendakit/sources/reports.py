@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from typing import Iterator
 
@@ -48,6 +49,10 @@ def docx_paragraphs(content: bytes) -> tuple[list[str], str | None]:
             xml = z.read(BODY_PART)
     except (zipfile.BadZipFile, OSError, EOFError, ValueError):
         return [], "not_a_zip"
+    except zlib.error:
+        return [], "damaged_zip"
+    except (RuntimeError, NotImplementedError):  # a password or an unknown compression method
+        return [], "locked_zip"
     try:
         root = ET.fromstring(xml)
     except ET.ParseError:

@@ -27,7 +27,7 @@ def test_distinct_terms_within_five_percent(spark, data_dir):
 
 def test_small_agencies_are_counted_exactly(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.01")
-    got = models.approx_distinct_terms(spark, tables_dir, exact_below=10 ** 9).collect()
+    got = models.approx_distinct_terms(spark, tables_dir).collect()
     lines = layout.layout_lines(spark, tables_dir).select("agency", F.explode(line_terms(F.col("text"))).alias("t"))
     exact = {r.agency: r.n for r in lines.groupBy("agency").agg(F.countDistinct("t").alias("n")).collect()}
     assert {r.agency: r.distinct_terms for r in got} == exact

@@ -51,3 +51,18 @@ def test_forest_reloads_and_beats_the_flag_rule(spark, data_dir):
     names = tr.importances(model, data.vocabulary)
     assert len({n for n, _ in names}) == len(names)
     assert abs(sum(v for _, v in names) - 1.0) < 1e-6 and min(v for _, v in names) >= 0
+
+
+def test_forest_learns_from_every_labelled_line(spark, data_dir):
+    t = models.Tables(spark, os.path.join(data_dir, "sf0.001"))
+    labelled = models.training_lines(t)
+    agency = models.model_agencies(labelled)[0]
+    [(_, data, _)] = models._forests(t, only=[agency])
+    assert data.train.count() == labelled.filter(labelled["agency"] == agency).count()
+
+
+def test_accents_fold_to_plain_letters():
+    from agendakit.functions.text import ACCENTED, FOLDED
+
+    folded = dict(zip(ACCENTED, FOLDED, strict=True))
+    assert [folded[c] for c in "šžőāÉç"] == list("szoaEc")

@@ -95,3 +95,28 @@ def test_client_priority_summary_counts_records(spark, data_dir):
     got = {(r.agency, r.client, r.priority): r.records
            for r in reports.client_priority_summary(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+def test_damaged_and_locked_files_are_rejected(spark):
+    """Invented archives: one damaged inside its compressed part, one marked as encrypted."""
+    import io
+    import zipfile
+
+    from agendakit.sources.reports import BODY_PART, report_paragraphs, report_rejects, scan_report_docs
+
+    space = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+    body = f'<w:document xmlns:w="{space}"><w:body>' + "".join(
+        f"<w:p><w:r><w:t>line {i * i}</w:t></w:r></w:p>" for i in range(60)) + "</w:body></w:document>"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr(BODY_PART, body)
+    good = out.getvalue()
+    begin = 30 + len(BODY_PART)
+    damaged = good[:begin] + b"\xff" * 40 + good[begin + 40:]
+    locked, central = bytearray(good), good.index(b"PK\x01\x02")
+    locked[6] |= 1
+    locked[central + 8] |= 1
+    files = spark.createDataFrame([("a", good), ("b", damaged), ("c", bytes(locked))], "report_file string, content binary")
+    scanned = scan_report_docs(files)
+    assert {r.report_file: r.reason for r in report_rejects(scanned).collect()} == {"b": "damaged_zip", "c": "locked_zip"}
+    assert {r.report_file for r in report_paragraphs(scanned).collect()} == {"a"}
