@@ -308,7 +308,9 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     The tagger is trained on at most 400 texts, which only lend surroundings to made-up values.
     """
-    sample = docs.select(F.col(text).alias("t")).where("t IS NOT NULL").orderBy(F.xxhash64(key)).limit(CONTEXT_TEXTS)
+    some = docs.where(F.col(text).isNotNull()).select(key).orderBy(F.xxhash64(key)).limit(CONTEXT_TEXTS)
+    sample = docs.join(F.broadcast(some), key, "left_semi").where(F.col(text).isNotNull()).select(
+        F.col(text).alias("t")).limit(CONTEXT_TEXTS)
     model = train_tagger([r.t for r in sample.collect()])
     docs = docs.drop("personal", "pattern_sha256")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]))
