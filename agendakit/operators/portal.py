@@ -1,20 +1,18 @@
 """Portal and listing pages: meeting lists, agenda tables, outlines and item details.
 
-Everything here reads the node table of :mod:`agendakit.sources.html`.  "Inside an
-element" is an equi-join of each node's ancestor list to the element, so a node only
-meets the elements that contain it; "following siblings" is a window over the
-children of one parent.  Pages are bounded, so every join and window stays within
-one page.
+Every page is parsed once into the node array of :mod:`agendakit.sources.html` and read
+inside its own row, so pages are only shuffled to choose the latest fetch and to merge
+what was found on several of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agendakit.functions import text as tx
 from agendakit.operators.discovery import agenda_id_for, clean_meeting_title
-from agendakit.sources.html import attr, descendants, has_class, html_nodes, inner_text
+from agendakit.sources.html import after, first_node, has_class, inner_text, inside, parsed_pages
 
 LIST_DATE = r"\w{3}\s\d+,\s\d{4}"
 WEEKDAY = r"\(\w{3}\)"
@@ -27,17 +25,6 @@ def latest_fetches(pages: DataFrame, kind: str) -> DataFrame:
     return of_kind.join(latest.select(F.col("l.fetch_id").alias("fetch_id")), "fetch_id", "left_semi")
 
 
-def _inside(outer: DataFrame, nodes: DataFrame, prefix: str) -> DataFrame:
-    """Nodes strictly inside each ``outer`` element (columns fetch_id, o_no, ...).
-
-    An equi-join of each node's enclosing elements to the outer elements, so a node
-    pairs only with the outer elements that contain it.
-    """
-    n = descendants(nodes).select("fetch_id", F.col("anc_no").alias("o_no"), *[
-        F.col(c).alias(f"{prefix}{c}") for c in ("node_no", "last_no", "parent_no", "tag", "attrs", "text")])
-    return outer.join(n, ["fetch_id", "o_no"])
-
-
 def _parse_list_date(text: F.Column) -> F.Column:
     s = tx.strip_unicode(F.regexp_replace(text, WEEKDAY, ""))
     return F.coalesce(F.try_to_date(s, "MMM d, yyyy"), F.try_to_date(s, "MMMM d, yyyy"))
@@ -49,28 +36,21 @@ def portal_listings(pages: DataFrame) -> DataFrame:
     Each ``a`` element with class token ``meeting`` is a listing: its id, the text of
     its last ``div`` (raw title) and the first text node matching a date.
     """
-    nodes = html_nodes(pages.filter(F.col("kind") == "meeting_list"))
-    links = nodes.filter((F.col("tag") == "a") & has_class("meeting")).select(
-        "fetch_id", "agency", "fetched_at", F.col("node_no").alias("o_no"), F.col("last_no").alias("o_last"),
-        attr("id").alias("boarddocs_id"))
-    inner = _inside(links, nodes, "n_")
-    per_link = inner.groupBy("fetch_id", "o_no").agg(
-        F.max(F.when((F.col("n_tag") == "div") & (F.col("n_parent_no") == F.col("o_no")),
-                     F.struct(F.col("n_node_no").alias("node_no"), F.col("n_last_no").alias("last_no")))).alias("last_div"),
-        F.min(F.when(F.col("n_tag").isNull() & F.col("n_text").rlike(LIST_DATE),
-                     F.struct(F.col("n_node_no"), F.col("n_text")))).alias("date_node"))
-    last_divs = per_link.select("fetch_id", F.col("last_div.node_no").alias("node_no"),
-                                F.col("last_div.last_no").alias("last_no")).filter(F.col("node_no").isNotNull())
-    titles = inner_text(nodes, last_divs).select("fetch_id", F.col("node_no").alias("_div"), "inner_text")
-    listed = (
-        links.join(per_link, ["fetch_id", "o_no"], "left")
-        .withColumn("_div", F.col("last_div.node_no"))
-        .join(titles, ["fetch_id", "_div"], "left")
-        .select("agency", "boarddocs_id", "fetched_at", "fetch_id", "o_no",
-                F.when(F.col("last_div").isNotNull(), F.coalesce("inner_text", F.lit(""))).alias("meeting_title_raw"),
-                _parse_list_date(F.col("date_node.n_text")).alias("meeting_date"))
-    )
-    return listed
+    nodes = F.col("nodes")
+
+    def listing(link: Column) -> Column:
+        held = inside(nodes, link)
+        divs = F.filter(held, lambda n: (n["tag"] == "div") & (n["parent_no"] == link["node_no"]))
+        dated = first_node(held, lambda n: n["tag"].isNull() & n["text"].rlike(LIST_DATE))
+        return F.struct(link["node_no"].alias("o_no"), link["attrs"]["id"].alias("boarddocs_id"),
+                        inner_text(nodes, F.try_element_at(divs, F.lit(-1))).alias("meeting_title_raw"),
+                        dated["text"].alias("date_text"))
+
+    links = F.filter(nodes, lambda n: (n["tag"] == "a") & has_class(n, "meeting"))
+    return (parsed_pages(pages.filter(F.col("kind") == "meeting_list"))
+            .select("agency", "fetched_at", "fetch_id", F.inline(F.transform(links, listing)))
+            .select("agency", "boarddocs_id", "fetched_at", "fetch_id", "o_no", "meeting_title_raw",
+                    _parse_list_date(F.col("date_text")).alias("meeting_date")))
 
 
 LISTING_ORDER = ["fetched_at", "fetch_id", "o_no"]
@@ -99,30 +79,23 @@ def table_meeting_list(pages: DataFrame) -> DataFrame:
     Each ``tr[valign=top]`` row gives a date (its ``th`` text) and the href of the
     first link reading exactly "Agenda"; rows missing either give nothing.
     """
-    nodes = html_nodes(pages.filter(F.col("kind") == "agenda_table"))
-    holder = nodes.filter(attr("id") == "agenda").groupBy("fetch_id").agg(
-        F.min(F.struct("node_no", "last_no")).alias("h")).select(
-        "fetch_id", F.col("h.node_no").alias("o_no"), F.col("h.last_no").alias("o_last"))
-    tables = _inside(holder, nodes, "t_").filter(F.col("t_tag") == "table").groupBy("fetch_id").agg(
-        F.min(F.struct("t_node_no", "t_last_no")).alias("t")).select(
-        "fetch_id", F.col("t.t_node_no").alias("o_no"), F.col("t.t_last_no").alias("o_last"))
-    rows = _inside(tables, nodes, "r_").filter((F.col("r_tag") == "tr") & (F.col("r_attrs")["valign"] == "top")) \
-        .select("fetch_id", F.col("r_node_no").alias("o_no"), F.col("r_last_no").alias("o_last"))
-    cells = _inside(rows, nodes, "c_").filter(F.col("c_tag").isin("th", "a"))
-    texts = inner_text(nodes, cells.select("fetch_id", F.col("c_node_no").alias("node_no"),
-                                           F.col("c_last_no").alias("last_no")))
-    cells = cells.join(texts.withColumnRenamed("node_no", "c_node_no"), ["fetch_id", "c_node_no"], "left") \
-        .withColumn("inner_text", F.coalesce("inner_text", F.lit("")))
-    per_row = cells.groupBy("fetch_id", "o_no").agg(
-        F.min(F.when(F.col("c_tag") == "th", F.struct("c_node_no", "inner_text"))).alias("th"),
-        F.min(F.when((F.col("c_tag") == "a") & (tx.strip_unicode(F.col("inner_text")) == "Agenda"),
-                     F.struct("c_node_no", F.col("c_attrs")["href"].alias("href")))).alias("link"))
-    date_text = tx.strip_unicode(F.col("th.inner_text"))
+    nodes = F.col("nodes")
+
+    def listing(row: Column) -> Column:
+        held = inside(nodes, row)
+        link = first_node(held, lambda n: (n["tag"] == "a") & (tx.strip_unicode(inner_text(nodes, n)) == "Agenda"))
+        return F.struct(row["node_no"].alias("o_no"), link["attrs"]["href"].alias("url"),
+                        inner_text(nodes, first_node(held, lambda n: n["tag"] == "th")).alias("date_text"))
+
+    holder = first_node(nodes, lambda n: n["attrs"]["id"] == "agenda")
+    table = first_node(inside(nodes, holder), lambda n: n["tag"] == "table")
+    rows = F.filter(inside(nodes, table), lambda n: (n["tag"] == "tr") & (n["attrs"]["valign"] == "top"))
+    date_text = tx.strip_unicode(F.col("date_text"))
     day = F.coalesce(F.try_to_date(date_text, "MMMM d, yyyy"), F.try_to_date(date_text, "MMM d, yyyy"))
-    meta = pages.select("fetch_id", "agency", "fetched_at")
     found = (
-        per_row.join(meta, "fetch_id")
-        .select("agency", "fetch_id", "fetched_at", "o_no", day.alias("meeting_date"), F.col("link.href").alias("url"))
+        parsed_pages(pages.filter(F.col("kind") == "agenda_table"))
+        .select("agency", "fetch_id", "fetched_at", F.inline(F.transform(rows, listing)))
+        .withColumn("meeting_date", day)
         .filter(F.col("meeting_date").isNotNull() & F.col("url").isNotNull())
         .withColumn("agenda_id", agenda_id_for(F.col("agency"), F.col("meeting_date")))
     )
@@ -140,104 +113,78 @@ def portal_outline(pages: DataFrame) -> DataFrame:
     ``div.wrap-category``, up to the next wrapper.  Positions count from 0 in page
     order; a section without items gives one row with null item columns.
     """
-    latest = latest_fetches(pages, "outline")
-    nodes = html_nodes(latest)
-    divs = nodes.filter(F.col("tag") == "div")
-    cats = divs.filter(has_class("category")).select(
-        "fetch_id", F.col("node_no").alias("o_no"), F.col("last_no").alias("o_last"), "ancestors")
-    names = _inside(cats, nodes, "s_").filter((F.col("s_tag") == "span") & F.array_contains(
-        F.split(F.coalesce(F.col("s_attrs")["class"], F.lit("")), r"\s+"), "category-name"))
-    first_name = names.groupBy("fetch_id", "o_no").agg(F.min(F.struct("s_node_no", "s_last_no")).alias("s"))
-    name_text = inner_text(nodes, first_name.select("fetch_id", F.col("s.s_node_no").alias("node_no"),
-                                                    F.col("s.s_last_no").alias("last_no")))
-    wrappers = divs.filter(has_class("wrap-category")).select("fetch_id", F.col("node_no").alias("w_no"))
-    # The nearest enclosing wrapper: the greatest wrapper among the section's ancestors.
-    enclosing = cats.select("fetch_id", "o_no", F.explode("ancestors").alias("w_no")) \
-        .join(wrappers, ["fetch_id", "w_no"]) \
-        .groupBy("fetch_id", "o_no").agg(F.max("w_no").alias("w_no"))
-    cats = cats.drop("ancestors")
-    siblings = Window.partitionBy("fetch_id", "parent_no").orderBy("node_no")
-    items = (
-        divs.withColumn("_wrap", F.when(has_class("wrap-category"), F.col("node_no")))
-        .withColumn("w_no", F.last("_wrap", ignorenulls=True).over(siblings.rowsBetween(Window.unboundedPreceding, 0)))
-        .filter(F.col("_wrap").isNull() & F.col("w_no").isNotNull())
-        .select("fetch_id", "w_no", F.col("node_no").alias("i_no"), attr("id").alias("item_id"))
-    )
-    sections = (
-        cats.join(first_name.select("fetch_id", "o_no", F.col("s.s_node_no").alias("node_no")), ["fetch_id", "o_no"], "left")
-        .join(name_text, ["fetch_id", "node_no"], "left")
-        .join(enclosing, ["fetch_id", "o_no"], "left")
-        .withColumn("section_pos", (F.row_number().over(Window.partitionBy("fetch_id").orderBy("o_no")) - 1).cast("int"))
-        .select("fetch_id", "o_no", "w_no", "section_pos",
-                F.when(F.col("node_no").isNotNull(), F.coalesce("inner_text", F.lit(""))).alias("section_name_raw"))
+    nodes, wrappers = F.col("nodes"), F.col("wrappers")
+
+    def section(cat: Column, pos: Column) -> Column:
+        name = first_node(inside(nodes, cat), lambda n: (n["tag"] == "span") & has_class(n, "category-name"))
+        around = F.filter(wrappers, lambda w: (w["node_no"] < cat["node_no"]) & (w["last_no"] >= cat["node_no"]))
+        return F.struct(pos.alias("section_pos"), inner_text(nodes, name).alias("section_name_raw"),
+                        F.try_element_at(around, F.lit(-1)).alias("wrapper"))
+
+    def with_items(sec: Column) -> Column:
+        # The siblings of the wrapper end at the next wrapper beside it.
+        wrapper = sec["wrapper"]
+        following = first_node(wrappers, lambda w: (w["parent_no"] == wrapper["parent_no"])
+                               & (w["node_no"] > wrapper["node_no"]))
+        span = F.coalesce(following["node_no"], F.size(nodes)) - wrapper["last_no"] - 1
+        items = F.filter(F.slice(nodes, wrapper["last_no"] + 2, span),
+                         lambda n: (n["tag"] == "div") & (n["parent_no"] == wrapper["parent_no"]))
+        found = F.transform(items, lambda n: F.struct(
+            n["node_no"].alias("i_no"), sec["section_pos"].alias("section_pos"),
+            sec["section_name_raw"].alias("section_name_raw"), n["attrs"]["id"].alias("item_id")))
+        none = F.array(F.struct(F.lit(None).cast("int").alias("i_no"), sec["section_pos"].alias("section_pos"),
+                                sec["section_name_raw"].alias("section_name_raw"),
+                                F.lit(None).cast("string").alias("item_id")))
+        return F.when(F.size(found) > 0, found).otherwise(none)
+
+    cats = F.filter(nodes, lambda n: (n["tag"] == "div") & has_class(n, "category"))
+    rows = F.flatten(F.transform("sections", with_items))
+    in_order = F.concat(F.array_sort(F.filter("rows", lambda r: r["i_no"].isNotNull())),
+                        F.filter("rows", lambda r: r["i_no"].isNull()))
+    return (
+        parsed_pages(latest_fetches(pages, "outline"))
+        .withColumn("wrappers", F.filter(nodes, lambda n: (n["tag"] == "div") & has_class(n, "wrap-category")))
+        .withColumn("sections", F.transform(cats, section))
+        .withColumn("rows", rows)
+        .select("agency", F.substring_index("page_key", "/", -1).alias("boarddocs_id"), F.posexplode(in_order))
+        .select("agency", "boarddocs_id", "col.section_pos", "col.section_name_raw",
+                F.when(F.col("col.i_no").isNotNull(), F.col("pos")).alias("item_pos"), "col.item_id")
     )
-    rows = sections.join(items, ["fetch_id", "w_no"], "left")
-    item_order = Window.partitionBy("fetch_id").orderBy(F.col("i_no").isNull(), "i_no", "section_pos")
-    rows = rows.withColumn("item_pos", F.when(F.col("i_no").isNotNull(),
-                                              (F.row_number().over(item_order) - 1).cast("int")))
-    meta = latest.select("fetch_id", "agency", F.substring_index(F.col("page_key"), "/", -1).alias("boarddocs_id"))
-    return rows.join(meta, "fetch_id").select(
-        "agency", "boarddocs_id", "section_pos", "section_name_raw", "item_pos", "item_id")
-
-
-def _single_string(nodes: DataFrame, elements: DataFrame) -> DataFrame:
-    """The lone string of each element (fetch_id, node_no), else null.
-
-    An element has one when its descendants form a chain of only children ending in
-    a text node.  In pre-order numbering that means every descendant's parent is the
-    node just before it, so a running count of "breaks" (nodes whose parent is not
-    their predecessor) per page tells, for every element at once, whether its node
-    interval is a chain: the count at its last descendant equals the count at itself.
+
+
+def _single_string(nodes: Column, element: Column) -> Column:
+    """The lone string of ``element``, else null.
+
+    It has one when its descendants form a chain of only children that ends in a text
+    node; in document order, the parent of each is then the node just before it.
+    """
+    held = inside(nodes, element)
+    end = F.try_element_at(held, F.lit(-1))
+    return F.when(F.forall(held, lambda n: n["parent_no"] == n["node_no"] - 1) & end["tag"].isNull(), end["text"])
+
+
+def _labelled_value(nodes: Column, label: str) -> Column:
+    """The value after the first text node containing ``label`` ('' if none).
+
+    The value stands in the next ``div`` beside the element that holds the label.
     """
-    upto = Window.partitionBy("fetch_id").orderBy("node_no").rowsBetween(Window.unboundedPreceding, 0)
-    counted = nodes.select("fetch_id", "node_no", "last_no", "tag", "text", F.sum(
-        (F.col("parent_no") != F.col("node_no") - 1).cast("int")).over(upto).alias("breaks"))
-    ends = counted.select("fetch_id", F.col("node_no").alias("last_no"), F.col("breaks").alias("end_breaks"),
-                          F.col("tag").alias("end_tag"), F.col("text").alias("end_text"))
-    chained = counted.select("fetch_id", "node_no", "last_no", "breaks").join(ends, ["fetch_id", "last_no"])
-    string = F.when((F.col("last_no") > F.col("node_no")) & (F.col("end_breaks") == F.col("breaks"))
-                    & F.col("end_tag").isNull(), F.col("end_text"))
-    return elements.join(chained.select("fetch_id", "node_no", string.alias("string")), ["fetch_id", "node_no"], "left")
-
-
-def _labelled_value(nodes: DataFrame, label: str) -> DataFrame:
-    """Per page: the value after the first text node containing ``label`` ('' if none)."""
-    first = nodes.filter(F.col("tag").isNull() & F.col("text").contains(label)).groupBy("fetch_id").agg(
-        F.min(F.struct("node_no", "parent_no")).alias("t"))
-    owners = first.select("fetch_id", F.col("t.parent_no").alias("p_no"))
-    owner_rows = nodes.select("fetch_id", F.col("node_no").alias("p_no"), F.col("parent_no").alias("pp_no"))
-    owners = owners.join(owner_rows, ["fetch_id", "p_no"])
-    sib = nodes.filter(F.col("tag") == "div").select("fetch_id", F.col("parent_no").alias("pp_no"), "node_no")
-    nxt = owners.join(sib, ["fetch_id", "pp_no"]).filter(F.col("node_no") > F.col("p_no")) \
-        .groupBy("fetch_id").agg(F.min("node_no").alias("node_no"))
-    values = _single_string(nodes, nxt)
-    pages = nodes.select("fetch_id").distinct()
-    return pages.join(first.select("fetch_id", F.lit(True).alias("_has")), "fetch_id", "left") \
-        .join(values, "fetch_id", "left") \
-        .select("fetch_id", F.when(F.col("_has").isNull(), F.lit("")).otherwise(F.col("string")).alias("value"))
+    found = first_node(nodes, lambda n: n["tag"].isNull() & n["text"].contains(label))
+    owner = F.get(nodes, found["parent_no"])
+    value = first_node(after(nodes, owner), lambda n: (n["tag"] == "div") & (n["parent_no"] == owner["parent_no"]))
+    return F.when(found.isNull(), F.lit("")).otherwise(_single_string(nodes, value))
 
 
 def portal_item_details(pages: DataFrame) -> DataFrame:
     """Name text, body text, type and recommended action of the latest item pages."""
-    latest = latest_fetches(pages, "item")
-    nodes = html_nodes(latest)
-
-    def first_div(cond: F.Column) -> DataFrame:
-        return nodes.filter((F.col("tag") == "div") & cond).groupBy("fetch_id").agg(
-            F.min(F.struct("node_no", "last_no")).alias("d")).select(
-            "fetch_id", F.col("d.node_no").alias("node_no"), F.col("d.last_no").alias("last_no"))
-
-    name_div, body_div = first_div(attr("id") == "ai-name"), first_div(attr("key") == "publicbody")
-    name = name_div.join(inner_text(nodes, name_div), ["fetch_id", "node_no"], "left").select(
-        "fetch_id", F.coalesce("inner_text", F.lit("")).alias("item_text_raw"))
-    body = body_div.join(inner_text(nodes, body_div), ["fetch_id", "node_no"], "left").select(
-        "fetch_id", F.regexp_replace(F.coalesce("inner_text", F.lit("")), r"\n+", "\n").alias("item_details"))
-    kind = _labelled_value(nodes, "Type").withColumnRenamed("value", "item_type")
-    rec = _labelled_value(nodes, "Recommended Action").withColumnRenamed("value", "item_recommendation")
-    meta = latest.select("fetch_id", "agency", F.substring_index(F.col("page_key"), "/", -1).alias("item_id"))
-    return (meta.join(name, "fetch_id", "left").join(body, "fetch_id", "left")
-            .join(kind, "fetch_id", "left").join(rec, "fetch_id", "left")
-            .select("agency", "item_id", "item_text_raw", "item_details", "item_type", "item_recommendation"))
+    nodes = F.col("nodes")
+    name = first_node(nodes, lambda n: (n["tag"] == "div") & (n["attrs"]["id"] == "ai-name"))
+    body = first_node(nodes, lambda n: (n["tag"] == "div") & (n["attrs"]["key"] == "publicbody"))
+    return parsed_pages(latest_fetches(pages, "item")).select(
+        "agency", F.substring_index("page_key", "/", -1).alias("item_id"),
+        inner_text(nodes, name).alias("item_text_raw"),
+        F.regexp_replace(inner_text(nodes, body), r"\n+", "\n").alias("item_details"),
+        _labelled_value(nodes, "Type").alias("item_type"),
+        _labelled_value(nodes, "Recommended Action").alias("item_recommendation"))
 
 
 def portal_agenda_items(outline: DataFrame, details: DataFrame, strict: bool = False) -> DataFrame:
@@ -249,12 +196,12 @@ def portal_agenda_items(outline: DataFrame, details: DataFrame, strict: bool = F
     return joined.select(
         "agency", "boarddocs_id", "section_pos", s_no.alias("section_number"), s_name.alias("section_name"),
         "item_pos", "item_id", F.when(has, i_no).alias("item_number"), F.when(has, i_text).alias("item_text"),
-        "item_type", "item_recommendation", "item_details")
+        "item_text_raw", "item_type", "item_recommendation", "item_details")
 
 
 def nest_portal_agendas(flat: DataFrame) -> DataFrame:
     """One nested agenda per portal meeting, sections and items in page order."""
-    item = F.struct("item_pos", "item_number", "item_text", "item_id", "item_details", "item_type",
+    item = F.struct("item_pos", "item_number", "item_text", "item_text_raw", "item_id", "item_details", "item_type",
                     "item_recommendation")
     per_section = flat.groupBy("agency", "boarddocs_id", "section_pos", "section_number", "section_name").agg(
         F.array_sort(F.collect_list(F.when(F.col("item_pos").isNotNull(), item))).alias("items"))

@@ -50,7 +50,7 @@ def portal_agenda_items(spark: SparkSession, tables_dir: str, out_dir: str | Non
     manifest = scan_manifest(t.manifest)
     finished = nested.select("agency", F.col("boarddocs_id").alias("agenda_id"))
     sinks.write_snapshot(di.mark_parsed(manifest, finished).select(*di.MANIFEST_COLUMNS), f"{out}/manifest")
-    return flat
+    return flat.drop("item_text_raw")
 
 
 def item_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Stored web pages flattened into a node table.
+"""Stored web pages parsed into their nodes, one row per page.
 
-Each page becomes one row per node in document (pre-order) order: elements with
+A parsed page holds its nodes as one array in document (pre-order) order: elements with
 their tag and attributes, and text nodes with their decoded text.  ``last_no`` is the
-number of an element's last descendant, ``parent_no`` links siblings and
-``ancestors`` lists the enclosing elements, so "inside element e" is an equi-join of
-``explode(ancestors)`` to e: each node meets only its own ancestors (at most the page
-depth), never every element of the page.  Selection, sibling and ancestor logic runs
-on this table as Spark joins and windows.
-
-Parsing is the only Python step: an Arrow-batched ``mapInPandas`` over pages with the
-standard library's tolerant ``html.parser``.  Void elements (``<br>``, ``<img>``...)
-never take children, an end tag closes the nearest open element of its name (and any
-left open inside it), and stray end tags are ignored; text is kept as is, white
-space included, with entities decoded.
+number of an element's last descendant, so the nodes inside an element are one slice of
+the array, and ``parent_no`` tells siblings.  Queries read a page with ``filter``,
+``slice`` and ``transform`` inside its own row, without joins or shuffles.
+
+Parsing is the only Python step: it takes one page at a time, so memory is bounded by
+the largest page, with the standard library's tolerant ``html.parser``.  Void elements
+(``<br>``, ``<img>``...) never take children, an end tag closes the nearest open element
+of its name (and any left open inside it), and stray end tags are ignored; text is kept
+as is, white space included, with entities decoded.
 """
 
 from __future__ import annotations
@@ -21,11 +19,12 @@ import sys
 from html.parser import HTMLParser
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Executors need not have this package installed: the parsing code travels by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,17 +35,11 @@ VOID_TAGS = frozenset(
 
 PAGE_COLUMNS = ["fetch_id", "agency", "page_key", "kind", "fetched_at"]
 
-NODE_SCHEMA = T.StructType([
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("agency", T.StringType()),
-    T.StructField("page_key", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
+NODE = T.StructType([
     T.StructField("node_no", T.IntegerType()),
     T.StructField("last_no", T.IntegerType()),
     T.StructField("parent_no", T.IntegerType()),
     T.StructField("depth", T.IntegerType()),
-    T.StructField("ancestors", T.ArrayType(T.IntegerType())),
     T.StructField("tag", T.StringType()),
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
     T.StructField("text", T.StringType()),
@@ -54,124 +47,103 @@ NODE_SCHEMA = T.StructType([
 
 
 class _NodeBuilder(HTMLParser):
-    """Collects the nodes of one page as parallel lists."""
+    """Collects the nodes of one page, in document order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tag: list = ["#document"]
-        self.attrs: list = [{}]
-        self.text: list = [None]
-        self.parent: list = [-1]
-        self.depth: list = [0]
-        self.last: list = [0]
-        self.ancestors: list = [[]]
-        self.stack: list = [0]
-
-    def _add(self, tag, attrs, text) -> int:
-        no = len(self.tag)
-        top = self.stack[-1]
-        self.tag.append(tag)
-        self.attrs.append(attrs)
-        self.text.append(text)
-        self.parent.append(top)
-        self.depth.append(self.depth[top] + 1)
-        self.last.append(no)
-        self.ancestors.append(list(self.stack))
-        return no
+        self.nodes: list[dict] = []
+        self.open: list[dict] = []
+        self.open.append(self._add("#document", {}, None))
+
+    def _add(self, tag, attrs, text) -> dict:
+        no = len(self.nodes)
+        node = {"node_no": no, "last_no": no, "parent_no": self.open[-1]["node_no"] if self.open else -1,
+                "depth": len(self.open), "tag": tag, "attrs": attrs, "text": text}
+        self.nodes.append(node)
+        return node
+
+    def _close_from(self, i: int) -> None:
+        for node in self.open[i:]:
+            node["last_no"] = len(self.nodes) - 1
+        del self.open[i:]
 
     def handle_starttag(self, tag, attrs):
-        no = self._add(tag, {k: (v if v is not None else "") for k, v in attrs}, None)
+        node = self._add(tag, {k: v or "" for k, v in attrs}, None)
         if tag not in VOID_TAGS:
-            self.stack.append(no)
+            self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        self._add(tag, {k: (v if v is not None else "") for k, v in attrs}, None)
+        self._add(tag, {k: v or "" for k, v in attrs}, None)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.tag[self.stack[i]] == tag:
-                end = len(self.tag) - 1
-                for open_no in self.stack[i:]:
-                    self.last[open_no] = end
-                del self.stack[i:]
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i]["tag"] == tag:
+                self._close_from(i)
                 return
 
     def handle_data(self, data):
-        prev = len(self.tag) - 1
-        if self.tag[prev] is None and self.parent[prev] == self.stack[-1]:
-            self.text[prev] += data  # text delivered in pieces stays one node
+        prev = self.nodes[-1]
+        if prev["tag"] is None and prev["parent_no"] == self.open[-1]["node_no"]:
+            prev["text"] += data  # text delivered in pieces stays one node
         else:
             self._add(None, None, data)
 
-    def finish(self):
-        self.close()
-        end = len(self.tag) - 1
-        for open_no in self.stack:
-            self.last[open_no] = end
-        self.stack = [0]
-
-
-def parse_page(html: str) -> dict:
-    """The node lists of one page."""
-    b = _NodeBuilder()
-    b.feed(html or "")
-    b.finish()
-    return {"tag": b.tag, "attrs": b.attrs, "text": b.text, "parent_no": b.parent,
-            "depth": b.depth, "last_no": b.last, "ancestors": b.ancestors}
-
-
-def _flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
-        frames = []
-        for row in pages.itertuples(index=False):
-            nodes = parse_page(row.html)
-            n = len(nodes["tag"])
-            frame = pd.DataFrame(nodes)
-            frame.insert(0, "node_no", range(n))
-            for col in PAGE_COLUMNS:
-                frame[col] = [getattr(row, col)] * n
-            frames.append(frame)
-        if frames:
-            out = pd.concat(frames, ignore_index=True)
-            yield out[[f.name for f in NODE_SCHEMA.fields]]
 
+def parse_page(html: str | None) -> list[dict]:
+    """The nodes of one page; a page without text has only its document node."""
+    builder = _NodeBuilder()
+    builder.feed(html or "")
+    builder.close()
+    builder._close_from(0)
+    return builder.nodes
 
-def html_nodes(pages: DataFrame) -> DataFrame:
-    """Flatten stored pages into the node table (one Arrow pass, no shuffle)."""
-    return pages.select(*PAGE_COLUMNS, "html").mapInPandas(_flatten, NODE_SCHEMA)
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Stored pages with their nodes as an array (one Arrow pass, no shuffle)."""
+    nodes_type = to_arrow_type(T.ArrayType(NODE))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, html in enumerate(batch.column("html")):
+                nodes = parse_page(html.as_py())
+                for node in nodes:
+                    node["attrs"] = None if node["attrs"] is None else list(node["attrs"].items())
+                page = batch.slice(i, 1).select(PAGE_COLUMNS)
+                yield pa.RecordBatch.from_arrays([*page.columns, pa.array([nodes], nodes_type)],
+                                                 [*PAGE_COLUMNS, "nodes"])
+
+    slim = pages.select(*PAGE_COLUMNS, "html")
+    schema = T.StructType([*slim.drop("html").schema.fields, T.StructField("nodes", T.ArrayType(NODE))])
+    return slim.mapInArrow(parse, schema)
+
+
+def html_nodes(pages: DataFrame) -> DataFrame:
+    """One row per node of every page."""
+    return parsed_pages(pages).select(*PAGE_COLUMNS, F.inline("nodes"))
 
-# -- node-table helpers ----------------------------------------------------------
 
-PAGE_KEY = ["fetch_id"]
+# -- reading the nodes of one page -------------------------------------------------
 
+def has_class(node: Column, token: str) -> Column:
+    """Whether the element's class attribute lists ``token`` as a whole word."""
+    return F.array_contains(F.split(F.coalesce(node["attrs"]["class"], F.lit("")), r"\s+"), token)
 
-def has_class(token: str) -> F.Column:
-    """Element whose class attribute lists ``token`` as a whole word."""
-    return F.array_contains(F.split(F.coalesce(F.col("attrs")["class"], F.lit("")), r"\s+"), token)
 
+def inside(nodes: Column, element: Column) -> Column:
+    """The nodes inside ``element``, in order; null for a null element."""
+    return F.slice(nodes, element["node_no"] + 2, element["last_no"] - element["node_no"])
 
-def attr(name: str) -> F.Column:
-    return F.col("attrs")[name]
 
+def after(nodes: Column, element: Column) -> Column:
+    """The nodes after ``element`` and all it holds, in order; null for a null element."""
+    return F.slice(nodes, element["last_no"] + 2, F.size(nodes))
 
-def descendants(nodes: DataFrame) -> DataFrame:
-    """(fetch_id, anc_no, node row) for every node and each of its enclosing elements."""
-    return nodes.select("*", F.explode("ancestors").alias("anc_no"))
 
+def first_node(nodes: Column, condition) -> Column:
+    """The first node that meets ``condition``, else null."""
+    return F.get(F.filter(nodes, condition), F.lit(0))
 
-def inner_text(nodes: DataFrame, elements: DataFrame, key: str = "node_no") -> DataFrame:
-    """All text under each of ``elements`` (columns fetch_id, ``key``), joined in order.
 
-    Text nodes meet the chosen elements through their ancestor lists (an equi-join
-    on page and element), then one ordered concatenation per element.
-    """
-    texts = descendants(nodes.filter(F.col("tag").isNull())).select(
-        "fetch_id", F.col("anc_no").alias("_e"), F.col("node_no").alias("_t"), F.col("text").alias("_s"))
-    el = elements.select("fetch_id", F.col(key).alias("_e")).distinct()
-    joined = el.join(texts, ["fetch_id", "_e"])
-    return (
-        joined.groupBy("fetch_id", "_e")
-        .agg(F.array_sort(F.collect_list(F.struct("_t", "_s"))).alias("_parts"))
-        .select("fetch_id", F.col("_e").alias(key), F.array_join(F.transform("_parts", lambda p: p["_s"]), "").alias("inner_text"))
-    )
+def inner_text(nodes: Column, element: Column) -> Column:
+    """All text inside ``element`` in order, '' if it has none; null for a null element."""
+    return F.array_join(F.transform(inside(nodes, element), lambda n: n["text"]), "")

@@ -86,4 +86,4 @@ def test_node_table_tolerates_broken_markup(spark):
     script_text = next(n for n in nodes if n.tag is None and "x =" in n.text)
     assert by_no[script_text.parent_no].tag == "script" and "</p>" in script_text.text
     d = next(n for n in nodes if n.text == "d")
-    assert by_no[d.parent_no].tag == "span" and list(d.ancestors) == [0, d.parent_no]
+    assert by_no[d.parent_no].tag == "span" and by_no[d.parent_no].parent_no == 0 and d.depth == 2
