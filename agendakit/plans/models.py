@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from agendakit import sinks
 from agendakit.functions.text import line_terms
+from agendakit.operators import evaluation as ev
 from agendakit.operators import features as fe
 from agendakit.operators import labels as lb
 from agendakit.operators import training as tr
@@ -163,8 +164,8 @@ def _holdout_report(scored: DataFrame) -> DataFrame:
     return acc.join(majority, "agency")
 
 
-def _holdout_predictions(t: Tables, fit) -> DataFrame:
-    featured = training_lines(t)
+def _holdout_predictions(t: Tables, fit, featured: DataFrame | None = None) -> DataFrame:
+    featured = training_lines(t) if featured is None else featured
     split = _split(t)
 
     def fit_one(agency: str) -> DataFrame:
@@ -195,6 +196,15 @@ def line_classifier_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout_predictions(Tables(spark, tables_dir), tr.fit_tree)
 
 
+def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest, tree and logistic models compared per agency and class on the same held-out lines."""
+    t = Tables(spark, tables_dir)
+    featured = training_lines(t)
+    scored = [_holdout_predictions(t, fit, featured).withColumn("model", F.lit(name))
+              for name, fit in (("forest", tr.fit_forest), ("tree", tr.fit_tree), ("logistic", tr.fit_logistic))]
+    return ev.compare_models(_union(scored[1:], scored[0]))
+
+
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of every named feature in each agency's forest."""
     t = Tables(spark, tables_dir)

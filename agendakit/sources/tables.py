@@ -92,6 +92,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("modified_at", T.TimestampNTZType()),
         T.StructField("content", T.BinaryType()),
     ]),
+    "line_files": T.StructType([
+        T.StructField("line_file", T.StringType()),
+        T.StructField("agency", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 

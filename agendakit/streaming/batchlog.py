@@ -10,9 +10,9 @@ map-side partial aggregation, so the cost is one shuffle of the changed keys.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 
@@ -22,13 +22,25 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet data under ``path``, or None where nothing was written yet.
+
+    Only a missing path counts as that; any other error is raised.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All logged rows (without the batch column); empty when nothing was logged yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root).drop(BATCH_COLUMN)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    logged = read_if_written(spark, root, full)
+    return spark.createDataFrame([], schema) if logged is None else logged.drop(BATCH_COLUMN)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
