@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 WORD_SQL = r"[\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -69,22 +70,41 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
             yield batch.slice(a, b - a)
 
 
+def _blocks(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut bytes before a space into blocks of about ``BLOCK_BYTES``, so that no word is cut."""
+    begin = 0
+    while begin < len(data):
+        end = begin + BLOCK_BYTES
+        while end < len(data):
+            spaces = _SPACE[data[end:end + BLOCK_BYTES]]
+            if spaces.any():
+                end += int(spaces.argmax())
+                break
+            end += BLOCK_BYTES
+        end = min(end, len(data))
+        yield begin, end
+        begin = end
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and where each text's words begin (with the total).
 
-    ``fold`` lower-cases A to Z.
+    ``fold`` lower-cases A to Z.  Bytes are hashed in blocks, so memory follows the words.
     """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    space = _SPACE[data]
-    first = np.zeros(len(data) + 1, bool)
-    first[at] = True
-    begins = np.flatnonzero(~space & (np.concatenate(([True], space[:-1])) | first[:-1]))
-    ends = np.flatnonzero(~space & (np.concatenate((space[1:], [True])) | first[1:])) + 1
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold else _BYTE)[data] * _power(_ODD, len(data)), out=total[1:])
-    hashes = (total[ends] - total[begins]) * _power(_INVERSE, len(data))[begins]
-    return mix(hashes + (ends - begins).astype(np.uint64)), np.searchsorted(begins, at)
+    hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for low, high in _blocks(data):
+        block = data[low:high]
+        space = _SPACE[block]
+        edge = np.zeros(len(block) + 1, bool)
+        edge[at[np.searchsorted(at, low):np.searchsorted(at, high, "right")] - low] = True
+        begin = np.flatnonzero(~space & (np.concatenate(([True], space[:-1])) | edge[:-1]))
+        end = np.flatnonzero(~space & (np.concatenate((space[1:], [True])) | edge[1:])) + 1
+        total = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((_FOLDED if fold else _BYTE)[block] * _power(_ODD, len(block)), out=total[1:])
+        value = (total[end] - total[begin]) * _power(_INVERSE, len(block))[begin]
+        hashes.append(mix(value + (end - begin).astype(np.uint64)))
+        begins.append(begin + low)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), at)
 
 
 def window_hashes(words: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

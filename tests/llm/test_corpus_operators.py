@@ -6,11 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from agendakit.llm import direct_codes, host_rules, interpolation, merge_dropout, near_vectors, packing, personal_data
 from agendakit.llm import sharding, similar_texts, toxic_spans
+from agendakit.llm import words as text_words
 from agendakit.llm.token_ids import encoder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -236,3 +238,13 @@ def test_empty_tables(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxic_spans.tag_toxic_spans(none, labels).count() == 0
     assert near_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
+    texts = pa.array(["Alpha beta\ngamma", None, "", "  é" * 5, "alpha" * 9 + " beta", "GAMMA"])
+    whole = text_words.word_hashes(*text_words.utf8(texts))
+    assert whole[1].tolist() == [0, 3, 3, 3, 8, 10, 11] and whole[0][2] == whole[0][10] and whole[0][1] == whole[0][9]
+    for size in (1, 4, 16):
+        monkeypatch.setattr(text_words, "BLOCK_BYTES", size)
+        cut = text_words.word_hashes(*text_words.utf8(texts))
+        assert cut[0].tolist() == whole[0].tolist() and cut[1].tolist() == whole[1].tolist()
