@@ -1,35 +1,27 @@
-"""Link vectors of high cosine by refining a neighbour graph.
-
-Vectors are compared only within their group.  The graph starts from blocks that random
-hyperplanes cut, inside which all vectors are compared.  Then it is refined: a vector's
-neighbours are compared with each other, since neighbours of neighbours are likely neighbours.
-A list of neighbours is saturated while even its last entry passes the threshold; such a list is
-enlarged, so it keeps every link found, and a few nearest vectors below the threshold for the
-search.  At last, some vectors are compared with all others of their group; if links were missed,
-another round follows with other hyperplanes.
+"""Link vectors of high cosine into a neighbour graph.
+
+Vectors are compared only within their group, and there every vector with every other.  A large
+group is dealt into parts of bounded size, and each pair of parts is a task of its own.  A task
+returns no links, whose number can grow with the square of the group, but one row for each
+linked vector: how many links it found there, and the smallest vector it is connected with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agendakit.llm.components import connected_components
 from agendakit.llm.store import saved
 
 THRESHOLD = 0.98
-NEIGHBOURS = 6
-SAMPLED = 8
-BLOCK = 1024
-PLANES = 30
-AUDITED = 256
-RECALL = 0.99
-MOST_ROUNDS = 8
-EDGE = "a long, b long, cos double"
+PART = 1024
+PARTS = 32
+MOST_NUMBERS = 1 << 21
+CELLS = 1 << 22
+PACKED = "group string, part int, parts int, nodes binary, copies binary, vectors binary"
 
 
 def _unit(vectors) -> np.ndarray:
@@ -39,112 +31,98 @@ def _unit(vectors) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _near_pairs(nodes: np.ndarray, x: np.ndarray, threshold: float, others: int) -> pd.DataFrame:
-    """All pairs from the threshold on, and each vector's nearest ``others`` below it."""
-    cos = x @ x.T
-    np.fill_diagonal(cos, -2)
-    a, b = np.nonzero(cos >= threshold)
-    out = [(a, b)]
-    k = min(others, len(nodes) - 1)
-    if k > 0:
-        below = np.where(cos >= threshold, -2, cos)
-        near = np.argpartition(-below, k - 1, axis=1)[:, :k]
-        rows = np.repeat(np.arange(len(nodes)), k)
-        good = below[rows, near.ravel()] > -2
-        out.append((rows[good], near.ravel()[good]))
-    a, b = (np.concatenate(z) for z in zip(*out))
-    return pd.DataFrame({"a": nodes[a], "b": nodes[b], "cos": cos[a, b]})
+def _parts(classes: DataFrame, part_size: int) -> DataFrame:
+    """One row per part of a group, with its vectors at length 1.
 
+    Up to 32 parts hold about ``part_size`` vectors each.  Larger groups get larger parts, since each
+    part is sent to as many tasks as there are parts, until a part holds two million numbers.
+    """
+    size, numbers = F.count("*"), F.sum(F.size("vector"))
+    parts = F.greatest(F.least(F.ceil(size / part_size), F.lit(PARTS)), F.ceil(numbers / MOST_NUMBERS))
+    dealt = classes.join(classes.groupBy("group").agg(parts.cast("int").alias("parts")), "group").withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
 
-def _blocks(vectors: DataFrame, number: int) -> DataFrame:
-    """(group, block, part, node, vector): blocks of about a thousand vectors, cut by hyperplanes.
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows.iloc[0]
+        return pd.DataFrame({"group": [first["group"]], "part": [first["part"]], "parts": [first["parts"]],
+                             "nodes": [rows["node"].to_numpy(np.int64).tobytes()],
+                             "copies": [rows["copies"].to_numpy(np.float64).tobytes()],
+                             "vectors": [_unit(rows["vector"]).tobytes()]})
 
-    A block that stays larger, because its vectors are alike, is dealt into parts.
-    """
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = np.zeros(len(batch), np.int64)
-            sizes = batch["vector"].map(len).to_numpy()
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                planes = np.random.default_rng([number, int(size)]).normal(size=(size, PLANES))
-                codes[rows] = ((_unit(batch["vector"].iloc[rows]) @ planes) > 0) @ (1 << np.arange(PLANES))
-            yield batch.assign(code=codes)
-
-    signed = vectors.select("group", "node", "vector").mapInPandas(
-        sign, vectors.select("group", "node", "vector").schema.simpleString()[7:-1] + ", code:bigint")
-    bits = F.greatest(F.ceil(F.log2(F.count("*") / BLOCK)), F.lit(0)).cast("int")
-    groups = vectors.groupBy("group").agg(F.least(bits, F.lit(PLANES)).alias("bits"))
-    cut = signed.join(groups, "group").withColumn("block", F.expr("code % shiftleft(1L, bits)")).drop("code", "bits")
-    cut = saved(cut, "vector-blocks")
-    parts = cut.groupBy("group", "block").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
-    return cut.join(parts, ["group", "block"]).withColumn(
-        "part", F.pmod(F.xxhash64("node", F.lit(number)), F.col("parts"))).drop("parts")
-
-
-def _trim(edges: DataFrame, threshold: float) -> DataFrame:
-    """One row per pair; per vector, all links and the nearest few below the threshold."""
-    once = edges.groupBy("a", "b").agg(F.max("cos").alias("cos"))
-    below = F.row_number().over(Window.partitionBy("a", F.col("cos") >= threshold).orderBy(F.desc("cos"), "b"))
-    return saved(once.withColumn("n", below).where((F.col("cos") >= threshold) | (F.col("n") <= NEIGHBOURS)).drop("n"),
-                 "neighbours")
-
-
-def _refine(edges: DataFrame, vectors: DataFrame, threshold: float, number: int) -> DataFrame:
-    """Pairs found by comparing the neighbours of each vector with each other.
-
-    Each vector takes part with up to eight of its neighbours and eight that have it as theirs,
-    drawn by a hash, so a vector that many others are near to costs no more than any other.
+    return dealt.groupBy("group", "part").applyInPandas(pack, PACKED)
+
+
+def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all that the pairs connect the same root, the lowest."""
+    while len(a):
+        x, y = root[a], root[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _compare(left: tuple, right: tuple | None, threshold: float) -> pd.DataFrame:
+    """Compare all vectors of two parts, or of one part with itself.
+
+    Returns, for each vector with a link, its number of links and the smallest node it is connected
+    with.  A part is (nodes, copies, vectors).  Memory is bounded: a few rows are compared at a time.
     """
-    def few(side: str, other: str) -> DataFrame:
-        drawn = F.row_number().over(Window.partitionBy(side).orderBy(F.xxhash64("a", "b", F.lit(number))))
-        return edges.select(F.col(side).alias("centre"), F.col(other).alias("node"), drawn.alias("n")).where(
-            F.col("n") <= SAMPLED).drop("n")
-
-    around = few("a", "b").unionByName(few("b", "a")).distinct().join(vectors.select("node", "vector"), "node")
-    lists = around.groupBy("centre").agg(F.collect_list("node").alias("nodes"), F.collect_list("vector").alias("vectors"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [_near_pairs(np.asarray(n), _unit(v), threshold, 1)
-                     for n, v in zip(batch["nodes"], batch["vectors"]) if len(n) > 1]
-            if found:
-                yield pd.concat(found).drop_duplicates(["a", "b"])
-
-    return lists.mapInPandas(compare, EDGE)
-
-
-def audit_recall(edges: DataFrame, vectors: DataFrame, threshold: float, number: int) -> float:
-    """The share of true links found, for 256 vectors compared with all others of their group."""
-    asked = vectors.orderBy(F.xxhash64("node", F.lit(number))).limit(AUDITED).toPandas()
-    if asked.empty:
-        return 1.0
-    by_group = {g: (rows["node"].to_numpy(), _unit(rows["vector"])) for g, rows in asked.groupby("group")}
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, rows in batch.groupby("group"):
-                if group in by_group:
-                    nodes, x = by_group[group]
-                    i, j = np.nonzero(x @ _unit(rows["vector"]).T >= threshold)
-                    pairs = pd.DataFrame({"a": nodes[i], "b": rows["node"].to_numpy()[j]})
-                    yield pairs[pairs["a"] != pairs["b"]]
-
-    true = vectors.select("group", "node", "vector").mapInPandas(count, "a long, b long")
-    found = edges.where(F.col("cos") >= threshold).select("a", "b", F.lit(1).alias("found"))
-    total, hits = true.join(found, ["a", "b"], "left").agg(F.count("*"), F.count("found")).first()
-    return hits / total if total else 1.0
+    nodes, copies, x = left if right is None else (np.concatenate(z) for z in zip(left, right))
+    order = np.argsort(nodes)
+    place = np.empty(len(nodes), np.int64)
+    place[order] = np.arange(len(nodes))
+    root, near, n = np.arange(len(nodes)), np.zeros(len(nodes)), len(left[0])
+    step = max(1, CELLS // (len(nodes) - (0 if right is None else n)))
+    for k in range(0, n, step):
+        end = min(k + step, n)
+        start = k if right is None else n
+        close = x[k:end] @ x[start:].T >= threshold
+        if right is None:
+            close = np.triu(close, 1)
+        rows = np.flatnonzero(close.any(axis=1))
+        if not len(rows):
+            continue
+        close = close[rows]
+        columns = np.flatnonzero(close.any(axis=0))
+        close = close[:, columns]
+        a, b = rows + k, columns + start
+        links = close.astype(np.float64)
+        near[a] += links @ copies[b]
+        near[b] += copies[a] @ links
+        i, j = np.nonzero(close & (root[place[a]][:, None] != root[place[b]]))
+        _join_roots(root, place[a[i]], place[b[j]])
+    linked = np.flatnonzero(near)
+    return pd.DataFrame({"node": nodes[linked], "near": near[linked].astype(np.int64),
+                         "root": nodes[order[root[place[linked]]]]})
+
+
+def _links(classes: DataFrame, threshold: float, part_size: int) -> DataFrame:
+    """(node, near, root) from every pair of parts of every group."""
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    pairs = _parts(classes, part_size).select("*", other.alias("other")).withColumns(
+        {"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [(np.frombuffer(r.nodes, np.int64), np.frombuffer(r.copies), np.frombuffer(r.vectors).reshape(len(r.nodes) // 8, -1))
+                 for r in rows.itertuples()]
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            return _compare(parts[0], None, threshold)
+        return _compare(*parts, threshold) if len(parts) == 2 else pd.DataFrame({"node": [], "near": [], "root": []}, dtype=np.int64)
+
+    return pairs.groupBy("group", "low", "high").applyInPandas(compare, "node long, near long, root long")
 
 
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", group: str = "label",
-                 threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+                 threshold: float = THRESHOLD, part_size: int = PART) -> DataFrame:
     """One row per vector: key, n_links (others linked directly), component_id (the smallest key
     reachable by links) and kept (whether that is its own).
 
     Pairs of one group link from a cosine of ``threshold`` on.  Vectors without a group or key, and
     those that are null, zero or hold a null, NaN or infinite number, link with nothing.  Vectors of
-    unlike length are not compared.  Equal vectors of a group are linked, and searched for as one.
-    Rounds go on until the audit finds the share ``recall`` of links, or eight are done.
+    unlike length are not compared.  Equal vectors of a group are linked, and compared as one.
+    No link is missed; the work grows with the square of a group's number of unlike vectors.
     """
     x = F.col(f"`{vector}`")
     rows = vectors.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{group}`").alias("label"), x.alias("vector"))
@@ -154,25 +132,9 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     classes = saved(good.groupBy(named.alias("group"), "vector").agg(F.min("key").alias("node"), F.count("*").alias("copies")),
                     "vector-classes")
 
-    edges = None
-    for number in range(MOST_ROUNDS):
-        def compare(block: pd.DataFrame) -> pd.DataFrame:
-            return _near_pairs(block["node"].to_numpy(), _unit(block["vector"]), threshold, NEIGHBOURS)
-
-        start = _blocks(classes, number).groupBy("group", "block", "part").applyInPandas(compare, EDGE)
-        edges = _trim(start if edges is None else edges.unionByName(start), threshold)
-        links = lambda: edges.where(F.col("cos") >= threshold).count()
-        before, now = -1, links()
-        while now > 1.001 * before:
-            edges = _trim(edges.unionByName(_refine(edges, classes, threshold, number)), threshold)
-            before, now = now, links()
-        if audit_recall(edges, classes, threshold, number) >= recall:
-            break
-
-    linked = edges.where(F.col("cos") >= threshold)
-    counts = linked.join(classes.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(
-        F.sum("copies").alias("near"))
-    found = connected_components(linked, "a", "b")
+    linked = saved(_links(classes, threshold, part_size), "near-vectors")
+    counts = linked.groupBy("node").agg(F.sum("near").alias("near"))
+    found = connected_components(linked, "node", "root")
     result = classes.join(counts, "node", "left").join(found, "node", "left").select(
         "group", "vector", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))

@@ -185,6 +185,25 @@ def test_near_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(601, 608)) and len(got) == 608
 
 
+def link_all(spark, x):
+    """The links found among vectors of one label, and those of plain comparison."""
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    got = near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    return {v.vec_id: v for v in got}, unit @ unit.T >= 0.98
+
+
+def test_no_scattered_pair_is_missed_beside_a_larger_group(spark):
+    r = np.random.default_rng(8)
+    x = r.normal(size=(5200, 16))
+    x[5000:5050] = x[:50] + 0.17 * r.normal(size=(50, 16))
+    x[5050:] = x[60] + 0.003 * r.normal(size=(150, 16))
+    got, linked = link_all(spark, x.astype(np.float32))
+    assert [got[i].n_links for i in range(5200)] == (linked.sum(axis=1) - 1).tolist()
+    assert linked[:50, 5000:5050].diagonal().sum() > 25
+    assert all(got[i].component_id == got[i + 5000].component_id == i for i in range(50) if linked[i, i + 5000])
+
+
 def test_marginals_equal_enumeration():
     r = np.random.default_rng(1)
     logits, trans = r.normal(size=6), r.normal(size=(2, 2))
