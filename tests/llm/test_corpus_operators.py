@@ -204,6 +204,14 @@ def test_no_scattered_pair_is_missed_beside_a_larger_group(spark):
     assert all(got[i].component_id == got[i + 5000].component_id == i for i in range(50) if linked[i, i + 5000])
 
 
+def test_every_link_of_a_large_near_group_counts(spark):
+    r = np.random.default_rng(9)
+    got, linked = link_all(spark, (r.normal(size=16) + 0.1 * r.normal(size=(5000, 16))).astype(np.float32))
+    assert 0.5 < linked.mean() < 1
+    assert [got[i].n_links for i in range(5000)] == (linked.sum(axis=1) - 1).tolist()
+    assert sum(v.kept for v in got.values()) == 1 + sum(v.n_links == 0 for v in got.values())
+
+
 def test_marginals_equal_enumeration():
     r = np.random.default_rng(1)
     logits, trans = r.normal(size=6), r.normal(size=(2, 2))
