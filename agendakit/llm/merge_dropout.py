@@ -2,16 +2,16 @@
 
 A model trained on one fixed segmentation never sees how a word could also be cut.  Here every
 candidate merge of two neighbouring pieces is skipped with a given probability; whether it is
-depends on a hash of the seed, the text's variant, the word and the place, so a run can be
-repeated exactly.  Merges are otherwise taken in the model's order, best score first and
+depends on a hash of the seed, the text's key, the word's position in the text and the place in
+the word, so a run can be repeated exactly, and a word that repeats is cut anew each time.  Merges are otherwise taken in the model's order, best score first and
 leftmost among equals.  With probability 0 the ids are the library's own.  Whatever is skipped,
 decoding gives back the text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +22,23 @@ from pyspark.sql.types import StructType
 from agendakit.llm.words import mix, text_slices
 
 SPACE = "▁"
-VARIANTS = 4
 MOST_WORDS = 1_000_000
 _RUNS = re.compile(r" *[^ ]+| +")
 _NONE = np.int64(1) << 40
 _K1, _K2, _K3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
+
+def _place(begin, middle, end) -> np.ndarray:
+    """A number for the merge of two pieces at this place in a word."""
+    return mix((begin.astype(np.uint64) * _K1) ^ (middle.astype(np.uint64) * _K2) ^ (end.astype(np.uint64) * _K3))
+
+
+def _split(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The bytes of runs of these sizes."""
+    data, ends = values.tobytes(), (np.cumsum(sizes) * values.itemsize).tolist()
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
 _encoders: dict[tuple, "DropoutEncoder"] = {}
 
 
@@ -51,7 +62,7 @@ class DropoutEncoder:
         plain = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
                  for i in range(size)]
         self.size = size
-        self.keys = mix(np.arange(VARIANTS, dtype=np.uint64) + np.uint64(seed * VARIANTS % 2**64))
+        self.seed = mix(np.array([seed % 2**64], np.uint64))
         self.skip = np.uint64(min(max(dropout, 0.0), 1.0) * (2**53))
         self.ids = {p: i for i, p in enumerate(pieces) if plain[i]}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
@@ -65,88 +76,125 @@ class DropoutEncoder:
         pairs = sorted((self.ids[p[:k]] * size + self.ids[p[k:]], order[i], i) for p, i in self.ids.items()
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         self.pairs, self.order, self.merged = (np.array(x, np.int64) for x in zip(*pairs))
-        self.words: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self.words: dict[str, tuple[bytes, bytes]] = {}
 
-    def _rank(self, left, right, begin, middle, end, key) -> tuple[np.ndarray, np.ndarray]:
+    def _rank(self, left, right, place, key) -> tuple[np.ndarray, np.ndarray]:
         """The order of merging two pieces (or none), and the piece they make."""
         pair = left * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         good = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
-        if self.skip:
-            place = (begin.astype(np.uint64) * _K1) ^ (middle.astype(np.uint64) * _K2) ^ (end.astype(np.uint64) * _K3)
-            good &= (mix(key ^ mix(place)) >> np.uint64(11)) >= self.skip
+        if key is not None:
+            good &= ~self._skipped(key, place)
         return np.where(good, self.order[at], _NONE), self.merged[at]
 
-    def _merge(self, words: list[str], variant: int) -> list[bytes]:
-        """The ids of words of equal length, merged side by side."""
+    def _skipped(self, key: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return (mix(key ^ place) >> np.uint64(11)) < self.skip
+
+    def _merge(self, words: list[str], key: np.ndarray | None = None) -> tuple[list[bytes], list[bytes]]:
+        """The ids of words of equal length, merged side by side, and the places of the merges made.
+
+        A word's key decides which merges it skips; without keys, none is.
+        """
         n, length = len(words), len(words[0])
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, length)
-        found, place = np.unique(points, return_inverse=True)
+        found, which = np.unique(points, return_inverse=True)
         known = np.array([self.letters.get(chr(c), -1) for c in found.tolist()], np.int64)
-        piece = known[place.reshape(n, length)]
-        begin = np.tile(np.arange(length + 1), (n, 1))
-        key = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64)
-        key = mix(key * _K1 + self.keys[variant])
-        rank = np.full((n, length), _NONE)
-        made = np.zeros((n, length), np.int64)
+        piece = known[which.reshape(n, length)]
+        after, before = (np.tile(np.arange(length) + k, (n, 1)) for k in (1, -1))
+        rank, made = np.full((n, length), _NONE), np.zeros((n, length), np.int64)
         if length > 1:
-            rank[:, :-1], made[:, :-1] = self._rank(piece[:, :-1], piece[:, 1:], begin[:, :-2], begin[:, 1:-1], begin[:, 2:], key[:, None])
-        count, live = np.full(n, length), np.arange(n)
-        column = np.arange(length)
+            b = np.arange(length - 1)
+            rank[:, :-1], made[:, :-1] = self._rank(piece[:, :-1], piece[:, 1:], _place(b, b + 1, b + 2), None if key is None else key[:, None])
+        whole = np.ones((n, length), bool)
+        live, rows, places = np.arange(n), [], []
         while len(live):
             at = rank[live].argmin(axis=1)
             go = rank[live, at] < _NONE
             live, at = live[go], at[go]
-            if not len(live):
-                break
-            after = column[None, :] > at[:, None]
-            follow = np.minimum(column + 1, length - 1)
-            joined = made[live, at]
-            for table in (piece, rank, made):
-                rows = table[live]
-                table[live] = np.where(after, rows[:, follow], rows)
-            rows = begin[live]
-            begin[live] = np.where(np.arange(length + 1) > at[:, None], rows[:, np.minimum(np.arange(length + 1) + 1, length)], rows)
-            piece[live, at] = joined
-            count[live] -= 1
-            last = count[live] - 1
-            for side in (at - 1, at):
-                ok = (side >= 0) & (side < last)
-                w, s = live[ok], side[ok]
-                rank[w, s], made[w, s] = self._rank(piece[w, s], piece[w, s + 1], begin[w, s], begin[w, s + 1], begin[w, s + 2], key[w])
-            rank[live, last] = _NONE
-        out = []
-        for word, row, starts, k in zip(words, piece.astype(np.int32), begin, count.tolist()):
-            if (row[:k] >= 0).all():
-                out.append(row[:k].tobytes())
-            else:
-                ids = [[i] if i >= 0 else [self.bytes[b] for b in word[starts[j]].encode("utf-8", "surrogatepass")]
-                       for j, i in enumerate(row[:k].tolist())]
-                out.append(np.array([i for part in ids for i in part], np.int32).tobytes())
-        return out
-
-    def encode(self, texts: list[str], variants: list[int]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit numbers.
+            right = after[live, at]
+            end = after[live, right]
+            if key is None:
+                rows.append(live)
+                places.append(_place(at, right, end))
+            piece[live, at] = made[live, at]
+            whole[live, right] = False
+            rank[live, right] = rank[live, at] = _NONE
+            after[live, at] = end
+            inner = end < length
+            before[live[inner], end[inner]] = at[inner]
+            left = before[live, at]
+            outer = left >= 0
+            w, a = np.concatenate([live[outer], live[inner]]), np.concatenate([left[outer], at[inner]])
+            m = after[w, a]
+            rank[w, a], made[w, a] = self._rank(piece[w, a], piece[w, m], _place(a, m, after[w, m]), None if key is None else key[w])
+        ids = _split(piece[whole].astype(np.int32), whole.sum(axis=1))
+        for k in np.flatnonzero(((piece < 0) & whole).any(axis=1)).tolist():
+            spelled = [[i] if i >= 0 else [self.bytes[b] for b in words[k][j].encode("utf-8", "surrogatepass")]
+                       for j, i in enumerate(piece[k].tolist()) if whole[k, j]]
+            ids[k] = np.array([i for part in spelled for i in part], np.int32).tobytes()
+        if key is not None:
+            return ids, []
+        rows = np.concatenate([np.zeros(0, np.int64), *rows])
+        order = np.argsort(rows, kind="stable")
+        return ids, _split(np.concatenate([np.zeros(0, np.uint64), *places])[order], np.bincount(rows, minlength=n))
+
+    def _alike(self, words: list[str]) -> Iterator[list[int]]:
+        """Which words to merge side by side: some of equal length at a time."""
+        by_length: dict[int, list[int]] = {}
+        for k, w in enumerate(words):
+            by_length.setdefault(len(w), []).append(k)
+        for length, alike in by_length.items():
+            step = max(1, (1 << 17) // (length + 1))
+            yield from (alike[k:k + step] for k in range(0, len(alike), step))
+
+    def encode(self, texts: list[str], keys: list[int]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit numbers; its key decides what is skipped.
 
         A text's words stand with the spaces before them.  The model's own sign for a space is
         spelled in bytes where the text holds it, so that it is not read back as a space.
+        Each word's ids and merges without skips are kept for later texts.  They hold wherever
+        none of these merges is skipped; the other words are merged anew.
         """
         cut = []
         for text in texts:
             words = text.split(" ") if text else []
             cut.append(words if "" not in words else [w[1:] for w in _RUNS.findall(" " + text)])
-        for variant, known in enumerate(self.words):
-            if len(known) > MOST_WORDS // VARIANTS:
-                known.clear()
-            by_length: dict[int, list[str]] = {}
-            for w in {w for words, v in zip(cut, variants) if v == variant for w in words}.difference(known):
-                by_length.setdefault(len(w), []).append(w)
-            for length, new in by_length.items():
-                step = max(1, (1 << 17) // (length + 1))
-                for k in range(0, len(new), step):
-                    some = new[k:k + step]
-                    known.update(zip(some, self._merge([" " + w for w in some], variant)))
-        return [b"".join(map(self.words[v].__getitem__, words)) for words, v in zip(cut, variants)]
+        flat = [w for words in cut for w in words]
+        distinct = list(dict.fromkeys(flat))
+        if len(self.words) > MOST_WORDS:
+            self.words.clear()
+        new = [w for w in distinct if w not in self.words]
+        for some in self._alike(new):
+            self.words.update(zip([new[k] for k in some], zip(*self._merge([" " + new[k] for k in some]))))
+        ids = [self.words[w][0] for w in flat]
+        sizes = np.array([len(words) for words in cut], np.int64)
+        ends = np.cumsum(sizes)
+        if self.skip and flat:
+            position = np.arange(len(flat)) - np.repeat(ends - sizes, sizes)
+            key = mix(np.repeat(mix(np.array(keys, np.uint64) ^ self.seed), sizes) + position.astype(np.uint64) * _K1)
+            anew = self._changed(distinct, flat, key)
+            words = [" " + flat[k] for k in anew.tolist()]
+            for some in self._alike(words):
+                for k, i in zip(anew[some].tolist(), self._merge([words[k] for k in some], key[anew[some]])[0]):
+                    ids[k] = i
+        return [b"".join(ids[end - size:end]) for end, size in zip(ends.tolist(), sizes.tolist())]
+
+    def _changed(self, distinct: list[str], flat: list[str], key: np.ndarray) -> np.ndarray:
+        """The words for which a merge that they would otherwise make is skipped."""
+        number = {w: k for k, w in enumerate(distinct)}
+        which = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
+        merges = [self.words[w][1] for w in distinct]
+        places, count = np.frombuffer(b"".join(merges), np.uint64), np.array([len(m) // 8 for m in merges])
+        first = np.cumsum(count) - count
+        changed = np.zeros(len(flat), bool)
+        left = np.flatnonzero(count[which])
+        step = 0
+        while len(left):
+            skipped = self._skipped(key[left], places[first[which[left]] + step])
+            changed[left[skipped]] = True
+            step += 1
+            left = left[~skipped & (count[which[left]] > step)]
+        return np.flatnonzero(changed)
 
     def decode(self, ids: bytes) -> str:
         """The text of these ids."""
@@ -158,8 +206,8 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
                         text: str = "text") -> DataFrame:
     """Add token_ids (little-endian 32-bit numbers) and restored (whether they decode to the text).
 
-    ``model`` is the path of a SentencePiece model of the merge type.  A text's variant is the
-    CRC-32 of its key, as text, modulo 4: equal texts under different keys are cut differently.
+    ``model`` is the path of a SentencePiece model of the merge type.  Equal texts under different
+    keys are cut independently of each other; under equal keys, or none, they are cut alike.
     Null texts count as empty and have no ids.  Every row is encoded on its own; columns of
     ``docs`` named like a result are replaced.
     """
@@ -170,8 +218,9 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
         for whole in batches:
             for batch in text_slices(whole, text):
                 texts = [t or "" for t in batch.column(text).to_pylist()]
-                variants = [zlib.crc32(str(k).encode()) % VARIANTS for k in batch.column(key).to_pylist()]
-                ids = words.encode(texts, variants)
+                keys = [int.from_bytes(hashlib.blake2b(str(k).encode(), digest_size=8).digest(), "little")
+                        for k in batch.column(key).to_pylist()]
+                ids = words.encode(texts, keys)
                 same = [words.decode(i) == t for i, t in zip(ids, texts)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary()), pa.array(same)],
                                                  names=[*batch.schema.names, "token_ids", "restored"])

@@ -169,6 +169,18 @@ def test_merge_dropout(docs, texts):
     assert all(r.restored for r in a + b) and {r.token_ids for r in a} != {r.token_ids for r in b}
 
 
+def test_merge_dropout_cuts_every_copy_and_every_repeat_anew(spark):
+    path = vocabulary("piece_bpe_32k.model")
+    copies = spark.createDataFrame([(i, "the committee approved the annual budget") for i in range(200)], "doc_id long, text string")
+    rows = merge_dropout.encode_with_dropout(copies, path, 0.3).collect()
+    assert all(r.restored for r in rows) and len({r.token_ids for r in rows}) > 100
+    one = merge_dropout.encode_with_dropout(copies.limit(1).withColumn("text", F.repeat(F.lit("committee "), 200)), path, 0.3).first()
+    ids = np.frombuffer(one.token_ids, np.int32).tolist()
+    model = merge_dropout.encoder(path, 0.3, 0)
+    cuts = "|".join(model.spelled[i].decode() for i in ids).split("| ")
+    assert one.restored and len(set(cuts)) > 10
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(3)
     centres = r.normal(size=(40, 16))
