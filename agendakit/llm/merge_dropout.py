@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,14 @@ def encoder(path: str, dropout: float, seed: int) -> "DropoutEncoder":
     return _encoders[name]
 
 
+class _Numbers(dict):
+    """Numbers new words in the order in which they are asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class DropoutEncoder:
     """Encodes word by word: no piece of these models goes on after a word's end."""
 
@@ -76,7 +85,21 @@ class DropoutEncoder:
         pairs = sorted((self.ids[p[:k]] * size + self.ids[p[k:]], order[i], i) for p, i in self.ids.items()
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         self.pairs, self.order, self.merged = (np.array(x, np.int64) for x in zip(*pairs))
-        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.plain = _Numbers(), []
+        self.places, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids and merges that new words have without skips."""
+        ids, merges = [b""] * len(words), [b""] * len(words)
+        for some in self._alike(words):
+            for k, i, m in zip(some, *self._merge([" " + words[k] for k in some])):
+                ids[k], merges[k] = i, m
+        self.plain += ids
+        self.places = np.concatenate([self.places, np.frombuffer(b"".join(merges), np.uint64)])
+        self.count = np.concatenate([self.count, np.array([len(m) // 8 for m in merges], np.int64)])
 
     def _rank(self, left, right, place, key) -> tuple[np.ndarray, np.ndarray]:
         """The order of merging two pieces (or none), and the piece they make."""
@@ -160,40 +183,35 @@ class DropoutEncoder:
             words = text.split(" ") if text else []
             cut.append(words if "" not in words else [w[1:] for w in _RUNS.findall(" " + text)])
         flat = [w for words in cut for w in words]
-        distinct = list(dict.fromkeys(flat))
         if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        new = [w for w in distinct if w not in self.words]
-        for some in self._alike(new):
-            self.words.update(zip([new[k] for k in some], zip(*self._merge([" " + new[k] for k in some]))))
-        ids = [self.words[w][0] for w in flat]
+            self._forget()
+        known = len(self.words)
+        which = list(map(self.words.__getitem__, flat))
+        self._learn(list(islice(self.words, known, None)))
+        ids = list(map(self.plain.__getitem__, which))
         sizes = np.array([len(words) for words in cut], np.int64)
         ends = np.cumsum(sizes)
         if self.skip and flat:
             position = np.arange(len(flat)) - np.repeat(ends - sizes, sizes)
             key = mix(np.repeat(mix(np.array(keys, np.uint64) ^ self.seed), sizes) + position.astype(np.uint64) * _K1)
-            anew = self._changed(distinct, flat, key)
+            anew = self._changed(np.array(which), key)
             words = [" " + flat[k] for k in anew.tolist()]
             for some in self._alike(words):
                 for k, i in zip(anew[some].tolist(), self._merge([words[k] for k in some], key[anew[some]])[0]):
                     ids[k] = i
         return [b"".join(ids[end - size:end]) for end, size in zip(ends.tolist(), sizes.tolist())]
 
-    def _changed(self, distinct: list[str], flat: list[str], key: np.ndarray) -> np.ndarray:
+    def _changed(self, which: np.ndarray, key: np.ndarray) -> np.ndarray:
         """The words for which a merge that they would otherwise make is skipped."""
-        number = {w: k for k, w in enumerate(distinct)}
-        which = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
-        merges = [self.words[w][1] for w in distinct]
-        places, count = np.frombuffer(b"".join(merges), np.uint64), np.array([len(m) // 8 for m in merges])
-        first = np.cumsum(count) - count
-        changed = np.zeros(len(flat), bool)
-        left = np.flatnonzero(count[which])
+        first, count = (np.cumsum(self.count) - self.count)[which], self.count[which]
+        changed = np.zeros(len(which), bool)
+        left = np.flatnonzero(count)
         step = 0
         while len(left):
-            skipped = self._skipped(key[left], places[first[which[left]] + step])
+            skipped = self._skipped(key[left], self.places[first[left] + step])
             changed[left[skipped]] = True
             step += 1
-            left = left[~skipped & (count[which[left]] > step)]
+            left = left[~skipped & (count[left] > step)]
         return np.flatnonzero(changed)
 
     def decode(self, ids: bytes) -> str:
