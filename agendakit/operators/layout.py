@@ -29,6 +29,9 @@ HEADER_DEFAULT = 30
 HEADER_LIMIT_LATER_PAGES = 100
 FOOTER_LIMIT = 200
 
+# Lines that stand at the head or foot of every page and belong to no agenda text.
+RUNNING_HEADER = r"(?U)^\s*Page [0-9]+( of the agenda)?\s*$|– BOARD AGENDA\s*$"
+
 
 def large_boxes(shapes: DataFrame, page_sizes: DataFrame) -> DataFrame:
     """Rectangles wider than half their page and taller than a tenth of it."""
@@ -187,20 +190,24 @@ def assemble_lines(cropped: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Number an agenda's lines from 0 in (page_no, anchor_no) order.
+def is_running_header(text: F.Column) -> F.Column:
+    """Whether a line only repeats a page number or the board's title on every page."""
+    return text.rlike(RUNNING_HEADER)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Drop running headers and footers, then number an agenda's other lines from 0.
 
-    The offset of each page is the count of anchors on the agenda's earlier pages,
-    computed on the small one-row-per-page table, so lines never need to be
-    gathered by agenda.
+    Some pages have no rule that marks their header, so the crop keeps its text; only the
+    assembled line tells it from the body.  Numbers follow (page_no, anchor_no) and count
+    blank lines.  The row number streams over one agenda's sorted lines, which Spark can
+    spill, so a very long agenda costs time but no memory.
     """
-    counts = anchors.select(*PAGE, F.size("anchors").alias("n"))
-    w = Window.partitionBy(*DOC).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*PAGE, F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
+    in_agenda = Window.partitionBy(*DOC).orderBy("page_no", "anchor_no")
     date_text = F.regexp_extract("agenda_id", r"(\d{2}-\d{2}-\d{4})$", 1)
     return (
-        lines.join(offsets, PAGE)
-        .withColumn("line_no", (F.col("offset") + F.col("anchor_no")).cast("int"))
+        lines.filter(~is_running_header(F.col("text")))
+        .withColumn("line_no", (F.row_number().over(in_agenda) - 1).cast("int"))
         .withColumn("line_id", F.concat_ws("_", "agency", date_text, F.col("anchor_no").cast("string")))
         .select(*PAGE, "line_no", "line_id", "text", "first_char", "font_name", "font_size", "left_inset")
     )
@@ -211,7 +218,7 @@ def layout_lines(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame) ->
     bands = page_bands(page_sizes, shapes)
     cropped = crop_glyphs(glyphs, bands)
     anchors = page_anchors(cropped)
-    return number_lines(assemble_lines(cropped, anchors), anchors)
+    return number_lines(assemble_lines(cropped, anchors))
 
 
 def layout_integrity(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame) -> DataFrame:
@@ -239,9 +246,10 @@ def layout_integrity(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame
 
 
 def line_counts(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame) -> DataFrame:
-    """Layout lines per agenda without assembling them: one line per anchor."""
-    anchors = page_anchors(crop_glyphs(glyphs, page_bands(page_sizes, shapes)))
-    return anchors.groupBy(*DOC).agg(F.sum(F.size("anchors")).alias("lines"))
+    """Layout lines per agenda: its assembled lines less running headers and footers."""
+    cropped = crop_glyphs(glyphs, page_bands(page_sizes, shapes))
+    lines = assemble_lines(cropped, page_anchors(cropped)).filter(~is_running_header(F.col("text")))
+    return lines.groupBy(*DOC).agg(F.count(F.lit(1)).alias("lines"))
 
 
 def pages_per_agenda(page_sizes: DataFrame, shapes: DataFrame, glyphs: DataFrame) -> DataFrame:

@@ -54,7 +54,9 @@ lines AS (
          string_agg(text, '' ORDER BY top, x0, glyph_no) AS text,
          arg_min(text, (top, x0, glyph_no)) AS first_member,
          arg_min(x0, (top, x0, glyph_no)) FILTER (WHERE text <> ' ') AS first_non_space_x0
-  FROM members GROUP BY agency, agenda_id, page_no, anchor_no),
+  FROM members GROUP BY agency, agenda_id, page_no, anchor_no
+  HAVING NOT regexp_matches(string_agg(text, '' ORDER BY top, x0, glyph_no),
+    '^[\s\pZ]*Page [0-9]+( of the agenda)?[\s\pZ]*$|– BOARD AGENDA[\s\pZ]*$')),
 starts AS (
   SELECT agency, agenda_id, page_no, glyph_no, any_value(text) AS text, any_value(fontname) AS fontname,
          any_value(size) AS size, any_value(x0) AS x0

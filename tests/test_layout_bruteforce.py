@@ -7,6 +7,7 @@ from collections import defaultdict
 
 
 from agendakit.plans import layout
+from agendakit.sources.tables import Tables
 
 NUMBER = re.compile(r"\d{1,3}\.?\s+", re.ASCII)
 SUBNUMBER = re.compile(r"\d+\.\d+\s+", re.ASCII)
@@ -48,13 +49,10 @@ def section_split(text):
 
 
 def item_split(raw):
-    once = re.sub(r"^\*+", "", raw).strip(ASCII_WS)
-    twice = re.sub(r"^\*+", "", once).strip(ASCII_WS)
-    m = ITEM.match(twice)
-    if not m:
-        return "", once
-    number = m.group(1)
-    return number, re.sub(r"^[.()]+", "", once.replace(number, "", 1)).strip(ASCII_WS)
+    body = raw.lstrip("*" + ASCII_WS)
+    m = ITEM.match(body)
+    number = m.group(1) if m else ""
+    return number, (body[len(number):].lstrip(".()") if number else body).strip(ASCII_WS)
 
 
 def test_flags_rule_and_items_match_python(spark, data_dir):
@@ -115,3 +113,35 @@ def test_section_and_item_numbers_match_python(spark, data_dir):
                  for r in layout.item_numbers(spark, tables_dir).collect()}
     assert got_sections == want_sections
     assert got_items == want_items
+
+
+def test_running_headers_leave_the_numbering(spark, data_dir):
+    """Lines rebuilt from the glyphs around each line start, in plain Python (scale 0.01)."""
+    tables_dir = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, tables_dir)
+    docs = layout.labelled_docs(t)
+    glyphs = t.glyphs.join(layout.crop_pages(spark, tables_dir), ["agency", "agenda_id", "page_no", "glyph_no"]) \
+        .join(docs, ["agency", "agenda_id"], "left_semi").collect()
+    pages = defaultdict(list)
+    for g in glyphs:
+        pages[g.agency, g.agenda_id, g.page_no].append(g)
+    starts = defaultdict(list)
+    for a in layout.page_line_anchors(spark, tables_dir).collect():
+        starts[a.agency, a.agenda_id, a.page_no].append((a.anchor_no, a.top))
+    want, number, dropped = {}, defaultdict(int), 0
+    for page in sorted(pages):
+        for _, top in sorted(starts[page]):
+            near = sorted((g.top, g.x0, g.glyph_no, g.text) for g in pages[page] if abs(g.top - top) <= 2)
+            text = "".join(g[-1] for g in near)
+            if re.fullmatch(r"Page [0-9]+( of the agenda)?", text.strip()) or text.strip().endswith("– BOARD AGENDA"):
+                dropped += 1
+                continue
+            want[page[:2] + (number[page[:2]],)] = text
+            number[page[:2]] += 1
+    got = {(r.agency, r.agenda_id, r.line_no): r.text for r in layout.lines_of(t, docs).collect()}
+    assert dropped and got == want
+
+
+def test_labelled_item_headings_open_with_a_number(spark, data_dir):
+    rows = layout.item_numbers(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert rows and all(r.item_number for r in rows)
