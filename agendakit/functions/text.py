@@ -33,6 +33,7 @@ SECTION_NO = r"^(\d+\.?(?=\s)|[(]?[A-Za-z][.)]?(?=\s)|(?:XC|XL|L?X{0,3})(?:IX|IV
 STRICT_SECTION_NO = r"^(\d+\.?(?=\s)|[(]?[A-Za-z][.)]?(?=\s)|(?=[XLVI])(?:XC|XL|L?X{0,3})(?:IX|IV|V?I{0,3})(?=[\s.]))"
 ITEM_NO = r"^(\d+[.)]?|[(]?[A-Za-z][.)]?|\d+\.\d+|\d+\.[A-Za-z])\s"
 LEAD_MARK = r"^\s?[.)]"
+LEAD_STARS = r"^[*\s]+"
 
 # White space: ASCII for byte-string text, Unicode for decoded page text.
 ASCII_WS = r"[ \t\n\x0B\f\r]"
@@ -80,6 +81,11 @@ def strip_unicode(col: Column) -> Column:
     return F.regexp_replace(col, STRIP_UNICODE, "")
 
 
+def plain_wording(col: Column) -> Column:
+    """Text for comparing wordings: lower case, stripped, each run of white space as one space."""
+    return strip_unicode(F.regexp_replace(F.lower(col), r"(?U)\s+", " "))
+
+
 def flag(col: Column, pattern: str) -> Column:
     """1 when ``pattern`` is found in ``col``, else 0 (null text gives 0)."""
     return F.coalesce(col.rlike(pattern).cast("int"), F.lit(0))
@@ -110,23 +116,22 @@ def section_name(text: Column, number: Column) -> Column:
     return strip_ascii(F.when(number != "", rest).otherwise(text))
 
 
-def item_number(text: Column) -> Column:
-    """Leading item number such as ``1.``, ``1)``, ``(a)``, ``4.1`` or ``4.a``, else ''.
+def unmarked(text: Column) -> Column:
+    """Text less the stars and white space before it, in whatever order they stand."""
+    return F.regexp_replace(text, LEAD_STARS, "")
 
-    Leading stars and white space are removed twice over, as the number is looked for
-    after the text has already been cleaned once.
-    """
-    once = strip_ascii(F.regexp_replace(text, r"^\*+", ""))
-    twice = strip_ascii(F.regexp_replace(once, r"^\*+", ""))
-    return F.coalesce(F.regexp_extract(twice, ITEM_NO, 1), F.lit(""))
+
+def item_number(text: Column) -> Column:
+    """Item number such as ``1.``, ``1)``, ``(a)``, ``4.1`` or ``4.a`` that opens the unmarked text, else ''."""
+    return F.coalesce(F.regexp_extract(unmarked(text), ITEM_NO, 1), F.lit(""))
 
 
 def item_text(text: Column, number: Column) -> Column:
-    """Item heading text less leading stars, then (when numbered) its number once and
-    the dots and parentheses left at the start; stripped of ASCII white space."""
-    once = strip_ascii(F.regexp_replace(text, r"^\*+", ""))
-    rest = F.regexp_replace(remove_first(once, number), r"^[.()]+", "")
-    return strip_ascii(F.when(number != "", rest).otherwise(once))
+    """Unmarked item heading text; a numbered one also loses its number and the dots and
+    parentheses that follow it.  ASCII white space is stripped."""
+    body = unmarked(text)
+    after_number = F.regexp_replace(F.substr(body, F.length(number) + 1), r"^[.()]+", "")
+    return strip_ascii(F.when(number != "", after_number).otherwise(body))
 
 
 def portal_split(raw: Column, is_section: bool, strict: bool = False) -> tuple[Column, Column]:

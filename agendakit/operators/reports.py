@@ -59,35 +59,34 @@ def paragraph_type(text: F.Column) -> F.Column:
 def type_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """Paragraphs with ``line_type``; the paragraph two before a name is a heading.
 
-    The heading mark is an equi-join of each name paragraph to ``para_no - 2`` of
-    the same report, so no report is ever sorted as a whole for it.  Paragraph 0 is
-    never a heading.
+    Paragraph numbers have no gaps, so a look ahead within the report finds headings
+    without reading the files again.  Paragraph 0 is never a heading.
     """
+    ahead = Window.partitionBy(*REPORT).orderBy("para_no")
     typed = paragraphs.withColumn("line_type", paragraph_type(F.col("text")))
-    heads = typed.filter(F.col("line_type") == "name").select(
-        *REPORT, (F.col("para_no") - 2).alias("para_no"), F.lit(True).alias("_heading")).distinct()
-    return (
-        typed.join(heads, REPORT + ["para_no"], "left")
-        .withColumn("line_type", F.when(F.col("_heading") & (F.col("para_no") >= 1), F.lit("heading"))
-                    .otherwise(F.col("line_type")))
-        .drop("_heading")
-    )
+    is_heading = (F.lead("line_type", 2).over(ahead) == "name") & (F.col("para_no") >= 1)
+    return typed.withColumn("line_type", F.when(is_heading, F.lit("heading")).otherwise(F.col("line_type")))
 
 
-def report_dates(typed: DataFrame) -> DataFrame:
-    """The meeting date of each date/time/location paragraph (null when none parses).
+def meeting_date(text: F.Column) -> F.Column:
+    """The meeting date that a date/time/location text gives (null when none parses).
 
     'Sept' and the non-word character after it become 'Sep'; the label and every dot
     are removed; an abbreviated-month date is tried before a full-month one.
     """
-    s = F.regexp_replace(F.col("text"), r"Sept\W", "Sep")
+    s = F.regexp_replace(text, r"Sept\W", "Sep")
     s = F.replace(s, F.lit(DATE_LABEL), F.lit(""))
     s = F.replace(s, F.lit("."), F.lit(""))
     short = F.regexp_extract(s, SHORT_DATE, 0)
     long_ = F.regexp_extract(s, LONG_DATE, 0)
-    day = (F.when(short != "", F.try_to_date(short, "MMM d, yyyy"))
-           .when(long_ != "", F.try_to_date(long_, "MMMM d, yyyy")))
-    return typed.filter(F.col("line_type") == "date_time").select(*REPORT, "para_no", day.alias("meeting_date"))
+    return (F.when(short != "", F.try_to_date(short, "MMM d, yyyy"))
+            .when(long_ != "", F.try_to_date(long_, "MMMM d, yyyy")))
+
+
+def report_dates(typed: DataFrame) -> DataFrame:
+    """The meeting date of each date/time/location paragraph."""
+    return typed.filter(F.col("line_type") == "date_time").select(
+        *REPORT, "para_no", meeting_date(F.col("text")).alias("meeting_date"))
 
 
 def _field_value(kind: str) -> F.Column:
@@ -109,10 +108,8 @@ def report_records(typed: DataFrame) -> DataFrame:
     Fields take the last value given before the next heading; unset text fields are
     '' and an unset date is null.
     """
-    placed = place_paragraphs(typed)
-    dates = report_dates(typed)
-    placed = placed.join(dates, REPORT + ["para_no"], "left")
-    in_record = placed.filter(F.col("heading_no").isNotNull())
+    day = F.when(F.col("line_type") == "date_time", meeting_date(F.col("text")))
+    in_record = place_paragraphs(typed).filter(F.col("heading_no").isNotNull()).withColumn("meeting_date", day)
 
     def last(kind: str, value: F.Column) -> F.Column:
         return F.max(F.when(F.col("line_type") == kind, F.struct("para_no", value.alias("v"))))["v"]
@@ -122,8 +119,7 @@ def report_records(typed: DataFrame) -> DataFrame:
         last("agency", _field_value("agency")).alias("agency"),
         last("name", _field_value("name")).alias("item_name"),
         last("number", _field_value("number")).alias("item_number"),
-        F.max(F.when((F.col("line_type") == "date_time") & F.col("meeting_date").isNotNull(),
-                     F.struct("para_no", "meeting_date")))["meeting_date"].alias("meeting_date"),
+        F.max(F.when(F.col("meeting_date").isNotNull(), F.struct("para_no", "meeting_date")))["meeting_date"].alias("meeting_date"),
     )
     order = Window.partitionBy(*REPORT).orderBy("heading_no")
     return fields.select(
@@ -148,7 +144,7 @@ def priority_parts(heading: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     has_yellow = F.instr(s, "yellow") > 0
     yellow = F.when(has_yellow, F.substring_index(s, "yellow", 1)).otherwise(F.lit(""))
     after = F.element_at(F.split(s, "yellow"), 2)
-    blue = F.when(has_yellow, F.replace(F.regexp_replace(after, "^,", ""), F.lit("blue"), F.lit(""))) \
+    blue = F.when(has_yellow, F.replace(after, F.lit("blue"), F.lit(""))) \
         .otherwise(F.replace(s, F.lit("blue"), F.lit("")))
     return found, yellow, blue
 
@@ -157,14 +153,14 @@ def client_priority(heading: F.Column, client: str) -> F.Column:
     """'yellow', 'blue' or null for one client named in a heading.
 
     A client is yellow when named in the yellow part, else blue when named in the
-    blue part.  'all' in the blue part makes every client blue; otherwise 'all' in the
-    yellow part makes every client yellow.
+    blue part.  'all' in the yellow part makes every client yellow; otherwise 'all' in
+    the blue part makes every client blue.
     """
     found, yellow, blue = priority_parts(heading)
     named = (F.when(F.instr(yellow, client) > 0, F.lit("yellow"))
              .when(F.instr(blue, client) > 0, F.lit("blue")))
-    value = (F.when(F.instr(blue, "all") > 0, F.lit("blue"))
-             .when(F.instr(yellow, "all") > 0, F.lit("yellow"))
+    value = (F.when(F.instr(yellow, "all") > 0, F.lit("yellow"))
+             .when(F.instr(blue, "all") > 0, F.lit("blue"))
              .otherwise(named))
     return F.when(found, value)
 

@@ -20,6 +20,11 @@ def _typed(t: Tables) -> DataFrame:
     return rp.type_paragraphs(src.report_paragraphs(src.scan_report_docs(t.report_docs)))
 
 
+def records_of(t: Tables) -> DataFrame:
+    """One record per heading of every readable report."""
+    return rp.report_records(_typed(t))
+
+
 def report_paragraphs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ordered paragraphs of every report; unreadable files go to a quarantine table."""
     out = out_dir or new_run_dir(spark, "report_paragraphs")
@@ -49,7 +54,7 @@ def report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.report_priorities(rp.report_records(_typed(Tables(spark, tables_dir))))
+    return rp.report_priorities(records_of(Tables(spark, tables_dir)))
 
 
 def report_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def report_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_priority_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = rp.report_records(_typed(Tables(spark, tables_dir)))
+    records = records_of(Tables(spark, tables_dir))
     return rp.client_priority_summary(records, rp.report_priorities(records))
 
 

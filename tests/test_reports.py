@@ -120,3 +120,12 @@ def test_damaged_and_locked_files_are_rejected(spark):
     scanned = scan_report_docs(files)
     assert {r.report_file: r.reason for r in report_rejects(scanned).collect()} == {"b": "damaged_zip", "c": "locked_zip"}
     assert {r.report_file for r in report_paragraphs(scanned).collect()} == {"a"}
+
+
+def test_all_in_the_yellow_part_wins(spark):
+    headings = ["Oak: A (for all yellow, all blue)", "Oak: B (for WPUSA yellow, all blue)", "Oak: C (for SBLC, IBEW)",
+                "Oak: D (yellow for UNITE)", "Oak: E"]
+    df = spark.createDataFrame([("r", n, h) for n, h in enumerate(headings)],
+                               "report_file string, record_no int, wpusa_heading string")
+    got = [tuple(r)[2:] for r in rp.report_priorities(df).orderBy("record_no").collect()]
+    assert got == [("yellow",) * 4, ("blue",) * 4, (None, "blue", "blue", None), (None, None, None, "blue"), (None,) * 4]

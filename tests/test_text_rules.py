@@ -20,12 +20,13 @@ def test_section_numbers_follow_the_documented_examples(spark):
 
 def test_item_numbers_follow_the_documented_examples(spark):
     df = one_col(spark, ["**4.1 Budget", "(a) Roads", "4.a Parks", "2014 Calendar", "Untitled",
-                         "(Continued) Discussion"])
+                         "(Continued) Discussion", "  *1. Roads", "* * 2) Fees", None])
     number = tx.item_number(F.col("text"))
     got = df.select(number.alias("n"), tx.item_text(F.col("text"), number).alias("t")).collect()
     assert [tuple(r) for r in got] == [("4.1", "Budget"), ("(a)", "Roads"), ("4.a", "Parks"),
                                        ("2014", "Calendar"), ("", "Untitled"),
-                                       ("", "(Continued) Discussion")]
+                                       ("", "(Continued) Discussion"), ("1.", "Roads"), ("2)", "Fees"),
+                                       ("", None)]
 
 
 def test_portal_split_removes_every_copy_of_the_number(spark):
