@@ -48,6 +48,25 @@ def blocked_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .otherwise(portal_blocker).alias("blocker")))
 
 
+def portal_items(t: Tables) -> DataFrame:
+    """Portal agenda items with their meeting's date, null where no list names the meeting.
+
+    New meetings have no number yet; a meeting has either saved rows or one new row.
+    """
+    days = merged_manifest(t).filter(F.col("boarddocs_id").isNotNull()).groupBy("agency", "boarddocs_id").agg(
+        F.min(F.struct("manifest_no", "meeting_date"))["meeting_date"].alias("item_date"))
+    return flat_portal_agendas(t).join(days, ["agency", "boarddocs_id"], "left").select(
+        "agency", F.col("boarddocs_id").alias("meeting_id"), "item_date", "section_pos", "item_pos", "item_text")
+
+
+def dated_items(t: Tables) -> DataFrame:
+    """Agenda items of both flows: agency, meeting_id, item_date, section_pos, item_pos and item_text."""
+    layout = st.agenda_items(st.place_lines(classed_lines(t))).select(
+        "agency", F.col("agenda_id").alias("meeting_id"), F.col("meeting_date").alias("item_date"),
+        "section_pos", "item_pos", "item_text")
+    return layout.unionByName(portal_items(t)).filter(F.col("item_pos").isNotNull())
+
+
 def recurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item wordings that come back in an agency's meetings: how often, since when, until
     when and with what longest pause in days.
@@ -58,12 +77,9 @@ def recurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = st.item_numbers(classed_lines(t)).select(
         F.lit("layout").alias("flow"), "agency", F.col("agenda_id").alias("meeting"),
         st.meeting_date_of(F.col("agenda_id")).alias("day"), "item_text")
-    # New meetings have no number yet; a meeting has either saved rows or one new row.
-    days = merged_manifest(t).filter(F.col("boarddocs_id").isNotNull()).groupBy("agency", "boarddocs_id").agg(
-        F.min(F.struct("manifest_no", "meeting_date"))["meeting_date"].alias("day"))
-    portal = flat_portal_agendas(t).join(days, ["agency", "boarddocs_id"]).select(
-        F.lit("portal").alias("flow"), "agency", F.col("boarddocs_id").alias("meeting"), "day", "item_text")
-    wording = tx.strip_unicode(F.regexp_replace(F.lower("item_text"), r"(?U)\s+", " "))
+    portal = portal_items(t).select(F.lit("portal").alias("flow"), "agency", F.col("meeting_id").alias("meeting"),
+                                    F.col("item_date").alias("day"), "item_text")
+    wording = tx.plain_wording(F.col("item_text"))
     per_day = (
         layout.unionByName(portal).withColumn("wording", wording).filter((F.col("wording") != "") & F.col("day").isNotNull())
         .groupBy("agency", "wording", "day", "flow", "meeting").agg(F.count(F.lit(1)).alias("items"))
