@@ -50,11 +50,14 @@ def classed_lines(t: Tables) -> DataFrame:
     return cut_lineage(classed)
 
 
-def featured_labelled_lines(t: Tables) -> DataFrame:
-    """Features of labelled agendas' lines joined to their final (non-null) label."""
+def featured_annotated_lines(t: Tables) -> DataFrame:
+    """Features of annotated agendas' lines with their final label, null where a line has none."""
     feats = fe.line_features(lines_of(t, labelled_docs(t)))
-    labels = lb.line_labels(t.label_events).select(*LINE, "label_class")
-    return feats.join(labels.filter(F.col("label_class").isNotNull()), LINE)
+    return feats.join(lb.line_labels(t.label_events).select(*LINE, "label_class"), LINE, "left")
+
+
+def featured_labelled_lines(t: Tables) -> DataFrame:
+    return featured_annotated_lines(t).filter(F.col("label_class").isNotNull())
 
 
 # -- page geometry ---------------------------------------------------------------

@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,11 @@ from agendakit.functions.text import line_terms
 from agendakit.operators import evaluation as ev
 from agendakit.operators import features as fe
 from agendakit.operators import labels as lb
+from agendakit.operators import logistic as lo
 from agendakit.operators import training as tr
-from agendakit.plans.layout import featured_labelled_lines, labelled_docs, lines_of
-from agendakit.session import new_run_dir
+from agendakit.operators.model_store import stored_model
+from agendakit.plans.layout import featured_annotated_lines, labelled_docs, lines_of
+from agendakit.session import new_run_dir, shared_dir
 from agendakit.sources.tables import Tables
 from agendakit.operators.structure import meeting_date_of
 
@@ -33,12 +34,16 @@ MIN_CLASSES = 2
 
 
 def training_lines(t: Tables) -> DataFrame:
-    """Featured labelled lines, written partitioned by agency for repeated reads.
+    """Featured lines of annotated agendas, written partitioned by agency for repeated reads.
 
-    Every agency's fit filters on its agency, which prunes to that agency's files
-    instead of rescanning all labelled lines.
+    Vocabularies come from all of them; those without a label (``label_class`` null) train
+    nothing.  Every agency's fit filters on its agency, which prunes to that agency's files.
     """
-    return sinks.write_lines(featured_labelled_lines(t), f"{new_run_dir(t.spark, 'training_lines')}/lines")
+    return sinks.write_lines(featured_annotated_lines(t), f"{new_run_dir(t.spark, 'training_lines')}/lines")
+
+
+def labelled(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("label_class").isNotNull())
 
 
 def model_agencies(featured: DataFrame) -> list[str]:
@@ -102,45 +107,51 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- models ----------------------------------------------------------------------
 
-def _forests(t: Tables, model_dir: str | None = None, only: list[str] | None = None):
-    """Fit, save and reload one forest per agency (of ``only``, when given) on all its labelled lines.
+def models_dir(spark: SparkSession) -> str:
+    """Where fitted models stay for later runs."""
+    return shared_dir(spark, "agendakit", "models")
+
+
+def _fit(kind: str, fit, data: tr.AgencyData):
+    """``fit(data)``, or the stored model of an earlier fit of the same kind, lines and terms."""
+    rows = data.train.drop("terms", "weight", "label")
+    return stored_model(models_dir(rows.sparkSession), f"{data.agency}/{kind}", rows, (data.vocabulary, tr.SEED),
+                        lambda: fit(data))
 
-    Returns (agency, data, model) triples; with ``model_dir`` each model is saved
-    there and the reloaded copy is returned.
+
+def _forests(t: Tables, only: list[str] | None = None):
+    """One forest per agency (of ``only``, when given), fitted on all its labelled lines.
+
+    Returns (agency, data, model) triples.
     """
-    featured = training_lines(t)
+    lines = training_lines(t)
+    terms = tr.vocabularies(lines)
 
     def fit_one(agency: str):
-        rows = featured.filter(F.col("agency") == agency)
-        data = tr.prepare(rows, rows, agency)
-        model = tr.fit_forest(data)
-        if model_dir:
-            path = f"{model_dir}/{agency}"
-            model.write().overwrite().save(path)
-            model = PipelineModel.load(path)
-        return agency, data, model
-
-    agencies = [a for a in model_agencies(featured) if only is None or a in only]
+        rows = labelled(lines).filter(F.col("agency") == agency)
+        data = tr.prepare(rows, rows, agency, terms.get(agency, []))
+        return agency, data, _fit("forest", tr.fit_forest, data)
+
+    agencies = [a for a in model_agencies(lines) if only is None or a in only]
     return per_agency(agencies, fit_one)
 
 
 def line_classifier_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class every line of each modelled agency's unlabelled agendas with that agency's forest.
 
-    Models learn from all labelled lines, are saved under ``out_dir/models`` and reloaded
-    before use.  A second forest per agency, fitted on the training side of the split, only
-    measures hold-out accuracy (against the majority-class rate), which is written to
-    ``out_dir/holdout`` and logged.
+    Models learn from all labelled lines and are kept, so that a later run with the same
+    labels fits nothing.  A second forest per agency, fitted on the training side of the
+    split, only measures hold-out accuracy (against the majority-class rate), which is
+    written to ``out_dir/holdout`` and logged.
     """
     t = Tables(spark, tables_dir)
     out_dir = out_dir or new_run_dir(spark, "line_classifier")
-    fitted = _forests(t, f"{out_dir}/models")
+    fitted = _forests(t)
     if not fitted:
         return spark.createDataFrame([], "agency string, agenda_id string, line_no int, line_class string")
     agencies = spark.createDataFrame([(a,) for a, _, _ in fitted], "agency string")
-    report = _holdout_report(_holdout_predictions(t, tr.fit_forest))
-    report.write.mode("overwrite").parquet(f"{out_dir}/holdout")
-    for r in spark.read.parquet(f"{out_dir}/holdout").collect():
+    report = sinks.write_parquet(_holdout_report(_holdout_predictions(t, "forest")), f"{out_dir}/holdout")
+    for r in report.collect():
         log.info("forest hold-out %s: accuracy %.3f, majority %.3f, lines %d",
                  r.agency, r.accuracy, r.majority, r.lines)
     # Agendas of modelled agencies that have no labelled line.
@@ -164,44 +175,53 @@ def _holdout_report(scored: DataFrame) -> DataFrame:
     return acc.join(majority, "agency")
 
 
-def _holdout_predictions(t: Tables, fit, featured: DataFrame | None = None) -> DataFrame:
-    featured = training_lines(t) if featured is None else featured
-    split = _split(t)
+HELD_OUT = "agency string, agenda_id string, line_no int, label_class string, predicted_class string"
+
+
+def _holdout_predictions(t: Tables, kind: str, lines: DataFrame | None = None) -> DataFrame:
+    """Held-out labelled lines with the class that a 'forest', 'tree' or 'logistic' model gives them."""
+    lines = training_lines(t) if lines is None else lines
+    rows = labelled(lines).join(_split(t).select(*LINE, "is_test"), LINE)
+    if kind == "logistic":
+        return _logistic_predictions(lines, rows)
+    terms = tr.vocabularies(lines)
 
     def fit_one(agency: str) -> DataFrame:
-        data = tr.agency_data(featured, split, agency, weights=fit is not tr.fit_logistic)
-        model = fit(data)
-        if isinstance(model, tr.OneVsRest):
-            for cls, feature, coef in tr.logistic_coefficients(model, data.vocabulary):
-                print(f"{agency}\t{cls}\t{feature}\t{coef:.6f}")
-            scored = model.transform(data.test)
-        else:
-            scored = tr.predict(model, data.test)
-        return scored.select(*LINE, "label_class", "predicted_class")
-
-    parts = per_agency(model_agencies(featured), fit_one)
-    if not parts:
-        return featured.sparkSession.createDataFrame(
-            [], "agency string, agenda_id string, line_no int, label_class string, predicted_class string")
-    return _union(parts[1:], parts[0])
+        mine = rows.filter(F.col("agency") == agency)
+        data = tr.prepare(mine.filter("not is_test").drop("is_test"), mine.filter("is_test"), agency, terms.get(agency, []))
+        model = _fit(kind, tr.fit_forest if kind == "forest" else tr.fit_tree, data)
+        return tr.predict(model, data.test).select(*LINE, "label_class", "predicted_class")
+
+    return _union(per_agency(model_agencies(lines), fit_one), t.spark.createDataFrame([], HELD_OUT))
+
+
+def _logistic_predictions(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """The logistic part of ``_holdout_predictions``; prints every coefficient."""
+    spark = lines.sparkSession
+    agencies = spark.createDataFrame([(a,) for a in model_agencies(lines)], "agency string")
+    known = rows.join(F.broadcast(agencies), "agency", "left_semi")
+    featured = lo.named_features(tr.with_terms(known), tr.ngram_vocabulary(lines))
+    fitted = sinks.write_parquet(lo.fit_all(featured), f"{new_run_dir(spark, 'logistic')}/fits")
+    for r in fitted.filter("feature is not null").orderBy("agency", "label_class", "feature").toLocalIterator():
+        print(f"{r.agency}\t{r.label_class}\t{r.feature}\t{r.value:.6f}")
+    return known.select(*LINE, "label_class").join(lo.best_class(fitted), LINE).select(*LINE, "label_class", "predicted_class")
 
 
 def line_classifier_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out predictions of per-class L1 logistic models; prints their non-zero coefficients."""
-    return _holdout_predictions(Tables(spark, tables_dir), tr.fit_logistic)
+    return _holdout_predictions(Tables(spark, tables_dir), "logistic")
 
 
 def line_classifier_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out predictions of one balanced decision tree per agency."""
-    return _holdout_predictions(Tables(spark, tables_dir), tr.fit_tree)
+    return _holdout_predictions(Tables(spark, tables_dir), "tree")
 
 
 def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest, tree and logistic models compared per agency and class on the same held-out lines."""
     t = Tables(spark, tables_dir)
-    featured = training_lines(t)
-    scored = [_holdout_predictions(t, fit, featured).withColumn("model", F.lit(name))
-              for name, fit in (("forest", tr.fit_forest), ("tree", tr.fit_tree), ("logistic", tr.fit_logistic))]
+    lines = training_lines(t)
+    scored = [_holdout_predictions(t, kind, lines).withColumn("model", F.lit(kind)) for kind in ("forest", "tree", "logistic")]
     return ev.compare_models(_union(scored[1:], scored[0]))
 
 
@@ -218,7 +238,8 @@ def line_class_predictions_eval(spark: SparkSession, tables_dir: str) -> DataFra
     """Per agency with two or more labelled agendas: a forest trained on the others
     scored on the latest-dated labelled agenda."""
     t = Tables(spark, tables_dir)
-    featured = training_lines(t)
+    lines = training_lines(t)
+    terms, featured = tr.vocabularies(lines), labelled(lines)
     docs = featured.select(*DOC).distinct().withColumn("_d", meeting_date_of(F.col("agenda_id")))
     latest = docs.groupBy("agency").agg(F.count(F.lit(1)).alias("_n"),
                                          F.max(F.struct("_d", "agenda_id")).alias("_l")) \
@@ -228,8 +249,9 @@ def line_class_predictions_eval(spark: SparkSession, tables_dir: str) -> DataFra
         .join(F.broadcast(latest), DOC, "left_anti")
 
     def fit_one(agency: str) -> DataFrame:
-        data = tr.prepare(rest.filter(F.col("agency") == agency), held.filter(F.col("agency") == agency), agency)
-        return tr.predict(tr.fit_forest(data), data.test).select("agency", "label_class", "predicted_class")
+        data = tr.prepare(rest.filter(F.col("agency") == agency), held.filter(F.col("agency") == agency), agency,
+                          terms.get(agency, []))
+        return tr.predict(_fit("forest", tr.fit_forest, data), data.test).select("agency", "label_class", "predicted_class")
 
     parts = per_agency([r.agency for r in latest.orderBy("agency").collect()], fit_one)
     if not parts:

@@ -3,12 +3,16 @@
 import math
 import os
 import tempfile
+from collections import Counter
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from agendakit.operators import labels as lb
+from agendakit.operators import logistic
 from agendakit.operators import training as tr
+from agendakit.operators.model_store import fingerprint
 from agendakit.plans import layout, models
 from agendakit.sources.tables import Tables
 
@@ -34,10 +38,13 @@ def test_split_sizes_and_weights(spark, data_dir):
 
 def test_forest_reloads_and_beats_the_flag_rule(spark, data_dir):
     t = tables(spark, data_dir)
-    featured = models.training_lines(t)
-    split = lb.stratified_split(lb.line_labels(t.label_events))
-    agency = models.model_agencies(featured)[0]
-    data = tr.agency_data(featured, split, agency)
+    lines = models.training_lines(t)
+    terms = tr.vocabularies(lines)
+    agency = models.model_agencies(lines)[0]
+    assert set(terms[agency]) == {
+        r.term for r in models.ngram_vocabulary(spark, t.tables_dir).filter(F.col("agency") == agency).collect()}
+    rows = models.labelled(lines).filter(F.col("agency") == agency).join(models._split(t).select(*models.LINE, "is_test"), models.LINE)
+    data = tr.prepare(rows.filter("not is_test"), rows.filter("is_test"), agency, terms[agency])
     model = tr.fit_forest(data)
     path = os.path.join(tempfile.mkdtemp(prefix="forest-"), agency)
     model.write().save(path)
@@ -53,12 +60,54 @@ def test_forest_reloads_and_beats_the_flag_rule(spark, data_dir):
     assert abs(sum(v for _, v in names) - 1.0) < 1e-6 and min(v for _, v in names) >= 0
 
 
-def test_forest_learns_from_every_labelled_line(spark, data_dir):
-    t = models.Tables(spark, os.path.join(data_dir, "sf0.001"))
-    labelled = models.training_lines(t)
-    agency = models.model_agencies(labelled)[0]
+def test_models_are_fitted_once(spark, data_dir, monkeypatch):
+    """Without new labels a second run fits nothing and predicts the same."""
+    folder = os.path.join(data_dir, "sf0.001")
+    t = models.Tables(spark, folder)
+    monkeypatch.setattr(models, "models_dir", lambda spark, at=tempfile.mkdtemp(prefix="models-"): at)
+    lines = models.labelled(models.training_lines(t))
+    first = models.line_classifier_forest(spark, folder).collect()
+    agency = models.model_agencies(lines)[0]
+    monkeypatch.setattr(tr, "fit_forest", None)
     [(_, data, _)] = models._forests(t, only=[agency])
-    assert data.train.count() == labelled.filter(labelled["agency"] == agency).count()
+    assert data.train.count() == lines.filter(lines["agency"] == agency).count()
+    assert sorted(models.line_classifier_forest(spark, folder).collect()) == sorted(first)
+
+
+def test_changed_labels_change_the_fingerprint(spark):
+    df = spark.createDataFrame([("a", 1, None), ("b", 2, "x")], "t string, n int, label string")
+    assert fingerprint(df) == fingerprint(df.orderBy(F.desc("n")).select("label", "n", "t"))
+    others = [fingerprint(df, "deeper"), fingerprint(df.fillna("y")), fingerprint(df.union(df)), fingerprint(df)]
+    assert len(set(others)) == 4
+
+
+def test_logistic_fits_reach_the_optimum():
+    """At the optimum every used weight's slope equals the penalty, and no unused one exceeds it."""
+    rng = np.random.default_rng(4)
+    x = logistic.Sparse([[0, *(np.flatnonzero(rng.random(30) < 0.2) + 1)] for _ in range(300)], 31)
+    y = (x.times(np.r_[-1.0, 3, -3, 2, np.zeros(27)]) + rng.normal(size=300) > 0).astype(float)
+    for penalty in (0.05, 0.003):
+        w = logistic.solve(x, y, penalty, np.zeros(31), logistic._curvature(x))
+        slope = x.back(1 / (1 + np.exp(-x.times(w))) - y) / 300
+        assert abs(slope[0]) < 1e-5 and np.abs(slope[1:]).max() < penalty + 1e-5
+        used = np.flatnonzero(w[1:]) + 1
+        assert len(used) >= 3 and np.allclose(slope[used], -penalty * np.sign(w[used]), atol=1e-5)
+
+
+def test_held_out_lines_meet_each_model_once(spark, data_dir):
+    """Every model scores the same held-out lines; the logistic one beats the commonest class (scale 0.01)."""
+    folder = os.path.join(data_dir, "sf0.01")
+    t = models.Tables(spark, folder)
+    held = {tuple(r) for r in models._split(t).filter("is_test").select(*models.LINE, "label_class").collect()}
+    for query in (models.line_classifier_logistic, models.line_classifier_tree):
+        rows = query(spark, folder).collect()
+        assert len(rows) == len(held) and {tuple(r)[:4] for r in rows} == held
+        right, common = Counter(), Counter()
+        for r in rows:
+            right[r.agency] += r.label_class == r.predicted_class
+            common[r.agency, r.label_class] += 1
+        for agency in right:
+            assert right[agency] >= max(n for (a, _), n in common.items() if a == agency)
 
 
 def test_accents_fold_to_plain_letters():
