@@ -89,9 +89,10 @@ def test_logistic_fits_reach_the_optimum():
     for penalty in (0.05, 0.003):
         w = logistic.solve(x, y, penalty, np.zeros(31), logistic._curvature(x))
         slope = x.back(1 / (1 + np.exp(-x.times(w))) - y) / 300
-        assert abs(slope[0]) < 1e-5 and np.abs(slope[1:]).max() < penalty + 1e-5
+        near = 2 * logistic.TOLERANCE * penalty
+        assert abs(slope[0]) < near and np.abs(slope[1:]).max() < penalty + near
         used = np.flatnonzero(w[1:]) + 1
-        assert len(used) >= 3 and np.allclose(slope[used], -penalty * np.sign(w[used]), atol=1e-5)
+        assert len(used) >= 3 and np.allclose(slope[used], -penalty * np.sign(w[used]), rtol=0, atol=near)
 
 
 def test_held_out_lines_meet_each_model_once(spark, data_dir):
