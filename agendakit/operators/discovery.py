@@ -104,36 +104,24 @@ def resolve_candidate_urls(candidates: DataFrame, responses: DataFrame) -> DataF
         F.col("day").alias("meeting_date"), F.col("b.url").alias("url"))
 
 
-def latest_response_per_url(responses: DataFrame, with_content: bool = False) -> DataFrame:
-    """The latest response of each url (greatest status on equal times).
-
-    A grouped max of a struct, combined map-side before the shuffle; exact repeats
-    collapse on their own.
-    """
-    payload = [F.col("fetched_at"), F.col("status"), F.octet_length("content").alias("n_bytes")]
-    if with_content:
-        payload.append(F.col("content"))
-    latest = responses.groupBy("url").agg(F.max(F.struct(*payload)).alias("r"))
-    cols = [F.col("r.status").alias("status"), F.col("r.n_bytes").cast("int").alias("n_bytes"),
-            F.col("r.fetched_at").alias("fetched_at")]
-    if with_content:
-        cols.append(F.col("r.content").alias("content"))
-    return latest.select("url", *cols)
-
-
 def attach_downloads(manifest: DataFrame, responses: DataFrame, with_content: bool = False) -> DataFrame:
     """Undownloaded layout entries matched to their latest response, marked downloaded.
 
-    Any status counts as downloaded.  Entries with no response give no row and stay
-    pending.
+    Any status counts as downloaded (of equal times the greatest).  Entries with no response
+    give no row and stay pending.  The latest response is chosen by URL, time and status
+    alone; only then are the chosen files read, so other files never leave their scan.
     """
     pending = manifest.filter((F.col("flow") == "layout") & ~F.col("downloaded") & F.col("url").isNotNull())
-    wanted = responses.join(pending.select("url").distinct(), "url", "left_semi")
-    latest = latest_response_per_url(wanted, with_content)
+    chosen = (responses.select("url", "fetched_at", "status").join(pending.select("url").distinct(), "url", "left_semi")
+              .groupBy("url").agg(F.max(F.struct("fetched_at", "status")).alias("r")))
+    same = (F.col("f.url") == F.col("c.url")) & F.struct("f.fetched_at", "f.status").eqNullSafe(F.col("c.r"))
+    size = F.octet_length("content").cast("int").alias("n_bytes")
+    # A response logged twice gives one file.
+    files = (responses.alias("f").join(chosen.alias("c"), same).select("f.url", "f.status", size, "f.content")
+             .groupBy("url", "status").agg(F.max("n_bytes").alias("n_bytes"), F.max("content").alias("content")))
     extra = ["content"] if with_content else []
-    return pending.join(latest, "url").select(
-        "manifest_no", "agency", "agenda_id", "url", "status", "n_bytes",
-        F.lit(True).alias("downloaded"), *extra)
+    return pending.join(files, "url").select(
+        "manifest_no", "agency", "agenda_id", "url", "status", "n_bytes", F.lit(True).alias("downloaded"), *extra)
 
 
 def pending_agendas(manifest: DataFrame) -> DataFrame:
