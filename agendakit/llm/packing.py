@@ -21,8 +21,8 @@ from agendakit.llm.token_ids import encoder
 from agendakit.llm.words import text_slices
 
 MAX_TOKENS = 2048
-MAX_SEGMENTS = 256
 POOL = 1024
+POOL_SEQUENCES = 4
 GOOD_FILL = 0.99
 
 PIECES = ["key", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -41,6 +41,7 @@ class SequencePacker:
         self.limits = np.array(limits, float)
         self.next_id = first_id
         self.pool: list[tuple[int, int, int, int]] = []
+        self.waiting = 0  # tokens in the pool
         self.done: list[tuple[int, int, int, int, int]] = []
 
     def add(self, row: int, tokens: int, loss: int) -> None:
@@ -50,8 +51,11 @@ class SequencePacker:
             self._close([(row, start, most)])
             start += most
         self.pool.append((row, start, tokens - start, min(loss, tokens - start)))
-        if len(self.pool) >= POOL:
+        self.waiting += tokens - start
+        # Many tiny examples may not fill one sequence yet.
+        if len(self.pool) >= POOL and self.waiting >= POOL_SEQUENCES * self.limits[0]:
             self._fill()
+            self.waiting = sum(p[2] for p in self.pool)
 
     def _close(self, pieces: list[tuple[int, ...]]) -> None:
         offset = 0
@@ -81,14 +85,11 @@ class SequencePacker:
                 self._close([pieces[i] for i in chosen])
             else:
                 back += chosen
-        left = [*back, *np.flatnonzero(free).tolist()]
-        if len(left) > POOL // 2:
-            self._cut([pieces[i] for i in left])
-            left = []
-        self.pool = [pieces[i] for i in left]
-
-    def _cut(self, pieces: list[tuple[int, int, int, int]]) -> None:
-        """Fill sequences in order, cutting a piece where one ends."""
+        left = [pieces[i] for i in [*back, *np.flatnonzero(free).tolist()]]
+        self.pool = self._cut(left) if len(left) > POOL // 2 else left
+
+    def _cut(self, pieces: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """Fill sequences in order, cutting a piece where one ends; returns what doesn't fill another."""
         room, held = self.limits.copy(), []
         for row, start, length, loss in pieces:
             while length:
@@ -101,8 +102,7 @@ class SequencePacker:
                 held.append((row, start, take, bears))
                 room -= (take, 1, bears)
                 start, length, loss = start + take, length - take, loss - bears
-        if held:
-            self._close(held)
+        return held
 
     def finish(self) -> None:
         while self.pool:
@@ -110,7 +110,9 @@ class SequencePacker:
             self._fill()
             if len(self.pool) == before:
                 break
-        self._cut(self.pool)
+        rest = self._cut(self.pool)
+        if rest:
+            self._close(rest)
         self.pool = []
 
     def take(self) -> list[tuple[int, int, int, int, int]]:
@@ -120,10 +122,11 @@ class SequencePacker:
 
 
 def pack_examples(docs: DataFrame, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text",
-                  prompt: str | None = None, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS,
+                  prompt: str | None = None, max_tokens: int = MAX_TOKENS, max_segments: int | None = None,
                   max_loss_tokens: int | None = None) -> DataFrame:
     """Encode each text, add ``end_id`` and pack all of it into sequences.
 
+    By default a sequence may hold as many segments, and as many tokens that bear loss, as tokens.
     ``vocabulary`` is the path of a ``tokenizers`` file.  ``prompt`` names a text column whose
     tokens come first and bear no loss.  Returns one row per piece: the key, start (the
     example's ids before it), length, doc_tokens (all ids of the example), sequence_id, offset
@@ -134,7 +137,7 @@ def pack_examples(docs: DataFrame, vocabulary: str, end_id: int, key: str = "doc
     Each input partition is packed on its own, in its order, so a task that runs again after
     a lost executor gives the same sequences, and no row is shuffled.
     """
-    limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
+    limits = (max_tokens, max_segments or max_tokens, max_loss_tokens or max_tokens)
     columns = [F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text")]
     if prompt:
         columns.append(F.col(f"`{prompt}`").alias("prompt"))

@@ -95,6 +95,16 @@ def test_packing_keeps_every_token_within_limits(docs, texts):
             assert np.frombuffer(whole, np.uint32).tolist() == [*library.encode(t or "", add_special_tokens=False).ids, 1]
 
 
+@pytest.mark.parametrize("tokens", [1, 5, 1500])
+def test_packing_leaves_little_room(tokens):
+    packer = packing.SequencePacker((2048, 2048, 2048), 0)
+    for i in range(9000):
+        packer.add(i, tokens, tokens)
+    packer.finish()
+    sequences = len({p[3] for p in packer.take()})
+    assert sequences <= 1 + 1.01 * 9000 * tokens / 2048
+
+
 def test_packing_limits_loss_tokens():
     packer = packing.SequencePacker((100, 5, 40), 0)
     sizes = [(30 + i % 50, i % 35) for i in range(300)]
