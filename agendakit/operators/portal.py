@@ -106,7 +106,13 @@ def table_meeting_list(pages: DataFrame) -> DataFrame:
 
 
 def portal_outline(pages: DataFrame) -> DataFrame:
-    """Sections of the latest outline pages and the ordered item ids under each.
+    """Sections of the latest outline pages and the ordered item ids under each."""
+    return outlines(latest_fetches(pages, "outline")).select(
+        "agency", "boarddocs_id", "section_pos", "section_name_raw", "item_pos", "item_id")
+
+
+def outlines(pages: DataFrame) -> DataFrame:
+    """Sections of each outline page and the ordered item ids under each, with the page's ``fetch_id``.
 
     A section is a ``div`` with class token ``category``, named by its
     ``span.category-name``.  Its items are the ``div`` siblings after its enclosing
@@ -142,12 +148,12 @@ def portal_outline(pages: DataFrame) -> DataFrame:
     in_order = F.concat(F.array_sort(F.filter("rows", lambda r: r["i_no"].isNotNull())),
                         F.filter("rows", lambda r: r["i_no"].isNull()))
     return (
-        parsed_pages(latest_fetches(pages, "outline"))
+        parsed_pages(pages)
         .withColumn("wrappers", F.filter(nodes, lambda n: (n["tag"] == "div") & has_class(n, "wrap-category")))
         .withColumn("sections", F.transform(cats, section))
         .withColumn("rows", rows)
-        .select("agency", F.substring_index("page_key", "/", -1).alias("boarddocs_id"), F.posexplode(in_order))
-        .select("agency", "boarddocs_id", "col.section_pos", "col.section_name_raw",
+        .select("fetch_id", "agency", F.substring_index("page_key", "/", -1).alias("boarddocs_id"), F.posexplode(in_order))
+        .select("fetch_id", "agency", "boarddocs_id", "col.section_pos", "col.section_name_raw",
                 F.when(F.col("col.i_no").isNotNull(), F.col("pos")).alias("item_pos"), "col.item_id")
     )
 
@@ -176,11 +182,17 @@ def _labelled_value(nodes: Column, label: str) -> Column:
 
 def portal_item_details(pages: DataFrame) -> DataFrame:
     """Name text, body text, type and recommended action of the latest item pages."""
+    return item_details(latest_fetches(pages, "item")).drop("fetch_id", "boarddocs_id")
+
+
+def item_details(pages: DataFrame) -> DataFrame:
+    """Name text, body text, type and recommended action of each item page, with its ``fetch_id`` and meeting."""
     nodes = F.col("nodes")
     name = first_node(nodes, lambda n: (n["tag"] == "div") & (n["attrs"]["id"] == "ai-name"))
     body = first_node(nodes, lambda n: (n["tag"] == "div") & (n["attrs"]["key"] == "publicbody"))
-    return parsed_pages(latest_fetches(pages, "item")).select(
-        "agency", F.substring_index("page_key", "/", -1).alias("item_id"),
+    return parsed_pages(pages).select(
+        "fetch_id", "agency", F.get(F.split("page_key", "/"), F.lit(1)).alias("boarddocs_id"),
+        F.substring_index("page_key", "/", -1).alias("item_id"),
         inner_text(nodes, name).alias("item_text_raw"),
         F.regexp_replace(inner_text(nodes, body), r"\n+", "\n").alias("item_details"),
         _labelled_value(nodes, "Type").alias("item_type"),

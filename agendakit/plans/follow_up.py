@@ -91,3 +91,35 @@ def recurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum("meetings").alias("meetings"), F.sum("items").alias("items"), F.min("day").alias("first_date"),
             F.max("day").alias("last_date"), F.max("pause").alias("longest_pause"))
         .filter(F.col("meetings") >= 2))
+
+
+# What the history calls each part of an item page.
+ITEM_FIELDS = {"name": "item_text_raw", "body": "item_details", "type": "item_type", "recommendation": "item_recommendation"}
+
+
+def agenda_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How portal agendas were amended: each value of an item's fields, and from when to when it stood.
+
+    Every stored fetch counts.  A value lasts over all fetches of its page in a row that show
+    it, until the next fetch (``valid_to``, null if there was none).  The field 'section' says
+    where an outline lists the item and ends when an outline no longer does.
+    """
+    pages = Tables(spark, tables_dir).html_pages.filter(F.col("kind").isin("outline", "item"))
+    of_page = Window.partitionBy("agency", "page_key").orderBy("fetched_at", "fetch_id")
+    fetches = pages.select("fetch_id", "fetched_at", F.row_number().over(of_page).alias("turn"),
+                           F.lead("fetched_at").over(of_page).alias("next_at"))
+    item = ["agency", "boarddocs_id", "item_id"]
+    listed = po.outlines(pages.filter("kind = 'outline'")).filter("item_id is not null").groupBy("fetch_id", *item).agg(
+        F.min(F.struct("item_pos", "section_name_raw"))["section_name_raw"].alias("value")).withColumn("field", F.lit("section"))
+    shown = po.item_details(pages.filter("kind = 'item'")).select("fetch_id", *item, F.inline(F.array(
+        *[F.struct(F.lit(name).alias("field"), F.col(column).alias("value")) for name, column in ITEM_FIELDS.items()])))
+    values = listed.unionByName(shown).join(fetches, "fetch_id")
+    in_order = Window.partitionBy(*item, "field").orderBy("turn")
+    goes_on = (F.lag("turn").over(in_order) == F.col("turn") - 1) & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    runs = values.withColumn("begins", ~F.coalesce(goes_on, F.lit(False))).withColumn(
+        "run", F.sum(F.col("begins").cast("int")).over(in_order))
+    first = F.min(F.struct("turn", "fetch_id", "fetched_at"))
+    return runs.groupBy(*item, "field", "run").agg(
+        F.first("value").alias("value"), first.alias("f"), F.max(F.struct("turn", "next_at")).alias("l")).select(
+        *item, "field", "value", F.col("f.fetch_id").alias("from_fetch"), F.col("f.fetched_at").alias("valid_from"),
+        F.col("l.next_at").alias("valid_to"))

@@ -138,3 +138,49 @@ def test_model_comparison_counts_every_line(spark):
     assert (text.support, text.as_item_text, text.as_other_text) == (4, 3, 1)
     assert (text.precision, text.recall, text.f1) == (0.75, 0.75, 0.75)
     assert got["other_text"].support == 0 and got["other_text"].f1 == 0.0
+
+
+def test_outlines_without_sections_stay_in_both_flows(spark, tables_dir):
+    from agendakit.plans import agendas
+
+    got = {r.agenda_id: len(r.meeting_sections) for r in agendas.structured_agendas(spark, tables_dir).collect()}
+    assert got == {"E1": 0, "E2": 1, "E3": 2}
+
+
+def write_tables(spark, **tables):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_agenda_history_follows_each_value(spark):
+    """An item moves to another section, is dropped and comes back; its page changes once."""
+    day = lambda n: T0 + dt.timedelta(days=n)
+    outline = lambda n, at, html: (n, "elm", "elm/M", "outline", day(at), html)
+    one, two = SECTION.format("A. OPENING", "I1"), SECTION.format("B. END", "I1")
+    folder = write_tables(spark, html_pages=[
+        outline(5, 0, one), outline(2, 1, one), outline(3, 2, two), outline(4, 3, "<p>Empty</p>"), outline(9, 4, two),
+        outline(8, 4, two + one), (20, "elm", "elm/M/I1", "item", day(0), ITEM.format("Roads")),
+        (21, "elm", "elm/M/I1", "item", day(5), ITEM.format("Roads")), (22, "elm", "elm/M/I1", "item", day(6), ITEM.format("roads"))])
+    rows = follow_up.agenda_history(spark, folder).collect()
+    assert {(r.agency, r.boarddocs_id, r.item_id) for r in rows} == {("elm", "M", "I1")}
+    got = {(r.field, r.from_fetch): (r.value, r.valid_from, r.valid_to) for r in rows}
+    assert len(got) == len(rows)
+    assert got == {
+        ("section", 5): ("A. OPENING", day(0), day(2)), ("section", 3): ("B. END", day(2), day(3)),
+        ("section", 8): ("B. END", day(4), None),
+        ("name", 20): ("1. Roads", day(0), day(6)), ("name", 22): ("1. roads", day(6), None),
+        ("body", 20): (None, day(0), None), ("type", 20): ("", day(0), None), ("recommendation", 20): ("", day(0), None)}
+
+
+def test_numbering_breaks(spark):
+    texts = [("item_heading", "9. Lost"), ("section_heading", "4. REPORTS"), ("item_heading", "4.1 A"), ("item_heading", "4.3 B"),
+             ("item_heading", "no number"), ("item_text", "x"), ("item_heading", "4.3 C"), ("item_heading", "3.4 D"),
+             ("section_heading", "B. OTHER"), ("item_heading", "(a) E"), ("item_heading", "*B. F"), ("", "?"), ("item_heading", "2.e G"),
+             ("section_heading", "C. LAST"), ("item_heading", "2) H"), ("item_heading", "3 I")]
+    body = "line_class,text\n" + "".join(f"{c},{t}\n" for c, t in texts)
+    rows = [("oak/c.csv", "oak", "classed", T0, bytearray(body.encode())), ("oak/p.csv", "oak", "parsed", T0, bytearray(body.encode()))]
+    got = [tuple(r)[1:] for r in lines.numbering_breaks(spark, write_tables(spark, line_files=rows)).orderBy("line_no").collect()]
+    assert got == [(3, "4.", "4.1", "4.3", "item_missed"), (6, "4.", "4.3", "4.3", "restart"), (7, "4.", "4.3", "3.4", "other_section"),
+                   (12, "B.", "B.", "2.e", "item_missed"), (14, "C.", None, "2)", "item_missed")]
