@@ -13,6 +13,7 @@ from agendakit.operators import client_interest as ci
 from agendakit.operators import matching as ma
 from agendakit.operators import reports as rp
 from agendakit.plans.follow_up import dated_items
+from agendakit.plans.models import union_all
 from agendakit.plans.reports import records_of
 from agendakit.session import new_run_dir
 from agendakit.sources.tables import Tables
@@ -52,14 +53,7 @@ def flag_client_items(spark: SparkSession, tables_dir: str, out_dir: str | None
         quality.append(ci.flagged(ci.fit_client(mine.filter("not held_out")), mine.filter("held_out")))
         flags.append(ci.flagged(ci.fit_client(mine), new_items).withColumn("client", F.lit(client))
                      .filter(F.col("score") >= ci.FLAG_FROM))
-    measured = sinks.write_parquet(ci.flag_quality(_all(quality)), f"{out}/quality")
+    measured = sinks.write_parquet(ci.flag_quality(union_all(quality)), f"{out}/quality")
     for r in measured.collect():
         log.info("%s: F1 %.3f on %d held-out records, %.3f when all are flagged", r.client, r.f1, r.records, r.f1_flag_all)
-    return _all(flags).select("agency", "meeting_id", "item_date", "section_pos", "item_pos", "item_text", "client", "score")
-
-
-def _all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(flags).select("agency", "meeting_id", "item_date", "section_pos", "item_pos", "item_text", "client", "score")

@@ -73,9 +73,9 @@ def per_agency(agencies: list[str], fit_one) -> list:
         return list(pool.map(fit_one, agencies))
 
 
-def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
-    out = empty
-    for p in parts:
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
@@ -112,7 +112,7 @@ def models_dir(spark: SparkSession) -> str:
     return shared_dir(spark, "agendakit", "models")
 
 
-def _fit(kind: str, fit, data: tr.AgencyData):
+def fit_or_load(kind: str, fit, data: tr.AgencyData):
     """``fit(data)``, or the stored model of an earlier fit of the same kind, lines and terms."""
     rows = data.train.drop("terms", "weight", "label")
     return stored_model(models_dir(rows.sparkSession), f"{data.agency}/{kind}", rows, (data.vocabulary, tr.SEED),
@@ -130,7 +130,7 @@ def _forests(t: Tables, only: list[str] | None = None):
     def fit_one(agency: str):
         rows = labelled(lines).filter(F.col("agency") == agency)
         data = tr.prepare(rows, rows, agency, terms.get(agency, []))
-        return agency, data, _fit("forest", tr.fit_forest, data)
+        return agency, data, fit_or_load("forest", tr.fit_forest, data)
 
     agencies = [a for a in model_agencies(lines) if only is None or a in only]
     return per_agency(agencies, fit_one)
@@ -150,7 +150,7 @@ def line_classifier_forest(spark: SparkSession, tables_dir: str, out_dir: str |
     if not fitted:
         return spark.createDataFrame([], "agency string, agenda_id string, line_no int, line_class string")
     agencies = spark.createDataFrame([(a,) for a, _, _ in fitted], "agency string")
-    report = sinks.write_parquet(_holdout_report(_holdout_predictions(t, "forest")), f"{out_dir}/holdout")
+    report = sinks.write_parquet(holdout_report(_holdout_predictions(t, "forest")), f"{out_dir}/holdout")
     for r in report.collect():
         log.info("forest hold-out %s: accuracy %.3f, majority %.3f, lines %d",
                  r.agency, r.accuracy, r.majority, r.lines)
@@ -162,10 +162,10 @@ def line_classifier_forest(spark: SparkSession, tables_dir: str, out_dir: str |
     for agency, data, model in fitted:
         rows = tr.categorical_text(tr.with_terms(lines.filter(F.col("agency") == agency)))
         parts.append(tr.predict(model, rows).select(*LINE, F.col("predicted_class").alias("line_class")))
-    return _union(parts[1:], parts[0])
+    return union_all(parts)
 
 
-def _holdout_report(scored: DataFrame) -> DataFrame:
+def holdout_report(scored: DataFrame) -> DataFrame:
     """Per agency: scored lines, accuracy and the majority-class rate of the true labels."""
     per_class = scored.groupBy("agency", "label_class").agg(F.count(F.lit(1)).alias("n"))
     majority = per_class.groupBy("agency").agg((F.max("n") / F.sum("n")).alias("majority"))
@@ -189,10 +189,10 @@ def _holdout_predictions(t: Tables, kind: str, lines: DataFrame | None = None) -
     def fit_one(agency: str) -> DataFrame:
         mine = rows.filter(F.col("agency") == agency)
         data = tr.prepare(mine.filter("not is_test").drop("is_test"), mine.filter("is_test"), agency, terms.get(agency, []))
-        model = _fit(kind, tr.fit_forest if kind == "forest" else tr.fit_tree, data)
+        model = fit_or_load(kind, tr.fit_forest if kind == "forest" else tr.fit_tree, data)
         return tr.predict(model, data.test).select(*LINE, "label_class", "predicted_class")
 
-    return _union(per_agency(model_agencies(lines), fit_one), t.spark.createDataFrame([], HELD_OUT))
+    return union_all([t.spark.createDataFrame([], HELD_OUT), *per_agency(model_agencies(lines), fit_one)])
 
 
 def _logistic_predictions(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     lines = training_lines(t)
     scored = [_holdout_predictions(t, kind, lines).withColumn("model", F.lit(kind)) for kind in ("forest", "tree", "logistic")]
-    return ev.compare_models(_union(scored[1:], scored[0]))
+    return ev.compare_models(union_all(scored))
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,12 +251,12 @@ def line_class_predictions_eval(spark: SparkSession, tables_dir: str) -> DataFra
     def fit_one(agency: str) -> DataFrame:
         data = tr.prepare(rest.filter(F.col("agency") == agency), held.filter(F.col("agency") == agency), agency,
                           terms.get(agency, []))
-        return tr.predict(_fit("forest", tr.fit_forest, data), data.test).select("agency", "label_class", "predicted_class")
+        return tr.predict(fit_or_load("forest", tr.fit_forest, data), data.test).select("agency", "label_class", "predicted_class")
 
     parts = per_agency([r.agency for r in latest.orderBy("agency").collect()], fit_one)
     if not parts:
         return spark.createDataFrame([], "agency string, lines bigint, accuracy double")
-    scored = _union(parts[1:], parts[0])
+    scored = union_all(parts)
     return scored.groupBy("agency").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg((F.col("label_class") == F.col("predicted_class")).cast("double")).alias("accuracy"))

@@ -184,3 +184,29 @@ def test_numbering_breaks(spark):
     got = [tuple(r)[1:] for r in lines.numbering_breaks(spark, write_tables(spark, line_files=rows)).orderBy("line_no").collect()]
     assert got == [(3, "4.", "4.1", "4.3", "item_missed"), (6, "4.", "4.3", "4.3", "restart"), (7, "4.", "4.3", "3.4", "other_section"),
                    (12, "B.", "B.", "2.e", "item_missed"), (14, "C.", None, "2)", "item_missed")]
+
+
+def test_archived_agendas_take_the_best_file(spark):
+    """Labelled before classed before parsed lines, the newest of a stage; parsed lines are classed anew."""
+    from agendakit.plans import archive
+
+    labelled = "agency,text,section_heading,item_heading,item_text,uppercase\n" + "".join(
+        f"oak,{n}. OPENING,1,0,0,1\noak,{n}.1 Roads,0,1,0,0\noak,words {n},0,0,1,0\n" for n in range(12))
+    parsed = "text,uppercase\n1. OPENING,1\n1.1 Roads,0\nwords 3,0\n"
+    classed = "text,line_class\nA,section_heading\n1. B,item_heading\n,\n"
+    file = lambda who, day, stage, at, body, end="csv": (
+        f"{who}/{stage}_lines/{who}_{day}_{stage}_lines.{end}", who, stage, T0 + dt.timedelta(at), bytearray(body.encode()))
+    folder = write_tables(spark, line_files=[
+        file("oak", "01-02-2010", "training", 0, labelled), file("oak", "01-02-2010", "classed", 9, classed),
+        file("oak", "02-30-2010", "classed", 0, classed), file("oak", "02-30-2010", "parsed", 1, parsed),
+        file("oak", "03-04-2010", "parsed", 0, parsed), file("elm", "03-04-2010", "parsed", 0, parsed),
+        file("elm", "05-05-2010", "parsed", 0, "text\n"), file("elm", "06-06-2010", "classed", 0, classed, "csv~")])
+    got = {r.agenda_id: r for r in archive.archive_agendas(spark, folder).collect()}
+    assert {k: r.source for k, r in got.items()} == {
+        "oak_01-02-2010": "labelled", "oak_02-30-2010": "classed", "oak_03-04-2010": "predicted",
+        "elm_03-04-2010": "predicted", "elm_05-05-2010": "predicted"}
+    items = {k: [(s.section_name, [i.item_text for i in s["items"]]) for s in r.meeting_sections] for k, r in got.items()}
+    assert len(items["oak_01-02-2010"]) == 12 and items["oak_01-02-2010"][3] == ("OPENING", ["Roads words 3"])
+    assert items["oak_02-30-2010"] == [("A", ["B"])] and got["oak_02-30-2010"].meeting_date is None
+    assert items["oak_03-04-2010"] == items["elm_03-04-2010"] == [("OPENING", ["Roads words 3"])]
+    assert items["elm_05-05-2010"] == [] and got["elm_05-05-2010"].meeting_date == dt.date(2010, 5, 5)
