@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agendakit import sinks
 from agendakit.functions import text as tx
 from agendakit.operators import discovery as di
 from agendakit.operators import portal as po
+from agendakit.operators import precedents as pr
 from agendakit.operators import structure as st
+from agendakit.operators.topics import TOPICS, learn_topics
 from agendakit.plans.discovery import merged_manifest
 from agendakit.plans.layout import classed_lines
 from agendakit.plans.portal import flat_portal_agendas
+from agendakit.session import new_run_dir
 from agendakit.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def blocked_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What still keeps each unparsed meeting, saved or newly found, from becoming an agenda.
@@ -67,21 +75,26 @@ def dated_items(t: Tables) -> DataFrame:
     return layout.unionByName(portal_items(t)).filter(F.col("item_pos").isNotNull())
 
 
+def worded_items(t: Tables) -> DataFrame:
+    """Items of both flows by wording, whatever their case, spacing and number: flow, agency,
+    meeting, day (null if undated) and wording (never empty)."""
+    layout = st.item_numbers(classed_lines(t)).select(
+        F.lit("layout").alias("flow"), "agency", F.col("agenda_id").alias("meeting"),
+        st.meeting_date_of(F.col("agenda_id")).alias("day"), "item_text")
+    portal = portal_items(t).select(F.lit("portal").alias("flow"), "agency", F.col("meeting_id").alias("meeting"),
+                                    F.col("item_date").alias("day"), "item_text")
+    return layout.unionByName(portal).withColumn("wording", tx.plain_wording(F.col("item_text"))).filter(
+        F.col("wording") != "").drop("item_text")
+
+
 def recurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item wordings that come back in an agency's meetings: how often, since when, until
     when and with what longest pause in days.
 
     Case, spacing and item numbers don't matter; items of undated meetings don't count.
     """
-    t = Tables(spark, tables_dir)
-    layout = st.item_numbers(classed_lines(t)).select(
-        F.lit("layout").alias("flow"), "agency", F.col("agenda_id").alias("meeting"),
-        st.meeting_date_of(F.col("agenda_id")).alias("day"), "item_text")
-    portal = portal_items(t).select(F.lit("portal").alias("flow"), "agency", F.col("meeting_id").alias("meeting"),
-                                    F.col("item_date").alias("day"), "item_text")
-    wording = tx.plain_wording(F.col("item_text"))
     per_day = (
-        layout.unionByName(portal).withColumn("wording", wording).filter((F.col("wording") != "") & F.col("day").isNotNull())
+        worded_items(Tables(spark, tables_dir)).filter(F.col("day").isNotNull())
         .groupBy("agency", "wording", "day", "flow", "meeting").agg(F.count(F.lit(1)).alias("items"))
         .groupBy("agency", "wording", "day").agg(F.count(F.lit(1)).alias("meetings"), F.sum("items").alias("items")))
     before = F.lag("day").over(Window.partitionBy("agency", "wording").orderBy("day"))
@@ -93,6 +106,38 @@ def recurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("meetings") >= 2))
 
 
+def issue_precedents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each matter on an agency's agendas, up to five similar ones that other agencies took up before.
+
+    A board that faces a new issue can so see how others dealt with it.  Undated items don't count.
+    """
+    out = new_run_dir(spark, "issue_precedents")
+    matters = sinks.write_parquet(
+        worded_items(Tables(spark, tables_dir)).filter(F.col("day").isNotNull())
+        .groupBy("agency", "wording").agg(F.min("day").alias("first_date")), f"{out}/matters")
+    terms = sinks.write_parquet(pr.weighted_terms(matters.select("wording").distinct()), f"{out}/terms")
+    return pr.precedents(matters, pr.similar_wordings(terms))
+
+
+def item_topics(spark: SparkSession, tables_dir: str, topics: int = TOPICS, out_dir: str | None = None) -> DataFrame:
+    """The subject of every item wording, so that agencies can be compared by what they deal with.
+
+    Subjects are learned from the words of all agencies' items.  Each one's most typical words
+    are written to ``out_dir/topic_words`` and logged.
+    """
+    out = out_dir or new_run_dir(spark, "item_topics")
+    items = sinks.write_parquet(worded_items(Tables(spark, tables_dir)).groupBy("agency", "wording").agg(
+        F.count(F.lit(1)).alias("items")), f"{out}/items")
+    wordings = sinks.write_parquet(items.select("wording").distinct().withColumn(
+        "words", tx.line_terms(F.col("wording"), max_n=1)), f"{out}/wordings")
+    placed, typical = learn_topics(wordings, topics)
+    sinks.write_parquet(spark.createDataFrame(typical, "topic int, position int, word string, wordings long"),
+                        f"{out}/topic_words")
+    for k in range(topics):
+        log.info("topic %d: %s", k, ", ".join(word for topic, _, word, _ in typical if topic == k))
+    return items.join(placed.select("wording", "topic"), "wording").select("agency", "wording", "items", "topic")
+
+
 # What the history calls each part of an item page.
 ITEM_FIELDS = {"name": "item_text_raw", "body": "item_details", "type": "item_type", "recommendation": "item_recommendation"}
 
