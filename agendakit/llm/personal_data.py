@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,19 @@ from agendakit.llm.words import text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE, AROUND = 64, 32, 12
-CONTEXT_TEXTS = 400
+CONTEXT_TEXTS, STRETCHES, STRETCH = 400, 8, 512
 EXAMPLES, EPOCHS, BATCH = 3200, 8, 64
 EMBED, HIDDEN = 10, 20
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Only the start of a run of digits can start an address, and no run is given back: linear in the text.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
+# Phone numbers written with dots alone; dates, decimals and thousands don't look like this.
+_DOTTED = re.compile(r"(\+?[0-9]{1,3}\.)?[0-9]{3}\.[0-9]{3}\.[0-9]{4}|0[0-9](\.[0-9]{2}){4}")
 
 Span = tuple[int, int, int]
 
@@ -52,14 +56,16 @@ def luhn(digits: list[int]) -> bool:
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Matches of the e-mail pattern, tried only where an @ stands: linear in the text."""
-    end, at = 0, text.find("@")
+    end = low = 0
+    at = text.find("@")
     while at >= 0:
-        start = end + len(text[end:at].rstrip(_LOCAL))
+        start = low + len(text[low:at].rstrip(_LOCAL))
         found = _EMAIL.match(text, start) if start < at else None
         if found:
             yield found.span()
             end = found.end()
-        at = text.find("@", max(end, at + 1))
+        low = max(end, at + 1)
+        at = text.find("@", low)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -202,8 +208,8 @@ def _invented(kind: int, r: np.random.Generator) -> str:
         return pick(s, " ".join(s[i:i + 4] for i in range(0, 16, 4)), "-".join(s[i:i + 4] for i in range(0, 16, 4)))
     if kind == 4:
         a, b, c = str(r.integers(200, 999)), d(3), d(4)
-        return pick("", "+1 ", f"+{r.integers(20, 99)} ") + pick(f"({a}) {b}-{c}", f"({a}) {b} {c}", f"{a}-{b}-{c}")
-    return pick(d(r.integers(1, 7)), f"{r.integers(1900, 2100)}-{d(2)}-{d(2)}", f"{d(2)}.{d(2)}", f"{d(1)}.{d(1)}.{d(2)}", f"${d(3)}.{d(2)}",
+        return pick("", "+1 ", f"+{r.integers(20, 99)} ") + pick(f"({a}) {b}-{c}", f"({a}) {b} {c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}")
+    return pick(d(r.integers(1, 7)), f"{r.integers(1900, 2100)}-{d(2)}-{d(2)}", f"{d(2)}.{d(2)}", f"{d(1)}.{d(1)}.{d(2)}", f"{d(2)}.{d(2)}.{d(4)}", f"${d(3)}.{d(2)}",
                 f"{d(2)}:{d(2)}", f"{w(3)}={''.join(r.choice(list('0123456789abcdef'), 18))}", d(2) + "%", f"@{w(5)}", f"{w(3)}{d(3)}{w(2)}",
                 f"{d(3)}, {d(3)}, {d(3)}", f"({d(4)})", d(r.integers(17, 30)))
 
@@ -236,55 +242,70 @@ def _plausible(kind: int, value: str) -> bool:
     """What any value of a kind must hold; the tagger may not stray from it."""
     n = len(_digits(value))
     return [bool(_EMAIL.fullmatch(value)), bool(_IP.fullmatch(value)) and _small_parts(value), 12 <= n <= 19 and luhn(_digits(value)),
-            7 <= n <= 15 and re.fullmatch(r"[+(]?[0-9][\x20().0-9-]*[0-9]", value) is not None and re.search("[-( ]", value) is not None][kind]
+            7 <= n <= 15 and re.fullmatch(r"[+(]?[0-9][\x20().0-9-]*[0-9]", value) is not None
+            and (re.search("[-( ]", value) or _DOTTED.fullmatch(value)) is not None][kind]
+
+
+def _windows(text: str) -> list[int]:
+    """Where windows begin that together show every digit and @ with its surroundings."""
+    marks = np.fromiter((m.start() for m in _SIGN.finditer(text)), np.int64)
+    if not len(marks):
+        return []
+    gaps = np.flatnonzero(np.diff(marks) > 2 * AROUND)
+    begins, end = [], 0
+    for a, b in zip(marks[np.append(0, gaps + 1)].tolist(), marks[np.append(gaps, len(marks) - 1)].tolist()):
+        first, end = max(end, a - AROUND), min(len(text), b + AROUND + 1)
+        begins += range(first, max(first + 1, end - STRIDE), STRIDE)
+    return begins
+
+
+def _decoded(model: CharacterTagger, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The tags of every window, as (text number, begin, tags), in order; a thousand are decoded at a time."""
+    held: list[tuple[int, int, np.ndarray]] = []
+
+    def tagged() -> Iterator[tuple[int, int, np.ndarray]]:
+        if held:
+            codes, which = np.unique(np.array([codes for *_, codes in held]), axis=0, return_inverse=True)
+            for (k, at, _), tags in zip(held, model.decode(codes)[which.ravel()]):
+                yield k, at, tags
+
+    for k, text in enumerate(texts):
+        for at in _windows(text):
+            piece = _codes(text[at:at + WINDOW])
+            held.append((k, at, np.pad(piece, (0, WINDOW - len(piece)), constant_values=96)))
+            if len(held) == 1024:
+                yield from tagged()
+                held = []
+    yield from tagged()
+
+
+def _added(text: str, tags: np.ndarray, found: list[Span]) -> Iterator[Span]:
+    """The runs of equal tags that hold a plausible value and touch no span of the patterns."""
+    taken = np.zeros(len(text), bool)
+    for a, _, b in found:
+        taken[a:b] = True
+    edges = np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist()
+    for a, b in zip(edges[:-1], edges[1:]):
+        value = text[a:b].strip(" .,;:\n")
+        if not tags[a] or not value:
+            continue
+        kind = int(tags[a]) - 1
+        a += text[a:b].find(value)
+        b = a + len(value)
+        if not any(c.isalnum() for c in text[max(0, a - 1):a] + text[b:b + 1]) and not taken[a:b].any() and _plausible(kind, value):
+            yield a, kind, b
 
 
 def add_tagged_spans(model: CharacterTagger, texts: list[str], found: list[list[Span]]) -> list[list[Span]]:
     """The patterns' spans and those that the tagger adds between them, in order."""
-    codes, owners = [], []
-    for k, text in enumerate(texts):
-        end = 0
-        marks = [m.start() for m in _SIGN.finditer(text)]
-        whole = _codes(text) if marks else None
-        while marks:
-            first = max(end, marks[0] - AROUND)
-            last = marks[0]
-            n = 0
-            while n < len(marks) and marks[n] <= last + 2 * AROUND:
-                last, n = marks[n], n + 1
-            marks, end = marks[n:], min(len(text), last + AROUND + 1)
-            for at in range(first, max(first + 1, end - STRIDE), STRIDE):
-                piece = whole[at:at + WINDOW]
-                codes.append(np.pad(piece, (0, WINDOW - len(piece)), constant_values=96))
-                owners.append((k, at))
+    depth = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]).astype(np.int8)
     out = [list(f) for f in found]
-    if not codes:
-        return out
-    tags = np.concatenate([model.decode(np.array(codes[i:i + 1024])) for i in range(0, len(codes), 1024)])
-    depth = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])
-    chosen: dict[int, dict[int, tuple[int, int]]] = {}
-    for (k, at), row in zip(owners, tags):
-        held = chosen.setdefault(k, {})
-        for i in range(min(WINDOW, len(texts[k]) - at)):
-            if held.get(at + i, (-1, 0))[0] < depth[i]:
-                held[at + i] = (int(depth[i]), int(row[i]))
-    for k, held in chosen.items():
-        taken = [(a, b) for a, _, b in found[k]]
-        run: list[int] = []
-        for place in [*sorted(held), -1]:
-            tag = held[place][1] if place >= 0 else 0
-            if run and (not tag or place != run[-1] + 1 or tag != held[run[-1]][1]):
-                kind, a, b = held[run[-1]][1] - 1, run[0], run[-1] + 1
-                value = texts[k][a:b].strip(" .,;:\n")
-                a += texts[k][a:b].find(value) if value else 0
-                b = a + len(value)
-                edge = texts[k][max(0, a - 1):a] + texts[k][b:b + 1]
-                if value and _plausible(kind, value) and not any(c.isalnum() for c in edge) and not any(x < b and a < y for x, y in taken):
-                    out[k].append((a, kind, b))
-                run = []
-            if tag:
-                run.append(place)
-        out[k].sort()
+    for k, windows in groupby(_decoded(model, texts), key=lambda w: w[0]):
+        seen, tags = np.full(len(texts[k]), -1, np.int8), np.zeros(len(texts[k]), np.int8)
+        for _, at, row in windows:
+            deeper = np.flatnonzero(seen[at:at + WINDOW] < depth[:len(texts[k]) - at])
+            seen[at + deeper], tags[at + deeper] = depth[deeper], row[deeper]
+        out[k] = sorted([*out[k], *_added(texts[k], tags, found[k])])
     return out
 
 
@@ -306,12 +327,19 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Null and empty texts have no spans and stay as they are.  Every row is read on its own, so
     repeated and keyless rows are kept; columns of ``docs`` named like a result are replaced.
 
-    The tagger is trained on at most 400 texts, which only lend surroundings to made-up values.
+    Time and memory follow a text's length, also where it is all digits or @ signs.  An empty table
+    gives an empty result.
+
+    The tagger is trained on made-up values set into stretches of at most 400 texts, 8 of up to 512
+    characters from each.
     """
     some = docs.where(F.col(text).isNotNull()).select(key).orderBy(F.xxhash64(key)).limit(CONTEXT_TEXTS)
+    free = F.greatest(F.length(text) - STRETCH, F.lit(0)) + 1
+    stretches = F.array(*[F.substring(F.col(text), (F.pmod(F.xxhash64(key, F.lit(k)), free) + 1).cast("int"), F.lit(STRETCH))
+                          for k in range(STRETCHES)])
     sample = docs.join(F.broadcast(some), key, "left_semi").where(F.col(text).isNotNull()).select(
-        F.col(text).alias("t")).limit(CONTEXT_TEXTS)
-    model = train_tagger([r.t for r in sample.collect()])
+        F.array_distinct(stretches).alias("t")).limit(CONTEXT_TEXTS)
+    model = train_tagger([t for r in sample.collect() for t in r.t])
     docs = docs.drop("personal", "pattern_sha256")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]))
     place = docs.columns.index(text)

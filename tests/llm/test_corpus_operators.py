@@ -274,6 +274,32 @@ def test_personal_data(spark):
     assert (found[2].text, found[3].text, found[None].personal) == (None, "", [])
 
 
+def test_patterns_equal_a_plain_search():
+    """Texts are made of random signs, so that patterns meet, overlap and fail in many ways."""
+    r = np.random.default_rng(8)
+    digits = lambda value: [int(c) for c in value if c in "0123456789"]
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and personal_data.luhn(digits(v))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)]
+    found = 0
+    for signs in ("12.@a-+ ", "0123456789 -+", "1.@b", "25. x"):
+        for _ in range(2000):
+            text = "".join(r.choice(list(signs), r.integers(0, 60)))
+            want = sorted((m.start(), k, m.end()) for k, (p, holds) in enumerate(plain) for m in re.finditer(p, text) if holds(m[0]))
+            assert personal_data.pattern_spans(text) == want
+            found += len(want)
+    assert found > 2000
+
+
+def test_long_runs_of_digits_and_signs():
+    """A search that went back over a run for each of its characters would take hours here."""
+    model = personal_data.CharacterTagger()
+    for text in ("7" * 1_000_000, "@" * 1_000_000, "a@" * 500_000):
+        assert personal_data.add_tagged_spans(model, [text], [personal_data.pattern_spans(text)]) == [[]]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert host_rules.judge_documents(none).count() == 0
