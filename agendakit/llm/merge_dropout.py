@@ -11,6 +11,7 @@ decoding gives back the text.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
 from itertools import islice
@@ -24,8 +25,10 @@ from agendakit.llm.words import mix, text_slices
 
 SPACE = "▁"
 MOST_WORDS = 1_000_000
+LONG_WORD = 1024
 _RUNS = re.compile(r" *[^ ]+| +")
 _NONE = np.int64(1) << 40
+_ALL = 2**64 - 1
 _K1, _K2, _K3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -34,6 +37,17 @@ def _place(begin, middle, end) -> np.ndarray:
     return mix((begin.astype(np.uint64) * _K1) ^ (middle.astype(np.uint64) * _K2) ^ (end.astype(np.uint64) * _K3))
 
 
+def _place_of(begin: int, middle: int, end: int) -> int:
+    """The number of :func:`_place` for a single merge."""
+    return _mix_one((begin * int(_K1) ^ middle * int(_K2) ^ end * int(_K3)) & _ALL)
+
+
+def _mix_one(x: int) -> int:
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & _ALL
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & _ALL
+    return x ^ x >> 31
+
+
 def _split(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     """The bytes of runs of these sizes."""
     data, ends = values.tobytes(), (np.cumsum(sizes) * values.itemsize).tolist()
@@ -85,6 +99,7 @@ class DropoutEncoder:
         pairs = sorted((self.ids[p[:k]] * size + self.ids[p[k:]], order[i], i) for p, i in self.ids.items()
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         self.pairs, self.order, self.merged = (np.array(x, np.int64) for x in zip(*pairs))
+        self.table: dict[int, tuple[int, int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -113,6 +128,30 @@ class DropoutEncoder:
     def _skipped(self, key: np.ndarray, place: np.ndarray) -> np.ndarray:
         return (mix(key ^ place) >> np.uint64(11)) < self.skip
 
+    def _merge_long(self, piece: np.ndarray, rank: np.ndarray, made: np.ndarray, whole: np.ndarray, key: int | None) -> list[int]:
+        """Merge one long word in place, with a heap of candidates; returns the places of its merges."""
+        if not self.table:
+            self.table = dict(zip(self.pairs.tolist(), zip(self.order.tolist(), self.merged.tolist())))
+        length, ids, skip, places = len(piece), piece.tolist(), int(self.skip), []
+        after, before, alive = list(range(1, length + 1)), list(range(-1, length - 1)), [True] * length
+        heap = [(r, a, a + 1, a + 2, new) for a, (r, new) in enumerate(zip(rank.tolist(), made.tolist())) if r < _NONE]
+        heapq.heapify(heap)
+        while heap:
+            _, at, right, end, new = heapq.heappop(heap)
+            if not alive[at] or after[at] != right or after[right] != end:
+                continue
+            ids[at], after[at], alive[right] = new, end, False
+            places.append(_place_of(at, right, end))
+            if end < length:
+                before[end] = at
+            for a, m in ((before[at], at), (at, end)):
+                if a >= 0 and m < length:
+                    found = self.table.get(ids[a] * self.size + ids[m]) if ids[a] >= 0 and ids[m] >= 0 else None
+                    if found and (key is None or _mix_one(key ^ _place_of(a, m, after[m])) >> 11 >= skip):
+                        heapq.heappush(heap, (found[0], a, m, after[m], found[1]))
+        piece[:], whole[:] = ids, alive
+        return places
+
     def _merge(self, words: list[str], key: np.ndarray | None = None) -> tuple[list[bytes], list[bytes]]:
         """The ids of words of equal length, merged side by side, and the places of the merges made.
 
@@ -130,6 +169,12 @@ class DropoutEncoder:
             rank[:, :-1], made[:, :-1] = self._rank(piece[:, :-1], piece[:, 1:], _place(b, b + 1, b + 2), None if key is None else key[:, None])
         whole = np.ones((n, length), bool)
         live, rows, places = np.arange(n), [], []
+        if length > LONG_WORD:
+            for k in range(n):
+                done = self._merge_long(piece[k], rank[k], made[k], whole[k], None if key is None else int(key[k]))
+                rows.append(np.full(len(done), k))
+                places.append(np.array(done, np.uint64))
+            live = live[:0]
         while len(live):
             at = rank[live].argmin(axis=1)
             go = rank[live, at] < _NONE
@@ -226,8 +271,9 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
 
     ``model`` is the path of a SentencePiece model of the merge type.  Equal texts under different
     keys are cut independently of each other; under equal keys, or none, they are cut alike.
-    Null texts count as empty and have no ids.  Every row is encoded on its own; columns of
-    ``docs`` named like a result are replaced.
+    Null texts count as empty and have no ids; an empty table gives an empty result.  Every row is
+    encoded on its own; columns of ``docs`` named like a result are replaced.  Texts and words may
+    have any length: long words are merged with a heap.
     """
     docs = docs.drop("token_ids", "restored")
 
