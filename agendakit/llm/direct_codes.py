@@ -7,7 +7,7 @@ set before.  To read token i, take its chunk, look at its bit, and if it is set,
 set bits before it: that is the token's place on the next level.
 
 The files are Parquet tables with one segment per row: the documents of a range of keys, in
-order, with the levels of all their ids.
+order, with the levels of all their ids.  They are not compressed, so nothing must be unpacked first.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from agendakit.llm.words import text_slices
 
 BLOCK_BITS = 512
 SEGMENT_TOKENS = 1 << 20
+READS = 1 << 14
 SEGMENT = ("part int, segment int, n_tokens long, keys array<long>, sizes array<int>, "
            "chunks array<binary>, more array<binary>, ranks array<binary>")
 
@@ -120,7 +121,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, key: str =
         if keys:
             yield segment()
 
-    files = saved(ordered.mapInArrow(encode, SEGMENT), "token-files")
+    files = saved(ordered.mapInArrow(encode, SEGMENT), "token-files", compression="none")
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     before = dict(zip([r.part for r in parts], accumulate([0, *[r.n for r in parts]])))
     begins = files.sparkSession.createDataFrame(list(before.items()) or [(0, 0)], "part int, _begin long")
@@ -132,7 +133,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, key: str =
 
 
 def read_documents(files: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document of the files: key, start (ids before it), n_tokens and ids_crc32."""
+    """One row per document of the files: key, start (ids before it), n_tokens, ids_crc32 and first_id.
+
+    ``first_id`` is read alone, through the rank directory.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -141,9 +145,12 @@ def read_documents(files: DataFrame, key: str = "doc_id") -> DataFrame:
                 ends = np.cumsum(s["sizes"], dtype=np.int64)
                 begins = ends - s["sizes"]
                 sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(begins.tolist(), ends.tolist())]
+                first = np.concatenate([tokens_at(s["chunks"], s["more"], s["ranks"], begins[k:k + READS])
+                                        for k in range(0, len(begins), READS)])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(s["keys"], pa.int64()), pa.array(s["start"] + begins), pa.array(ends - begins),
-                    pa.array(sums, pa.int64())], names=["key", "start", "n_tokens", "ids_crc32"])
+                    pa.array(sums, pa.int64()), pa.array(first.astype(np.int64))],
+                    names=["key", "start", "n_tokens", "ids_crc32", "first_id"])
 
-    return (files.select("keys", "sizes", "chunks", "more", "start")
-            .mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key))
+    return (files.select("keys", "sizes", "chunks", "more", "ranks", "start")
+            .mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long, first_id long").withColumnRenamed("key", key))

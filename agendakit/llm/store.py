@@ -9,7 +9,7 @@ from agendakit.session import new_run_dir
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared folder and read it back.
 
     This cuts the lineage: later steps read the table, so a lost executor costs a few
@@ -22,7 +22,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", compression).parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
