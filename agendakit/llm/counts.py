@@ -26,7 +26,7 @@ CHUNK_BYTES = 8 << 20
 CHUNKS_PER_RANGE = 4
 CHUNK = "chunk long, keys array<long>, sizes binary, bytes long, text binary"
 ASK = "range int, chunk long, kind int, hashes binary, counts binary"
-ANSWER = "chunk long, kind int, range int, counts binary, distinct long, total long"
+ANSWER = "chunk long, kind int, range int, width int, counts binary, distinct long, total long"
 
 
 def gather_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -86,8 +86,8 @@ def exchange_counts(chunks: DataFrame, items: Callable[[dict], list[tuple[np.nda
 
     ``items`` maps a chunk's row to, for each kind, its distinct hashes in ascending order and
     their counts there.  ``widths`` says how many bytes of each kind's hash are compared.
-    Returns (chunk, kind, range, counts, distinct, total): counts are unsigned 32-bit numbers in
-    the order of the chunk's hashes within that range; distinct and total, the range's items
+    Returns (chunk, kind, range, width, counts, distinct, total): counts are unsigned numbers of
+    ``width`` bytes (4, or 8 where a sum needs them) in the order of the chunk's hashes within that range; distinct and total, the range's items
     with a count above 0 and their sum, stand on one row per range and are null on the others.
     """
     ranges = max(1, chunks.count() // CHUNKS_PER_RANGE)
@@ -116,13 +116,14 @@ def exchange_counts(chunks: DataFrame, items: Callable[[dict], list[tuple[np.nda
         hashes = hashes[order]
         first = np.concatenate(([True], hashes[1:] != hashes[:-1]))
         sums = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(first))
-        back = np.empty(len(order), np.uint32)
-        back[order] = np.minimum(sums, 2**32 - 1)[np.cumsum(first) - 1]
+        back = np.empty(len(order), np.uint32 if sums.max() < 2**32 else np.uint64)
+        back[order] = sums[np.cumsum(first) - 1]
         cuts = np.cumsum([len(x) // widths[kind] for x in asked["hashes"]])[:-1]
         out = asked[["chunk", "kind", "range"]].copy()
+        out["width"] = back.itemsize
         out["counts"] = [x.tobytes() for x in np.split(back, cuts)]
         out["distinct"], out["total"] = pd.array([None] * len(out), "Int64"), pd.array([None] * len(out), "Int64")
-        out.iloc[0, 4], out.iloc[0, 5] = int((sums > 0).sum()), int(sums.sum())
+        out.iloc[0, 5], out.iloc[0, 6] = int((sums > 0).sum()), int(sums.sum())
         return out
 
     asked = chunks.mapInArrow(ask, ASK)
@@ -134,8 +135,10 @@ def with_counts(chunks: DataFrame, answers: DataFrame, use: Callable[[dict, list
     """Run ``use(row, counts)`` on every chunk; counts holds each kind's answers in hash order."""
     def meet(_, chunk: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         answer = answer.sort_values("range")
-        counts = [np.frombuffer(b"".join(answer["counts"][answer["kind"] == k]), np.uint32) for k in range(kinds)]
+        read = [np.frombuffer(c, f"<u{w}") for c, w in zip(answer["counts"], answer["width"])]
+        counts = [np.concatenate([np.zeros(0, np.uint32), *(c for c, k in zip(read, answer["kind"]) if k == kind)])
+                  for kind in range(kinds)]
         return use(chunk.iloc[0].to_dict(), counts)
 
-    slim = answers.select("chunk", "kind", "range", "counts")
+    slim = answers.select("chunk", "kind", "range", "width", "counts")
     return chunks.groupBy("chunk").cogroup(slim.groupBy("chunk")).applyInPandas(meet, schema)

@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agendakit.llm import direct_codes, host_rules, interpolation, merge_dropout, near_vectors, packing, personal_data
+from agendakit.llm import counts, direct_codes, host_rules, interpolation, merge_dropout, near_vectors, packing, personal_data
 from agendakit.llm import sharding, similar_texts, toxic_spans
 from agendakit.llm import words as text_words
 from agendakit.llm.token_ids import encoder
@@ -125,7 +126,7 @@ def test_token_files(docs, texts):
     library, before = encoder(path).library, 0
     for r, t in zip(rows, texts, strict=True):
         ids = np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], np.uint32)
-        assert (r.start, r.n_tokens, r.ids_crc32) == (before, len(ids), zlib.crc32(ids.tobytes()))
+        assert (r.start, r.n_tokens, r.ids_crc32, r.first_id) == (before, len(ids), zlib.crc32(ids.tobytes()), ids[0])
         before += len(ids)
 
 
@@ -191,6 +192,30 @@ def test_merge_dropout_cuts_every_copy_and_every_repeat_anew(spark):
     assert one.restored and len(set(cuts)) > 10
 
 
+def test_long_words_are_merged_alike(monkeypatch):
+    r = np.random.default_rng(6)
+    words = ["".join(r.choice(list("thequickandés☃"), n)) for n in (1, 2, 30, 300, 300, 900)]
+    model = merge_dropout.DropoutEncoder(vocabulary("piece_bpe_32k.model"), 0.2, 1)
+    keys = np.arange(1, len(words) + 1, dtype=np.uint64)
+    merge = lambda: [model._merge([w], k) for w, key in zip(words, keys) for k in (None, np.array([key]))]
+    side_by_side = merge()
+    monkeypatch.setattr(merge_dropout, "LONG_WORD", 0)
+    assert merge() == side_by_side
+    long = "".join(r.choice(list("thequickand"), 300_000))
+    assert model.decode(model.encode([long], [1])[0]) == long
+
+
+def test_counts_above_32_bits(spark):
+    docs = spark.createDataFrame([(k, "a") for k in range(3)], "doc_id long, text string").repartition(3)
+    chunks = counts.gather_chunks(docs, "doc_id", "text")
+    items = lambda row: [(np.array([5, 2**63], np.uint64), np.array([3_000_000_000, 1]))]
+    answers = counts.exchange_counts(chunks, items, [8])
+    show = lambda row, found: pd.DataFrame({"a": [int(found[0][0])], "b": [int(found[0][1])]})
+    got = counts.with_counts(chunks, answers, show, 1, "a long, b long").collect()
+    n = len(got)
+    assert n > 1 and {tuple(r) for r in got} == {(3_000_000_000 * n, n)}
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(3)
     centres = r.normal(size=(40, 16))
