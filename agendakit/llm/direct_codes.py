@@ -19,7 +19,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agendakit.llm.store import saved
@@ -29,7 +29,7 @@ from agendakit.llm.words import text_slices
 BLOCK_BITS = 512
 SEGMENT_TOKENS = 1 << 20
 READS = 1 << 14
-SEGMENT = ("part int, segment int, n_tokens long, keys array<long>, sizes array<int>, "
+SEGMENT = ("part int, segment int, before long, n_tokens long, keys array<long>, sizes array<int>, "
            "chunks array<binary>, more array<binary>, ranks array<binary>")
 
 
@@ -98,16 +98,17 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, key: str =
         part = TaskContext.get().partitionId()
         keys: list[int | None] = []
         bodies: list[bytes] = []
-        number = held = 0
+        number = held = before = 0
 
         def segment() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(bodies), np.uint32)
             levels = split_levels(ids)
             return pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
+                pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([before], pa.int64()),
+                pa.array([len(ids)], pa.int64()),
                 pa.array([keys], pa.list_(pa.int64())), pa.array([[len(b) // 4 for b in bodies]], pa.list_(pa.int32())),
                 *[pa.array([x], pa.list_(pa.binary())) for x in levels]],
-                names=["part", "segment", "n_tokens", "keys", "sizes", "chunks", "more", "ranks"])
+                names=["part", "segment", "before", "n_tokens", "keys", "sizes", "chunks", "more", "ranks"])
 
         for batch in batches:
             for piece in text_slices(batch, "text"):
@@ -117,19 +118,16 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, key: str =
                     held += len(bodies[-1]) // 4
                     if held >= SEGMENT_TOKENS:
                         yield segment()
-                        keys, bodies, held, number = [], [], 0, number + 1
+                        keys, bodies, held, number, before = [], [], 0, number + 1, before + held
         if keys:
             yield segment()
 
     files = saved(ordered.mapInArrow(encode, SEGMENT), "token-files", compression="none")
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
-    before = dict(zip([r.part for r in parts], accumulate([0, *[r.n for r in parts]])))
-    begins = files.sparkSession.createDataFrame(list(before.items()) or [(0, 0)], "part int, _begin long")
-    earlier = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (files.select("part", "segment", "n_tokens").join(F.broadcast(begins), "part")
-              .select("part", "segment", (F.col("_begin") + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-                      .alias("start")))
-    return files.join(starts, ["part", "segment"])
+    begins = dict(zip([r.part for r in parts], accumulate([0, *[r.n for r in parts]])))
+    begins = files.sparkSession.createDataFrame(list(begins.items()) or [(0, 0)], "part int, _begin long")
+    # One row per file partition is little, so the levels themselves are never shuffled.
+    return files.join(F.broadcast(begins), "part").withColumn("start", F.col("_begin") + F.col("before")).drop("_begin", "before")
 
 
 def read_documents(files: DataFrame, key: str = "doc_id") -> DataFrame:

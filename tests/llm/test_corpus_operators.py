@@ -130,6 +130,15 @@ def test_token_files(docs, texts):
         before += len(ids)
 
 
+def test_token_files_of_many_segments(spark, monkeypatch):
+    monkeypatch.setattr(direct_codes, "SEGMENT_TOKENS", 50)
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('word ', int(id % 40)) AS text").coalesce(1)
+    files = direct_codes.write_token_files(docs, vocabulary("byte_bpe_50k.json"), 2)
+    starts = sorted((r.start, r.n_tokens) for r in direct_codes.read_documents(files).collect())
+    assert files.count() > 20 and len(starts) == 300
+    assert all(a + n == b for (a, n), (b, _) in zip(starts, starts[1:])) and starts[0][0] == 0
+
+
 def test_any_token_is_read_alone():
     r = np.random.default_rng(2)
     ids = (2 ** r.uniform(0, 32, 3000)).astype(np.uint32)
