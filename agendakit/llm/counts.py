@@ -10,6 +10,7 @@ a chunk finds its answers by position.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agendakit.llm.store import saved
-from agendakit.llm.words import text_slices, utf8
+from agendakit.llm.words import mix, text_slices, utf8
 
 CHUNK_BYTES = 8 << 20
 CHUNKS_PER_RANGE = 4
 CHUNK = "chunk long, keys array<long>, sizes binary, bytes long, text binary"
-ASK = "range int, chunk long, kind int, hashes binary, counts binary"
-ANSWER = "chunk long, kind int, range int, width int, counts binary, distinct long, total long"
+FAN_OUT = 1024
+ASK = "kind int, place long, asker long, range long, width int, hashes binary, counts binary"
+ASKED = pa.schema({"kind": pa.int32(), "place": pa.int64(), "asker": pa.int64(), "range": pa.int64(),
+                   "width": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()})
+ANSWER = "kind int, asker long, range long, width int, counts binary, distinct long, total long"
 
 
 def gather_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -80,6 +84,49 @@ def _lengthen(raw: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _requests(asker: int, kind: int, hashes: np.ndarray, counts: np.ndarray, width: int, ranges: int, span: int) -> dict:
+    """Cut an asker's ascending hashes into rows, one for each stretch of ``span`` ranges that holds any."""
+    home = (((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)) // np.uint64(span)
+    full, cuts = np.unique(home, return_index=True)
+    group = int(mix(np.array([asker], np.uint64))[0]) % span
+    edges = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(hashes)]))
+    return {"kind": [kind] * len(full), "place": [r * span + group for r in full.tolist()], "asker": [asker] * len(full),
+            "range": full.astype(np.int64), "width": [counts.itemsize] * len(full),
+            "hashes": [_shorten(hashes[a:b], width) for a, b in edges], "counts": [counts[a:b].tobytes() for a, b in edges]}
+
+
+def _numbers(rows: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.frombuffer(c, f"<u{w}") for c, w in zip(rows["counts"], rows["width"])])
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.uint32 if counts.max() < 2**32 else np.uint64)
+
+
+def _added(asked: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of all rows in ascending order, their summed counts, and each asked hash's place there."""
+    hashes = np.concatenate([_lengthen(x, width) for x in asked["hashes"]])
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    first = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    sums = np.add.reduceat(_numbers(asked)[order].astype(np.int64), np.flatnonzero(first))
+    at = np.empty(len(order), np.int64)
+    at[order] = np.cumsum(first) - 1
+    return hashes[first], sums, at
+
+
+def _answers(asked: pd.DataFrame, counts: np.ndarray, width: int, distinct: int, total: int) -> pd.DataFrame:
+    """Deal ``counts``, in the order asked, out to the rows that asked."""
+    counts = _narrow(counts)
+    cuts = np.cumsum([len(x) // width for x in asked["hashes"]])[:-1]
+    out = asked[["kind", "asker", "range"]].copy()
+    out["width"] = counts.itemsize
+    out["counts"] = [x.tobytes() for x in np.split(counts, cuts)]
+    out["distinct"], out["total"] = pd.array([None] * len(out), "Int64"), pd.array([None] * len(out), "Int64")
+    out.iloc[0, 5], out.iloc[0, 6] = distinct, total
+    return out
+
+
 def exchange_counts(chunks: DataFrame, items: Callable[[dict], list[tuple[np.ndarray, np.ndarray]]],
                     widths: list[int]) -> DataFrame:
     """Add up the counts of items over all chunks, and answer each chunk.
@@ -87,47 +134,52 @@ def exchange_counts(chunks: DataFrame, items: Callable[[dict], list[tuple[np.nda
     ``items`` maps a chunk's row to, for each kind, its distinct hashes in ascending order and
     their counts there.  ``widths`` says how many bytes of each kind's hash are compared.
     Returns (chunk, kind, range, width, counts, distinct, total): counts are unsigned numbers of
-    ``width`` bytes (4, or 8 where a sum needs them) in the order of the chunk's hashes within that range; distinct and total, the range's items
-    with a count above 0 and their sum, stand on one row per range and are null on the others.
+    ``width`` bytes (4, or 8 where a sum needs them) in the order of the chunk's hashes within that range; distinct and total,
+    the items with a count above 0 and their sum, stand on some rows, each item on one, and are null on the others.
+
+    The number of ranges grows with the corpus.  A chunk never cuts its items into more than
+    ``FAN_OUT`` rows: beyond that, groups of chunks first add up their counts for a stretch of
+    ranges, and the groups ask on.  So rows grow in proportion to the text, and every task
+    holds about ``CHUNKS_PER_RANGE`` chunks' worth of items.
     """
-    ranges = max(1, chunks.count() // CHUNKS_PER_RANGE)
+    ranges, hops = max(1, chunks.count() // CHUNKS_PER_RANGE), 1
+    while FAN_OUT ** hops < ranges:
+        hops += 1
+    fan = math.ceil(ranges ** (1 / hops))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
                 for kind, (hashes, counts) in enumerate(items(row)):
-                    home = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                    cuts = np.searchsorted(home, np.arange(ranges + 1, dtype=np.uint64)).tolist()
-                    full = [r for r in range(ranges) if cuts[r + 1] > cuts[r]]
-                    counts = counts.astype(np.uint32)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(full, pa.int32()), pa.array([row["chunk"]] * len(full), pa.int64()),
-                        pa.array([kind] * len(full), pa.int32()),
-                        pa.array([_shorten(hashes[cuts[r]:cuts[r + 1]], widths[kind]) for r in full], pa.binary()),
-                        pa.array([counts[cuts[r]:cuts[r + 1]].tobytes() for r in full], pa.binary())],
-                        names=["range", "chunk", "kind", "hashes", "counts"])
+                    yield pa.RecordBatch.from_pydict(_requests(
+                        row["chunk"], kind, hashes, counts.astype(np.uint32), widths[kind], ranges, fan ** (hops - 1)), ASKED)
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        kind = int(asked["kind"].iat[0])
-        hashes = np.concatenate([_lengthen(x, widths[kind]) for x in asked["hashes"]])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"]])
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        first = np.concatenate(([True], hashes[1:] != hashes[:-1]))
-        sums = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(first))
-        back = np.empty(len(order), np.uint32 if sums.max() < 2**32 else np.uint64)
-        back[order] = sums[np.cumsum(first) - 1]
-        cuts = np.cumsum([len(x) // widths[kind] for x in asked["hashes"]])[:-1]
-        out = asked[["chunk", "kind", "range"]].copy()
-        out["width"] = back.itemsize
-        out["counts"] = [x.tobytes() for x in np.split(back, cuts)]
-        out["distinct"], out["total"] = pd.array([None] * len(out), "Int64"), pd.array([None] * len(out), "Int64")
-        out.iloc[0, 5], out.iloc[0, 6] = int((sums > 0).sum()), int(sums.sum())
-        return out
-
-    asked = chunks.mapInArrow(ask, ASK)
-    return saved(asked.groupBy("kind", "range").applyInPandas(answer, ANSWER), "counts")
+        width = widths[int(asked["kind"].iat[0])]
+        _, sums, at = _added(asked, width)
+        return _answers(asked, sums[at], width, int((sums > 0).sum()), int(sums.sum()))
+
+    def hop(asked: DataFrame, left: int) -> DataFrame:
+        if left == 0:
+            return saved(asked.groupBy("kind", "place").applyInPandas(answer, ANSWER), "counts")
+
+        def ask_on(asked: pd.DataFrame) -> pd.DataFrame:
+            kind, place = int(asked["kind"].iat[0]), int(asked["place"].iat[0])
+            hashes, sums, _ = _added(asked, widths[kind])
+            return pd.DataFrame(_requests(place, kind, hashes, _narrow(sums), widths[kind], ranges, fan ** (left - 1)))
+
+        def pass_back(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            width = widths[int(asked["kind"].iat[0])]
+            counts = _numbers(answers.sort_values("range"))[_added(asked, width)[2]]
+            return _answers(asked, counts, width, int(answers["distinct"].sum()), int(answers["total"].sum()))
+
+        asked = saved(asked, "asked")
+        places = asked.groupBy("kind", "place")
+        answers = hop(places.applyInPandas(ask_on, ASK), left - 1).withColumnRenamed("asker", "place")
+        return saved(places.cogroup(answers.groupBy("kind", "place")).applyInPandas(pass_back, ANSWER), "counts")
+
+    return hop(chunks.mapInArrow(ask, ASK), hops - 1).withColumnRenamed("asker", "chunk")
 
 
 def with_counts(chunks: DataFrame, answers: DataFrame, use: Callable[[dict, list[np.ndarray]], Iterator[pd.DataFrame]],

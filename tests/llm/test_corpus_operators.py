@@ -225,6 +225,30 @@ def test_counts_above_32_bits(spark):
     assert n > 1 and {tuple(r) for r in got} == {(3_000_000_000 * n, n)}
 
 
+def test_counts_pass_through_groups_of_chunks(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    docs = spark.createDataFrame([(k, "a") for k in range(40)], "doc_id long, text string").repartition(40)
+    chunks = counts.gather_chunks(docs, "doc_id", "text")
+    pool = np.sort(r.integers(0, 2**64, 300, dtype=np.uint64))
+    held = lambda row: pool[np.random.default_rng(row["keys"][0]).random(300) < 0.3]
+    items = lambda row: [(held(row), np.full(len(held(row)), 2)), (pool[:1], np.zeros(1, np.int64))]
+    expected = Counter(h for c in chunks.select("keys").collect() for h in held(c).tolist())
+
+    def check(row, found):
+        right = [2 * expected[h] for h in held(row).tolist()] == found[0].tolist() and found[1].tolist() == [0]
+        return pd.DataFrame({"right": [right]})
+
+    monkeypatch.setattr(counts, "CHUNKS_PER_RANGE", 2)
+    for fan_out in (1000, 5, 3):
+        monkeypatch.setattr(counts, "FAN_OUT", fan_out)
+        answers = counts.exchange_counts(chunks, items, [6, 8])
+        most = answers.groupBy("chunk", "kind").count().agg(F.max("count")).first()[0]
+        assert most <= fan_out
+        assert answers.where("kind = 0").agg(F.sum("distinct"), F.sum("total")).first() == (len(expected), 2 * sum(expected.values()))
+        got = counts.with_counts(chunks, answers, check, 2, "right boolean").collect()
+        assert len(got) == chunks.count() and all(x.right for x in got)
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(3)
     centres = r.normal(size=(40, 16))
