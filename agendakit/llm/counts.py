@@ -25,7 +25,7 @@ from agendakit.llm.words import mix, text_slices, utf8
 
 CHUNK_BYTES = 8 << 20
 CHUNKS_PER_RANGE = 4
-CHUNK = "chunk long, keys array<long>, sizes binary, bytes long, text binary"
+CHUNK = "chunk long, keys array<string>, sizes binary, bytes long, text binary"
 FAN_OUT = 1024
 ASK = "kind int, place long, asker long, range long, width int, hashes binary, counts binary"
 ASKED = pa.schema({"kind": pa.int32(), "place": pa.int64(), "asker": pa.int64(), "range": pa.int64(),
@@ -34,17 +34,20 @@ ANSWER = "kind int, asker long, range long, width int, counts binary, distinct l
 
 
 def gather_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Write the documents as one row per chunk of about 8 MB of text, compressed."""
+    """Write the documents as one row per chunk of about 8 MB of text, compressed.
+
+    Keys are stored as text, since pandas would turn whole numbers beside a null into floats.
+    """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, number = pa.Codec("zstd", compression_level=3), TaskContext.get().partitionId() << 32
-        keys: list[int | None] = []
+        keys: list[str | None] = []
         sizes: list[np.ndarray] = []
         bodies: list[bytes] = []
         held = 0
 
         def chunk() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
-                pa.array([number], pa.int64()), pa.array([keys], pa.list_(pa.int64())),
+                pa.array([number], pa.int64()), pa.array([keys], pa.list_(pa.string())),
                 pa.array([np.concatenate(sizes).astype(np.int32).tobytes()], pa.binary()), pa.array([held], pa.int64()),
                 pa.array([codec.compress(b"".join(bodies), asbytes=True)], pa.binary())],
                 names=["chunk", "keys", "sizes", "bytes", "text"])
@@ -52,7 +55,7 @@ def gather_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text", CHUNK_BYTES // 4):
                 data, at = utf8(part.column("text"))
-                keys += part.column("key").to_pylist()
+                keys += part.column("key").cast(pa.string()).to_pylist()
                 sizes.append(np.diff(at))
                 bodies.append(data.tobytes())
                 held += len(data)
@@ -66,6 +69,10 @@ def gather_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
     return saved(slim.mapInArrow(gather, CHUNK), "text-chunks")
 
 
+def _with_keys(row: dict) -> dict:
+    return row | {"keys": [None if k is None else int(k) for k in row["keys"]]}
+
+
 def open_chunk(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a chunk's texts end to end, and where each begins (with the total)."""
     sizes = np.frombuffer(row["sizes"], np.int32)
@@ -150,7 +157,7 @@ def exchange_counts(chunks: DataFrame, items: Callable[[dict], list[tuple[np.nda
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                row = _with_keys({c: batch.column(c)[i].as_py() for c in batch.schema.names})
                 for kind, (hashes, counts) in enumerate(items(row)):
                     yield pa.RecordBatch.from_pydict(_requests(
                         row["chunk"], kind, hashes, counts.astype(np.uint32), widths[kind], ranges, fan ** (hops - 1)), ASKED)
@@ -190,7 +197,7 @@ def with_counts(chunks: DataFrame, answers: DataFrame, use: Callable[[dict, list
         read = [np.frombuffer(c, f"<u{w}") for c, w in zip(answer["counts"], answer["width"])]
         counts = [np.concatenate([np.zeros(0, np.uint32), *(c for c, k in zip(read, answer["kind"]) if k == kind)])
                   for kind in range(kinds)]
-        return use(chunk.iloc[0].to_dict(), counts)
+        return use(_with_keys(chunk.iloc[0].to_dict()), counts)
 
     slim = answers.select("chunk", "kind", "range", "width", "counts")
     return chunks.groupBy("chunk").cogroup(slim.groupBy("chunk")).applyInPandas(meet, schema)

@@ -61,7 +61,7 @@ def shingle_profiles(docs: DataFrame, key: str, text: str, words: int = WORDS, p
         out, met = [], set()
         for key_value, own in zip(row["keys"], sets):
             digest = rare = places = None
-            if len(own) and key_value is not None and key_value == key_value:
+            if len(own) and key_value is not None:
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 held = counts[0][np.searchsorted(found, own)]
                 most = len(own) - (percent * len(own) + 99) // 100 + 1
@@ -70,9 +70,10 @@ def shingle_profiles(docs: DataFrame, key: str, text: str, words: int = WORDS, p
                     places = np.flatnonzero(held[first] > 1)
                     rare = own[first[places]].view(np.int64)
                     met.add(digest)
-            out.append((key_value, len(own), digest, rare, places, None if rare is None else own.tobytes()))
-        frame = pd.DataFrame(out, columns=["key", "n_shingles", "digest", "rare", "places", "shingles"])
-        return frame.astype({"key": "Int64"})
+            out.append((len(own), digest, rare, places, None if rare is None else own.tobytes()))
+        frame = pd.DataFrame(out, columns=["n_shingles", "digest", "rare", "places", "shingles"])
+        frame.insert(0, "key", pd.array(row["keys"], "Int64"))
+        return frame
 
     answers = exchange_counts(chunks, items, [6])
     return saved(with_counts(chunks, answers, profile, 1, "key long, n_shingles long, digest binary, "

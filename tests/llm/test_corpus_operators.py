@@ -164,18 +164,52 @@ def test_similar_texts(docs, texts):
         assert r.doc_id is None or r.n_shingles == len(sets[r.doc_id])
 
 
-def test_word_model(docs, texts):
-    trained = Counter()
-    rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
-    for key, text in rows:
+def test_large_keys_beside_a_missing_one(spark):
+    keys = [2**60 + k for k in range(20)]
+    docs = spark.createDataFrame([(None, "a b"), *((k, f"word{k} and more of it") for k in keys)], "doc_id long, text string").coalesce(1)
+    held_out = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in keys} | {None: True}
+    assert {r.doc_id: r.held_out for r in interpolation.score_texts(docs).collect()} == held_out
+    assert {r.doc_id: r.component_id for r in similar_texts.link_similar_texts(docs).collect()} == {k: k for k in held_out}
+
+
+def test_word_model(docs, texts, monkeypatch):
+    rows = [(r.doc_id, [*words(r.text), None]) for r in docs.select("doc_id", "text").collect()]
+    grams = lambda tokens: [("<", "<", *tokens)[i:i + 3] for i in range(len(tokens))]
+    single, pair, triple = Counter(), Counter(), Counter()
+    for key, tokens in rows:
         if key is not None and zlib.crc32(str(key).encode()) % 10:
-            trained.update([*words(text), None])
-    total = sum(trained.values())
-    expected = {(k, len(words(t)) + 1): sum(np.log10((trained[w] + 0.1) / (total + 0.1 * (len(trained) + 1))) for w in [*words(t), None])
-                for k, t in rows}
+            single["<"] += 1
+            single.update(tokens)
+            pair.update(g[1:] for g in grams(tokens))
+            triple.update(g for g in grams(tokens) if g[0] != "<" or g[1] != "<")
+    total, kinds = sum(single.values()) - single["<"], len(single) - 1
+    weights = np.random.default_rng(4).dirichlet(np.ones(4), 2 * interpolation.BUCKETS)
+    learned = []
+    monkeypatch.setattr(interpolation, "learn_weights", lambda cells: learned.append(cells) or weights)
+
+    def probability(g):
+        longer = pair[g[:2]] if g[1] != "<" else 0
+        bucket = interpolation.BUCKETS * (longer > 0) + int(np.log2((longer or single[g[1]]) + 1))
+        parts = [triple[g] / longer if longer else 0, pair[g[1:]] / single[g[1]] if single[g[1]] else 0,
+                 single[g[2]] / total, 1 / (kinds + 1)]
+        return weights[bucket] @ parts
+
+    expected = {(k, len(t)): (sum(np.log10((single[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in t),
+                              sum(np.log10(probability(g)) for g in grams(t))) for k, t in rows}
     for r in interpolation.score_texts(docs).collect():
-        assert r.train_tokens == total and r.score < 0
-        assert r.base_score == pytest.approx(expected[(r.doc_id, r.n_tokens)])
+        assert r.train_tokens == total
+        assert (r.base_score, r.score) == pytest.approx(expected[(r.doc_id, r.n_tokens)])
+    assert learned[0]["n"].sum() == total
+
+
+def test_mixture_weights_are_the_likeliest():
+    r = np.random.default_rng(4)
+    steps = pd.DataFrame(r.integers(-1, 12, (200, 3)), columns=interpolation.ESTIMATES).assign(bucket=7, n=r.integers(1, 50, 200))
+    ratios = np.column_stack([*(np.where(steps[k] < 0, 0, 2.0 ** (steps[k] / interpolation.GRID_STEPS)) for k in interpolation.ESTIMATES),
+                              np.ones(200)])
+    likelihood = lambda w: (np.log(ratios @ w) * steps["n"]).sum()
+    best = likelihood(interpolation.learn_weights(steps)[7])
+    assert all(likelihood(w) <= best + 0.01 for w in r.dirichlet(np.ones(4), 5000))
 
 
 def test_merge_dropout(docs, texts):
@@ -230,7 +264,7 @@ def test_counts_pass_through_groups_of_chunks(spark, monkeypatch):
     docs = spark.createDataFrame([(k, "a") for k in range(40)], "doc_id long, text string").repartition(40)
     chunks = counts.gather_chunks(docs, "doc_id", "text")
     pool = np.sort(r.integers(0, 2**64, 300, dtype=np.uint64))
-    held = lambda row: pool[np.random.default_rng(row["keys"][0]).random(300) < 0.3]
+    held = lambda row: pool[np.random.default_rng(int(row["keys"][0])).random(300) < 0.3]
     items = lambda row: [(held(row), np.full(len(held(row)), 2)), (pool[:1], np.zeros(1, np.int64))]
     expected = Counter(h for c in chunks.select("keys").collect() for h in held(c).tolist())
 
