@@ -81,13 +81,16 @@ def open_chunk(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shorten(hashes: np.ndarray, width: int) -> bytes:
-    """The upper ``width`` bytes of each hash; equal range borders keep their order."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:]).tobytes()
+    """The upper ``width`` bytes of ascending hashes, all lowest bytes first and all highest last.
+
+    The highest bytes of neighbours are mostly equal, so side by side they compress to little.
+    """
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:].T.tobytes()
 
 
 def _lengthen(raw: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(raw) // width, 8), np.uint8)
-    out[:, 8 - width:] = np.frombuffer(raw, np.uint8).reshape(-1, width)
+    out[:, 8 - width:] = np.frombuffer(raw, np.uint8).reshape(width, -1).T
     return out.view("<u8").ravel()
 
 
