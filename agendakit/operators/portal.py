@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from agendakit.functions import text as tx
 from agendakit.operators.discovery import agenda_id_for, clean_meeting_title
 from agendakit.sources.html import after, first_node, has_class, inner_text, inside, parsed_pages
+from agendakit.sources.readings import read_once
 
 LIST_DATE = r"\w{3}\s\d+,\s\d{4}"
 WEEKDAY = r"\(\w{3}\)"
@@ -105,9 +106,13 @@ def table_meeting_list(pages: DataFrame) -> DataFrame:
                         F.col("f.url").alias("url"), F.col("f.fetched_at").alias("first_seen"))
 
 
-def portal_outline(pages: DataFrame) -> DataFrame:
-    """Sections of the latest outline pages and the ordered item ids under each."""
-    return outlines(latest_fetches(pages, "outline")).select(
+def portal_outline(pages: DataFrame, store: str | None = None) -> DataFrame:
+    """Sections of the latest outline pages and the ordered item ids under each.
+
+    With a ``store`` path, only pages that no earlier run read there are parsed.
+    """
+    latest = latest_fetches(pages, "outline")
+    return (read_once(latest, f"{store}/outlines", outlines) if store else outlines(latest)).select(
         "agency", "boarddocs_id", "section_pos", "section_name_raw", "item_pos", "item_id")
 
 
@@ -180,9 +185,14 @@ def _labelled_value(nodes: Column, label: str) -> Column:
     return F.when(found.isNull(), F.lit("")).otherwise(_single_string(nodes, value))
 
 
-def portal_item_details(pages: DataFrame) -> DataFrame:
-    """Name text, body text, type and recommended action of the latest item pages."""
-    return item_details(latest_fetches(pages, "item")).drop("fetch_id", "boarddocs_id")
+def portal_item_details(pages: DataFrame, store: str | None = None) -> DataFrame:
+    """Name text, body text, type and recommended action of the latest item pages.
+
+    With a ``store`` path, only pages that no earlier run read there are parsed.
+    """
+    latest = latest_fetches(pages, "item")
+    found = read_once(latest, f"{store}/items", item_details) if store else item_details(latest)
+    return found.drop("fetch_id", "boarddocs_id")
 
 
 def item_details(pages: DataFrame) -> DataFrame:

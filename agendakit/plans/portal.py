@@ -35,17 +35,20 @@ def portal_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return po.portal_item_details(Tables(spark, tables_dir).html_pages)
 
 
-def flat_portal_agendas(t: Tables) -> DataFrame:
+def flat_portal_agendas(t: Tables, store: str | None = None) -> DataFrame:
     pages = t.html_pages
-    return po.portal_agenda_items(po.portal_outline(pages), po.portal_item_details(pages))
+    return po.portal_agenda_items(po.portal_outline(pages, store), po.portal_item_details(pages, store))
 
 
-def portal_agenda_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def portal_agenda_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        store: str | None = None) -> DataFrame:
     """Flat portal agendas of every stored outline, written with one nested JSON agenda
-    per meeting and a new manifest snapshot marking those meetings parsed."""
+    per meeting and a new manifest snapshot marking those meetings parsed.
+
+    Runs that share a ``store`` folder parse only pages that are new or changed since."""
     t = Tables(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "portal_agenda_items")
-    flat = sinks.write_parquet(flat_portal_agendas(t), f"{out}/items")
+    flat = sinks.write_parquet(flat_portal_agendas(t, store), f"{out}/items")
     nested = sinks.write_agendas(po.nest_portal_agendas(flat), f"{out}/agendas")
     manifest = scan_manifest(t.manifest)
     finished = nested.select("agency", F.col("boarddocs_id").alias("agenda_id"))
