@@ -90,3 +90,8 @@ def test_label_indicators_collapse_to_the_last_class_set(spark):
     rows = [(1, 0, 0, 0, 0), (0, 1, 0, 1, 0), (0, 0, 0, 0, 0)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in lb.CLASSES))
     assert [r[0] for r in df.select(lb.collapse_labels(df)).collect()] == ["meeting_heading", "item_text", None]
+
+
+def test_terms_find_the_words_of_a_line_once(spark):
+    plan = spark.createDataFrame([("a b",)], "text string").select(tx.line_terms(F.col("text")).alias("terms"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
