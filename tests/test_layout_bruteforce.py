@@ -4,8 +4,9 @@ import os
 import re
 import unicodedata
 from collections import defaultdict
+from decimal import Decimal as D
 
-
+from agendakit.operators import layout as lo
 from agendakit.plans import layout
 from agendakit.sources.tables import Tables
 
@@ -145,3 +146,21 @@ def test_running_headers_leave_the_numbering(spark, data_dir):
 def test_labelled_item_headings_open_with_a_number(spark, data_dir):
     rows = layout.item_numbers(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert rows and all(r.item_number for r in rows)
+
+
+def test_lines_read_and_shuffle_glyphs_once(spark):
+    page = "agency string, agenda_id string, page_no int"
+    box = "width decimal(9,3), height decimal(9,3)"
+    sizes = spark.createDataFrame([("a", "a_01-02-2020", 0, D("600"), D("800"))], f"{page}, {box}")
+    shapes = spark.createDataFrame([], f"{page}, {box}, shape_no int, kind string, top decimal(9,3), bottom decimal(9,3), "
+                                       "y0 decimal(9,3), y1 decimal(9,3)")
+    # Made up: a line that a glyph of the next one's band joins, and one that opens with a space.
+    drawn = [("b", 20, "100"), ("a", 10, "100"), ("c", 30, "101.5"), ("d", 10, "103"), (" ", 10, "200"), ("e", 25, "200.5")]
+    glyphs = spark.createDataFrame(
+        [("a", "a_01-02-2020", 0, n, text, f"font{n}", 9.0, D(x), D(top), D(top) + 9) for n, (text, x, top) in enumerate(drawn)],
+        f"{page}, glyph_no int, text string, fontname string, size double, x0 decimal(9,3), top decimal(9,3), bottom decimal(9,3)")
+    lines = lo.layout_lines(sizes, shapes, glyphs)
+    assert [(r.line_no, r.text, r.first_char, r.font_name, r.left_inset) for r in lines.orderBy("line_no").collect()] == [
+        (0, "abc", "a", "font1", 10.0), (1, "cd", "d", "font3", 10.0), (2, " e", " ", "font4", 25.0)]
+    leaves = lines._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
+    assert sum("fontname" in leaf or "glyph_no" in leaf for leaf in leaves) == 1
