@@ -37,18 +37,22 @@ def similar_wordings(terms: DataFrame, alike_from: float = ALIKE_FROM) -> DataFr
     ranked = (
         terms.withColumn("rest", F.sum("weight").over(common_first.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("all", F.sum("weight").over(Window.partitionBy("wording")))
-        .filter(F.col("rest") >= least ** 2 * F.col("all")).select("term", "wording", "rest", "all"))
+        .filter(F.col("rest") >= least ** 2 * F.col("all"))
+        .select("term", "wording", F.xxhash64("wording").alias("id"), "rest", "all"))
     a, b = ranked.alias("a"), ranked.alias("b")
     bound = F.least("a.rest", "b.rest") >= least * F.sqrt(F.col("a.all") * F.col("b.all"))
+    # Candidates are many more than results, so they meet as hashes.  Wordings that share a hash only
+    # add candidates, which the order of the wordings or their similarity rules out.
     pairs = a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.wording") < F.col("b.wording")) & bound).select(
-        F.col("a.wording").alias("wording"), F.col("b.wording").alias("other")).distinct()
+        F.col("a.id").alias("id"), F.col("b.id").alias("other_id")).distinct()
 
     whole = terms.groupBy("wording").agg(
         F.sort_array(F.collect_list(F.struct("held_by", "term", "weight"))).alias("terms"))
     add = lambda terms: F.aggregate(terms, F.lit(0.0), lambda total, t: total + t["weight"])
-    other = whole.select(F.col("wording").alias("other"), F.col("terms").alias("other_terms"))
+    one = whole.withColumn("id", F.xxhash64("wording"))
+    other = one.select(F.col("id").alias("other_id"), F.col("wording").alias("other"), F.col("terms").alias("other_terms"))
     shared = add(F.array_intersect("terms", "other_terms"))
-    alike = pairs.join(whole, "wording").join(other, "other").select(
+    alike = pairs.join(one, "id").join(other, "other_id").filter(F.col("wording") < F.col("other")).select(
         "wording", "other", F.round(shared / F.sqrt(add(F.col("terms")) * add(F.col("other_terms"))), 6).alias("similarity")
     ).filter(F.col("similarity") >= alike_from)
     same = whole.select("wording", F.col("wording").alias("other"), F.lit(1.0).alias("similarity"))

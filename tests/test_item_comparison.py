@@ -64,3 +64,12 @@ def test_topics_follow_subjects_whatever_the_row_order(spark, subjects):
     pairs = {(k, topic[" ".join(words)]) for words, k in subjects}
     assert len(pairs) == 6 and len({t for _, t in pairs}) == 6
     assert all(word[0] == "s" for _, position, word, _ in typical if position <= 3)
+
+
+def test_candidates_meet_without_their_wordings(spark):
+    """Long wordings would fill memory, as many more pairs share a term than are alike."""
+    wordings = spark.createDataFrame([("adopt the budget",), ("adopt the new budget",), ("hire a coach",)], "wording string")
+    alike = pr.similar_wordings(pr.weighted_terms(wordings), 0.1)
+    assert {(r.wording, r.other) for r in alike.collect() if r.wording < r.other} == {("adopt the budget", "adopt the new budget")}
+    plan = alike._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [id#" in plan and "Aggregate [wording#" in plan
