@@ -74,6 +74,32 @@ def test_models_are_fitted_once(spark, data_dir, monkeypatch):
     assert sorted(models.line_classifier_forest(spark, folder).collect()) == sorted(first)
 
 
+def made_up_lines(spark):
+    """Lines of two agencies, made up for the test."""
+    rows = [(a, f"{a}_01-02-2003", n, f"{'motion' if n % 3 else 'minutes'} number{n % 7} of board{n % 5}", "Arial", 10.0, float(n % 4),
+             "item_text" if n % 3 else "item_heading") for a, size in (("a", 60), ("b", 90)) for n in range(size)]
+    lines = spark.createDataFrame(rows, "agency string, agenda_id string, line_no int, text string, font_name string, "
+                                        "font_size double, left_inset double, label_class string")
+    return lines.withColumns({c: F.lit(0) for c in tr.FLAG_COLUMNS})
+
+
+def test_lines_prepared_together_equal_those_of_each_agency(spark):
+    lines = made_up_lines(spark)
+    together = models.prepared(lines)
+    for agency in "ab":
+        mine = lines.filter(F.col("agency") == agency)
+        alone = tr.prepare(mine, mine, agency, []).train
+        part = tr.of_agency(together, agency, []).train.select(*alone.columns)
+        assert sorted(map(str, part.collect())) == sorted(map(str, alone.collect()))
+
+
+def test_fits_do_not_depend_on_how_lines_are_stored(spark):
+    mine = made_up_lines(spark).filter("agency = 'b'")
+    trees = [tr.fit_forest(tr.prepare(rows, rows, "b", ["minutes", "motion", "number1"])).stages[-1].toDebugString.split("\n", 1)[1]
+             for rows in (mine.coalesce(1), mine.repartition(3, "text").orderBy(F.desc("text")))]
+    assert trees[0] == trees[1]
+
+
 def test_changed_labels_change_the_fingerprint(spark):
     df = spark.createDataFrame([("a", 1, None), ("b", 2, "x")], "t string, n int, label string")
     assert fingerprint(df) == fingerprint(df.orderBy(F.desc("n")).select("label", "n", "t"))
