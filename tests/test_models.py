@@ -93,6 +93,12 @@ def test_lines_prepared_together_equal_those_of_each_agency(spark):
         assert sorted(map(str, part.collect())) == sorted(map(str, alone.collect()))
 
 
+def test_logistic_fits_are_dealt_out(spark):
+    lines = made_up_lines(spark).withColumn("features", F.split("text", " ")).withColumn("is_test", F.col("line_no") % 3 == 1)
+    fits = logistic.fit_all(lines).select("agency", "label_class", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(fits) == 4 and len({r.task for r in fits}) > 1
+
+
 def test_fits_do_not_depend_on_how_lines_are_stored(spark):
     mine = made_up_lines(spark).filter("agency = 'b'")
     trees = [tr.fit_forest(tr.prepare(rows, rows, "b", ["minutes", "motion", "number1"])).stages[-1].toDebugString.split("\n", 1)[1]
