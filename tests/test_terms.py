@@ -7,6 +7,7 @@ from collections import Counter
 
 from agendakit.functions.text import ENGLISH_STOP_WORDS
 from agendakit.plans import layout, models
+from agendakit.sources.tables import Tables
 
 
 def terms(text):
@@ -30,3 +31,17 @@ def test_ngram_vocabulary_matches_brute_force(spark, data_dir):
     want = {(a, t, n) for (a, t), n in counts.items() if n >= 4 and n <= 0.9 * totals[a]}
     got = {(r.agency, r.term, r.lines) for r in models.ngram_vocabulary(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_glyphs_of_other_agendas_are_left_out_before_any_shuffle(spark, data_dir, capsys):
+    """Even where Spark wouldn't broadcast the list of agendas by itself."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in layout._inputs(t, layout.labelled_docs(t)):
+            table.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
