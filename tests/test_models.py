@@ -127,6 +127,20 @@ def test_logistic_fits_reach_the_optimum():
         assert len(used) >= 3 and np.allclose(slope[used], -penalty * np.sign(w[used]), rtol=0, atol=near)
 
 
+def test_logistic_fits_leave_out_features_that_get_no_weight(monkeypatch):
+    """Yet no feature left out of a fit has a slope beyond the penalty."""
+    rng = np.random.default_rng(5)
+    x = logistic.Sparse([[0, *(np.flatnonzero(rng.random(200) < 0.05) + 1)] for _ in range(400)], 201)
+    y = (x.times(np.r_[-0.2, 3, -3, 2, np.zeros(197)]) + rng.normal(size=400) > 0).astype(float)
+    widths, solve = [], logistic.solve
+    monkeypatch.setattr(logistic, "solve", lambda part, *rest: widths.append(part.shape[1]) or solve(part, *rest))
+    penalties = np.abs(x.back(y.mean() - y)[1:]).max() / 400 * np.logspace(0, -1, 6)
+    for penalty, w in zip(penalties, logistic._path(x, y, penalties), strict=True):
+        slope = x.back(1 / (1 + np.exp(-x.times(w))) - y) / 400
+        assert np.abs(slope[1:]).max() <= (1 + 2 * logistic.TOLERANCE) * penalty
+    assert min(widths) < 20 and max(widths) < 201
+
+
 def test_held_out_lines_meet_each_model_once(spark, data_dir):
     """Every model scores the same held-out lines; the logistic one beats the commonest class (scale 0.01)."""
     folder = os.path.join(data_dir, "sf0.01")
