@@ -48,3 +48,12 @@ def test_a_stack_holds_its_text_and_steps_instead_of_a_record_for_each_glyph(spa
     rows = [("a", "a_01-02-2003", 0, n, c, "F", 10.0, Decimal(50 + 5 * n), Decimal(100), Decimal(110)) for n, c in enumerate("Minutes")]
     [stack] = glyph_stacks(spark.createDataFrame(rows, GLYPHS).coalesce(1)).collect()
     assert stack.text == "Minutes" and len(set(stack.glyphs[1:])) == 1
+
+
+def test_glyphs_of_many_pages_may_lie_mixed(spark):
+    """Glyphs made up for the test: the table holds the first one of every agenda, then every second one, and so on."""
+    text = "Minutes of the meeting of June"
+    rows = [("a", f"a{k}_01-02-2003", 0, n, c, "F", 10.0, Decimal(50 + 5 * n), Decimal(100), Decimal(110))
+            for n, c in enumerate(text) for k in range(500)]
+    stacks = glyph_stacks(spark.createDataFrame(rows, GLYPHS).coalesce(1)).collect()
+    assert len(stacks) == 500 and {s.text for s in stacks} == {text}
