@@ -106,6 +106,19 @@ def test_fits_do_not_depend_on_how_lines_are_stored(spark):
     assert trees[0] == trees[1]
 
 
+def test_large_fits_take_terms_of_the_same_lines_once(spark, monkeypatch):
+    mine = made_up_lines(spark).filter("agency = 'b'")
+    terms = tr.vocabularies(mine)["b"] + ["never seen"]
+    data = tr.prepare(mine, mine, "b", terms)
+    whole = tr.fit_tree(data)
+    monkeypatch.setattr(tr, "MOST_VALUES", 0)
+    spared = tr.fit_tree(data)
+    assert spared.stages[-1].numFeatures < whole.stages[-1].numFeatures
+    assert tr.importances(spared, terms) == tr.importances(whole, terms)
+    assert [r.prediction for r in spared.transform(data.test.orderBy("line_no")).collect()] == [
+        r.prediction for r in whole.transform(data.test.orderBy("line_no")).collect()]
+
+
 def test_changed_labels_change_the_fingerprint(spark):
     df = spark.createDataFrame([("a", 1, None), ("b", 2, "x")], "t string, n int, label string")
     assert fingerprint(df) == fingerprint(df.orderBy(F.desc("n")).select("label", "n", "t"))
